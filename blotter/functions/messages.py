@@ -46,25 +46,27 @@ def payload_kind(value: Column, parsed: Column) -> Column:
     )
 
 
-def _object_path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
+def payload_array(parsed: Column) -> Column:
+    """The payload as an array of strings; NULL unless it is a JSON array."""
+    return F.try_variant_get(parsed, "$", "array<string>")
 
 
-def decoded_fields(parsed: Column, kind: Column) -> list[Column]:
+def payload_object(parsed: Column) -> Column:
+    """The payload as a name-to-text map; NULL unless it is a JSON object."""
+    return F.try_variant_get(parsed, "$", "map<string,string>")
+
+
+def decoded_fields(array: Column, obj: Column) -> list[Column]:
     """The 22 raw fields of a payload, named as in RAW_COLUMNS.
 
-    Arrays are read by position (positions past the last field are ignored,
-    missing ones are NULL); objects by exact source name.  Empty strings
-    become NULL.  Undecodable payloads give all-NULL fields.
+    ``array`` and ``obj`` are ``payload_array`` and ``payload_object`` of the
+    parsed value; at most one of them is non-NULL.  Arrays give fields by
+    position (positions past the last field are ignored, missing ones are
+    NULL); objects by exact source name.  Empty strings become NULL.
     """
     out = []
     for pos, (name, source) in enumerate(zip(RAW_COLUMNS, SOURCE_NAMES)):
-        from_array = F.try_variant_get(parsed, f"$[{pos}]", "string")
-        from_object = F.try_variant_get(parsed, _object_path(source), "string")
-        field = (
-            F.when(kind == F.lit("array"), from_array)
-            .when(kind == F.lit("object"), from_object)
-        )
+        field = F.coalesce(F.get(array, pos), F.try_element_at(obj, F.lit(source)))
         out.append(blank_to_null(field).alias(name))
     return out
 
