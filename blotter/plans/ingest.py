@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, messages
+from blotter.plans.reference_sql import clean_sql, decoded_messages_sql, quarantine_sql
 from blotter.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import files, tables, versioned
@@ -107,3 +108,24 @@ def upsert_clean_incidents(spark: SparkSession, folder: str, out_root: str | Non
     merged = merge_clean(stored, history, new_raw)
     versioned.publish(merged, clean_root, partition_by=["year"])
     return versioned.read_current(spark, clean_root).select(*CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).
+
+INGEST_TOPIC_TO_HISTORY_SQL = decoded_messages_sql("incident_messages")
+
+QUARANTINE_MESSAGES_SQL = quarantine_sql("incident_messages")
+
+INGEST_AND_CLEAN_SQL = f"""
+WITH history AS (
+  SELECT * FROM incident_reports
+  UNION ALL
+  ({decoded_messages_sql("incident_messages")})
+)
+{clean_sql("history")}
+"""
+
+# Merging the backlog into the stored clean table must equal cleaning the
+# combined history from scratch.
+UPSERT_CLEAN_INCIDENTS_SQL = INGEST_AND_CLEAN_SQL

@@ -10,6 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.plans.reference_sql import (
+    LOCATED,
+    decimal_sql,
+    decoded_messages_sql,
+    event_time_sql,
+    key_before_dot_sql,
+    typed_sql,
+)
 from blotter.schema import RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import tables, versioned
@@ -112,3 +120,61 @@ def stream_distinct_incidents_by_district(spark: SparkSession, folder: str) -> D
     )
     _finish(q)
     return versioned.read_current(spark, f"{run}/snapshots")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for the final
+# state of the jobs whose result is exact.
+
+STREAM_RELAY_SQL = "SELECT value FROM incident_messages"
+
+STREAM_INGEST_HISTORY_SQL = decoded_messages_sql("incident_messages")
+
+STREAM_POINT_FEED_SQL = f"""
+SELECT * FROM (
+  SELECT {decimal_sql("latitude")} AS latitude, {decimal_sql("longitude")} AS longitude,
+         date, primary_type, description
+  FROM ({decoded_messages_sql("incident_messages")})
+) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+_TIMED_SQL = f"""
+SELECT {event_time_sql("date")} AS et, {key_before_dot_sql("district")} AS district
+FROM ({decoded_messages_sql("incident_messages")})
+"""
+
+STREAM_DISTRICT_WINDOW_COUNT_SQL = f"""
+SELECT timezone('UTC', time_bucket(INTERVAL '2 minutes', et)) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL '2 minutes', et) + INTERVAL '2 minutes') AS window_end,
+       district, count(*) AS crimes_count
+FROM ({_TIMED_SQL}) WHERE et IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_DISTRICT_RUNNING_COUNT_SQL = f"""
+WITH counts AS (
+  SELECT {key_before_dot_sql("district")} AS district, count(*) AS crimes
+  FROM ({decoded_messages_sql("incident_messages")}) GROUP BY 1
+),
+f AS (
+  SELECT feature_pos,
+         CASE WHEN regexp_full_match(trim(dist_num), '[+-]?[0-9]+') THEN TRY_CAST(trim(dist_num) AS INTEGER) END
+           AS dist_num,
+         dist_label
+  FROM district_features
+),
+firsts AS (SELECT *, feature_pos = min(feature_pos) OVER (PARTITION BY dist_num) AS credited FROM f)
+SELECT feature_pos, dist_num, dist_label,
+       CAST(CASE WHEN credited THEN coalesce(c.crimes, 0) ELSE 0 END AS BIGINT) AS crimes
+FROM firsts LEFT JOIN counts c ON c.district = firsts.dist_num
+"""
+
+STREAM_CLEAN_INCIDENTS_SQL = f"""
+WITH d AS ({decoded_messages_sql("incident_messages", 'timestamp, partition, "offset"')}),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp, partition, "offset") AS _rn FROM d
+  ) WHERE _rn = 1 AND {LOCATED}
+)
+{typed_sql("firsts")}
+"""

@@ -5,7 +5,7 @@ The text is DuckDB SQL over views named after the tables.
 
 from __future__ import annotations
 
-from blotter.schema import RAW_COLUMNS
+from blotter.schema import RAW_COLUMNS, SOURCE_NAMES
 
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DATE_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -23,10 +23,8 @@ def event_time_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '{_DATE_SHAPE}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 
 
-def clean_sql(raw_relation: str = "incident_reports") -> str:
-    """SELECT producing the clean incident table from a raw relation."""
-    blanks = ", ".join(f"NULLIF({c}, '') AS {c}" for c in RAW_COLUMNS)
-    order = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS if c != "id")
+def typed_sql(relation: str) -> str:
+    """SELECT converting one-copy-per-id raw rows (blanks already NULL) to clean columns."""
     typed = []
     for c in RAW_COLUMNS:
         if c in ("beat", "district", "community_area"):
@@ -46,16 +44,65 @@ SELECT {", ".join(typed)},
        CAST(month({ts}) AS INTEGER) AS month,
        CAST(day({ts}) AS INTEGER) AS day,
        CAST(hour({ts}) AS INTEGER) AS hour
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS _rn
-  FROM (SELECT {blanks} FROM {raw_relation})
-  WHERE district IS NOT NULL AND beat IS NOT NULL AND latitude IS NOT NULL
-    AND longitude IS NOT NULL AND community_area IS NOT NULL
+FROM {relation}
+"""
+
+
+LOCATED = (
+    "district IS NOT NULL AND beat IS NOT NULL AND latitude IS NOT NULL "
+    "AND longitude IS NOT NULL AND community_area IS NOT NULL"
 )
-WHERE _rn = 1
+
+
+def clean_sql(raw_relation: str = "incident_reports") -> str:
+    """SELECT producing the clean incident table from a raw relation."""
+    blanks = ", ".join(f"NULLIF({c}, '') AS {c}" for c in RAW_COLUMNS)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS if c != "id")
+    winners = f"""(
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS _rn
+    FROM (SELECT {blanks} FROM {raw_relation})
+    WHERE {LOCATED}
+  ) WHERE _rn = 1
+)"""
+    return typed_sql(winners)
+
+
+def decoded_messages_sql(relation: str = "incident_messages", keep: str = "") -> str:
+    """SELECT decoding every decodable message into the 22 raw text fields."""
+    fields = []
+    for pos, (name, source) in enumerate(zip(RAW_COLUMNS, SOURCE_NAMES)):
+        fields.append(
+            f"NULLIF(CASE WHEN _jt = 'ARRAY' THEN json_extract_string(_txt, '$[{pos}]') "
+            f"ELSE json_extract_string(_txt, '$.\"{source}\"') END, '') AS {name}"
+        )
+    lead = f"{keep}, " if keep else ""
+    return f"""
+SELECT {lead}{", ".join(fields)}
+FROM (
+  SELECT *, CASE WHEN json_valid(_txt) THEN json_type(_txt::JSON) END AS _jt
+  FROM (SELECT *, try(decode(value)) AS _txt FROM {relation})
+) WHERE _jt IN ('ARRAY', 'OBJECT')
 """
 
 
+def quarantine_sql(relation: str = "incident_messages") -> str:
+    return f"""
+SELECT topic, partition, "offset",
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN _txt IS NULL OR NOT json_valid(_txt) THEN 'invalid'
+            ELSE 'other' END AS reason,
+       _txt AS value
+FROM (SELECT *, try(decode(value)) AS _txt FROM {relation})
+WHERE value IS NULL OR _txt IS NULL OR NOT json_valid(_txt) OR json_type(_txt::JSON) NOT IN ('ARRAY', 'OBJECT')
+"""
+
+
+def key_before_dot_sql(c: str) -> str:
+    head = f"trim(split_part({c}, '.', 1))"
+    return f"CASE WHEN regexp_full_match({head}, '[+-]?[0-9]+') THEN TRY_CAST({head} AS INTEGER) END"
+
+
 def station_points_sql(relation: str = "police_stations") -> str:
     return f"""
 SELECT district, lat AS latitude, lon AS longitude FROM (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import timeline
-from blotter.plans.reference_sql import event_time_sql
+from blotter.plans.reference_sql import decoded_messages_sql, event_time_sql
 from blotter.sources import tables
 
 
@@ -29,3 +29,20 @@ SELECT id, ts,
 FROM t WHERE ts IS NOT NULL
 WINDOW w AS (ORDER BY ts, id NULLS FIRST)
 """
+
+LATE_MESSAGES_SQL = f"""
+WITH d AS ({decoded_messages_sql("incident_messages", 'timestamp, partition, "offset"')}),
+t AS (
+  SELECT partition, "offset", timestamp,
+         CAST(epoch({event_time_sql("date")}) AS BIGINT) AS et
+  FROM d
+),
+w AS (
+  SELECT partition, "offset", et,
+         max(et) OVER (ORDER BY timestamp, partition, "offset"
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM t WHERE et IS NOT NULL
+)
+SELECT partition, "offset", make_timestamptz(et * 1000000) AS event_time, before - et AS behind_seconds
+FROM w WHERE before - et > 240
+"""

@@ -20,12 +20,18 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, pd.Timestamp):
+        if v.tz is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
             return None
-        return round(v, digits)
+        return round(float(v), digits)
     if hasattr(v, "item") and not isinstance(v, (bytes, str)):
         v = v.item()
         return _norm(v, digits)
