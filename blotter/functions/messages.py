@@ -46,27 +46,24 @@ def payload_kind(value: Column, parsed: Column) -> Column:
     )
 
 
-def payload_array(parsed: Column) -> Column:
-    """The payload as an array of strings; NULL unless it is a JSON array."""
-    return F.try_variant_get(parsed, "$", "array<string>")
+def _object_path(name: str) -> str:
+    return "$['" + name.replace("'", "\\'") + "']"
 
 
-def payload_object(parsed: Column) -> Column:
-    """The payload as a name-to-text map; NULL unless it is a JSON object."""
-    return F.try_variant_get(parsed, "$", "map<string,string>")
+def decoded_fields(parsed: Column) -> list[Column]:
+    """The 22 raw fields of a parsed payload, named as in RAW_COLUMNS.
 
-
-def decoded_fields(array: Column, obj: Column) -> list[Column]:
-    """The 22 raw fields of a payload, named as in RAW_COLUMNS.
-
-    ``array`` and ``obj`` are ``payload_array`` and ``payload_object`` of the
-    parsed value; at most one of them is non-NULL.  Arrays give fields by
-    position (positions past the last field are ignored, missing ones are
-    NULL); objects by exact source name.  Empty strings become NULL.
+    Each field is one path lookup into the VARIANT: by position for an array
+    (positions past the last field are ignored, missing ones are NULL) and
+    by exact source name for an object; the path that does not fit the
+    payload's shape gives NULL.  Empty strings become NULL.
     """
     out = []
     for pos, (name, source) in enumerate(zip(RAW_COLUMNS, SOURCE_NAMES)):
-        field = F.coalesce(F.get(array, pos), F.try_element_at(obj, F.lit(source)))
+        field = F.coalesce(
+            F.try_variant_get(parsed, f"$[{pos}]", "string"),
+            F.try_variant_get(parsed, _object_path(source), "string"),
+        )
         out.append(blank_to_null(field).alias(name))
     return out
 

@@ -18,8 +18,6 @@ from blotter.functions.messages import (
     encoded_key,
     encoded_value,
     parsed_payload,
-    payload_array,
-    payload_object,
     payload_kind,
     value_text,
 )
@@ -45,12 +43,12 @@ def decode_messages(messages: DataFrame, keep=()) -> DataFrame:
     carried in front of the fields.
     """
     p = with_payload(messages, keep).where(F.col("_kind").isin("array", "object"))
-    shaped = p.select(
-        *keep,
-        F.when(F.col("_kind") == "array", payload_array(F.col("_parsed"))).alias("_array"),
-        F.when(F.col("_kind") == "object", payload_object(F.col("_parsed"))).alias("_object"),
-    )
-    return shaped.select(*keep, *decoded_fields(F.col("_array"), F.col("_object")))
+    row = F.struct(*[F.col(k) for k in keep], *decoded_fields(F.col("_parsed")))
+    # A one-row generator materialises the decoded fields once per message.
+    # Without it the optimizer may inline the payload lookups into every
+    # later use of a field (a date feeds several expressions), repeating
+    # the JSON navigation per use.
+    return p.select(F.inline(F.array(row)))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from blotter.session import ensure_checkpoint_dir
+
 PART = "_part"
 SEC = "_sec"
 
@@ -75,15 +77,27 @@ def _with_field(schema: StructType, name: str) -> StructType:
     return StructType(list(schema.fields) + [StructField(name, LongType(), True)])
 
 
+def _scan_once(df: DataFrame, seconds: Column, order: list[Column], partitions, scanner, field: str) -> DataFrame:
+    """Range-partition, sort and scan ``df`` once, then cut the lineage.
+
+    The scanned rows are checkpointed to the shared checkpoint folder, so the
+    per-partition summary and the final join read the same partitions: the
+    range bounds are sampled once and a lost executor cannot resample them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = _ranged(df.withColumn(SEC, seconds), order, partitions)
+    scanned = ranged.mapInPandas(scanner, _with_field(ranged.schema, field))
+    return scanned.checkpoint(eager=True)
+
+
 def next_in_order(df: DataFrame, seconds: Column, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``next_sec``: ``seconds`` of the next row in ``order`` (NULL for the last row).
 
     ``order`` must start with ``seconds`` so each partition's first row holds
     its smallest value.
     """
-    ranged = _ranged(df.withColumn(SEC, seconds), order, partitions)
-    scanned = ranged.mapInPandas(_next_scanner(SEC), _with_field(ranged.schema, "_next_sec"))
-    firsts = ranged.groupBy(PART).agg(F.min(SEC).alias("_first"))
+    scanned = _scan_once(df, seconds, order, partitions, _next_scanner(SEC), "_next_sec")
+    firsts = scanned.groupBy(PART).agg(F.min(SEC).alias("_first"))
     after = Window.orderBy(PART).rowsBetween(1, Window.unboundedFollowing)
     carry = firsts.select(PART, F.min("_first").over(after).alias("_carry"))
     joined = scanned.join(F.broadcast(carry), PART, "left")
@@ -96,9 +110,8 @@ def prior_max_in_order(
     df: DataFrame, seconds: Column, order: list[Column], partitions: int | None = None
 ) -> DataFrame:
     """Add ``prior_max_sec``: the largest ``seconds`` among all rows before this one in ``order``."""
-    ranged = _ranged(df.withColumn(SEC, seconds), order, partitions)
-    scanned = ranged.mapInPandas(_prior_max_scanner(SEC), _with_field(ranged.schema, "_prior_max"))
-    tops = ranged.groupBy(PART).agg(F.max(SEC).alias("_top"))
+    scanned = _scan_once(df, seconds, order, partitions, _prior_max_scanner(SEC), "_prior_max")
+    tops = scanned.groupBy(PART).agg(F.max(SEC).alias("_top"))
     before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(PART, F.max("_top").over(before).alias("_carry"))
     joined = scanned.join(F.broadcast(carry), PART, "left")
