@@ -18,7 +18,7 @@ from blotter.plans.reference_sql import (
     key_before_dot_sql,
     typed_sql,
 )
-from blotter.schema import RAW_COLUMNS
+from blotter.schema import CLEAN_SCHEMA, RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import tables, versioned
 from blotter.streaming import jobs
@@ -109,7 +109,7 @@ def stream_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_clean_incidents")
     q = jobs.start_clean_incidents(tables.message_stream(spark, folder), f"{run}/out", f"{run}/checkpoint", trigger=NOW)
     _finish(q)
-    return spark.read.parquet(f"{run}/out")
+    return versioned.read_parts(spark, f"{run}/out", CLEAN_SCHEMA)
 
 
 def stream_distinct_incidents_by_district(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,36 @@ def read_current(spark: SparkSession, root: str, *, fmt: str = "parquet", schema
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+PARTS_LOG = "_parts"
+
+
+def append_part(df: DataFrame, root: str, part_id: int) -> str:
+    """Add ``df`` as part ``part_id`` of an append-only table at ``root``.
+
+    The rows go to a fresh folder and the part is logged only after they are
+    complete.  Writing the same part again (a retried micro-batch) logs a
+    second copy, and readers keep only one copy per part, so the table never
+    holds a part twice.
+    """
+    folder = f"{root.rstrip('/')}/part-{part_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    df.sparkSession.createDataFrame([(int(part_id), folder)], "part bigint, folder string").coalesce(1).write.mode(
+        "append"
+    ).json(f"{root.rstrip('/')}/{PARTS_LOG}")
+    return folder
+
+
+def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """All logged parts of an append-only table, one copy of each part."""
+    log = spark.read.schema("part bigint, folder string").json(f"{root.rstrip('/')}/{PARTS_LOG}")
+    folders = [r.folder for r in log.groupBy("part").agg({"folder": "min"}).withColumnRenamed("min(folder)", "folder").collect()]
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not folders:
+        if schema is None:
+            raise FileNotFoundError(f"no parts under {root}")
+        return spark.createDataFrame([], schema)
+    return reader.parquet(*sorted(folders))

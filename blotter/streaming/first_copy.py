@@ -3,26 +3,20 @@
 Spark's streaming ``dropDuplicates`` keeps whichever copy of a key a task
 happens to meet first inside a micro-batch.  Here the choice is fixed: per
 id, the copy earliest in (publish timestamp, partition, offset) order wins,
-and once an id has been seen no later message can change it.  The state per
-id is the winning message's partition and offset; rows of a group arrive in
-Arrow batches and only the running winner is held in memory.
+and once an id has been emitted no later message changes it.
+
+It is one JVM streaming aggregate per id: the least (timestamp, partition,
+offset, fields) struct, plus the earliest and latest micro-batch time at
+which the id was seen.  ``current_timestamp()`` is the micro-batch's own
+time, recorded in the offset log and reused when a batch is replayed.  In
+update mode each batch yields the ids it touched; an id is new exactly when
+its first and last batch times are equal, and only those rows are appended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import (
     add_date_parts,
@@ -35,56 +29,30 @@ from blotter.operators.messages import decode_messages
 from blotter.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
 ORDER = ["timestamp", "partition", "offset"]
-_STATE = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
-_OUT = StructType(
-    [StructField("timestamp", TimestampType()), StructField("partition", IntegerType()),
-     StructField("offset", LongType())]
-    + [StructField(c, StringType()) for c in RAW_COLUMNS]
-)
-
 
-def _first_copy_fn():
-    """Group function for ``applyInPandasWithState``; a closure so executors get it by value."""
-    order = list(ORDER)
 
-    def first_copy(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            top = batch.sort_values(order, kind="mergesort").head(1)
-            if best is None:
-                best = top
-            else:
-                both = pd.concat([best, top], ignore_index=True)
-                best = both.sort_values(order, kind="mergesort").head(1)
-        if best is None:
-            return
-        row = best.iloc[0]
-        state.update((int(row["partition"]), int(row["offset"])))
-        yield best.reset_index(drop=True)
-
-    return first_copy
+def first_copy_updates(messages: DataFrame) -> DataFrame:
+    """Per id touched in a micro-batch: its first message so far and when it was first seen."""
+    decoded = decode_messages(messages, keep=tuple(ORDER)).withColumn("_seen", F.current_timestamp())
+    first = F.min(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in RAW_COLUMNS]))
+    return decoded.groupBy("id").agg(
+        first.alias("_first"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Raw fields of the first decodable message of each id (NULL ids are one id)."""
-    decoded = decode_messages(messages, keep=tuple(ORDER))
-    return decoded.groupBy("id").applyInPandasWithState(
-        _first_copy_fn(), _OUT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def new_first_copies(updates: DataFrame) -> DataFrame:
+    """Raw fields of the ids whose first message arrived in this micro-batch."""
+    fresh = updates.where(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.select(*[F.col(f"_first.{c}").alias(c) for c in RAW_COLUMNS])
 
 
-def clean_first_copies(messages: DataFrame) -> DataFrame:
-    """Clean incident rows of ids whose first message is located, typed as the batch clean table."""
-    first = first_copies(messages).select(*RAW_COLUMNS)
-    located = require_location(first)
+def clean_rows(first_copies: DataFrame) -> DataFrame:
+    """Clean rows of first copies that pass the location test, typed as the batch clean table."""
     typed = (
-        located.transform(cast_area_codes)
+        require_location(first_copies)
+        .transform(cast_area_codes)
         .transform(cast_coordinates)
         .transform(cast_year)
         .transform(add_date_parts)

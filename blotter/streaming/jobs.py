@@ -21,7 +21,7 @@ from blotter.operators.districts import (
 from blotter.operators.messages import decode_messages, quarantine_messages
 from blotter.sources import versioned
 from blotter.streaming import transforms
-from blotter.streaming.first_copy import clean_first_copies
+from blotter.streaming.first_copy import clean_rows, first_copy_updates, new_first_copies
 
 REFRESH = "2 seconds"
 
@@ -111,9 +111,24 @@ def start_point_feed(messages: DataFrame, path: str, checkpoint: str, *, trigger
     return start_append(transforms.point_feed(messages), path, checkpoint, trigger=trigger)
 
 
-def start_clean_incidents(messages: DataFrame, path: str, checkpoint: str, *, trigger=None) -> StreamingQuery:
-    """Append each newly seen, located id's clean row to the clean table."""
-    return start_append(clean_first_copies(messages), path, checkpoint, trigger=trigger)
+def start_clean_incidents(messages: DataFrame, root: str, checkpoint: str, *, trigger=None) -> StreamingQuery:
+    """Append each newly seen, located id's clean row to the clean table at ``root``.
+
+    The per-id state lives in the checkpoint with the offsets; each batch's
+    new rows are one logged part of the table (read it with
+    ``versioned.read_parts``), so a replayed batch never adds its rows twice.
+    """
+
+    def append(updates: DataFrame, batch_id: int) -> None:
+        versioned.append_part(clean_rows(new_first_copies(updates)), root, batch_id)
+
+    writer = (
+        first_copy_updates(messages)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+    )
+    return _trigger(writer, trigger).start()
 
 
 def start_district_running_count(
