@@ -21,7 +21,7 @@ def haversine_m(*, lat1: Column, lon1: Column, lat2, lon2, radius_m: float = EAR
 
     ``lat2``/``lon2`` may be Python floats, in which case their trigonometry
     folds to constants.  The haversine term is clamped to 1 so rounding can
-    never push ``asin`` out of its domain.  NULL in, NULL out.
+    never push ``asin`` out of its domain.  NULL or NaN in, NULL out.
     """
     rlat1 = F.radians(lat1)
     if isinstance(lat2, (int, float)):
@@ -34,7 +34,8 @@ def haversine_m(*, lat1: Column, lon1: Column, lat2, lon2, radius_m: float = EAR
     half_dlat = F.sin((rlat2 - rlat1) / 2)
     half_dlon = F.sin(rlon_delta / 2)
     a = half_dlat * half_dlat + F.cos(rlat1) * cos_lat2 * half_dlon * half_dlon
-    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    # Spark orders NaN above every number, so NaN must be caught before the clamp.
+    a = F.when(F.isnan(a), F.lit(None).cast("double")).when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2 * radius_m) * F.asin(F.sqrt(a))
 
 
