@@ -1,10 +1,17 @@
 """Distance from each incident to its nearest police station.
 
-Stations are a small dimension (tens of rows).  Up to ``MAX_INLINE_STATIONS``
-of them are read once and written into the plan as constants, so the
-nearest-station distance is a ``least(...)`` over per-station haversine
-expressions: no join, no shuffle of the incidents, whole-stage code
-generation over every row, and the station trigonometry folded to constants.
+Stations are a small dimension (tens of rows).  Their number is checked and
+they are read once and written into the plan as constants, so the distance
+needs no join and no shuffle of the incidents:
+
+* up to ``MAX_UNROLLED_STATIONS``: a ``least(...)`` over one haversine
+  expression per station, compiled by whole-stage code generation with the
+  station trigonometry folded to constants;
+* up to ``MAX_INLINE_STATIONS``: one literal array of station coordinates,
+  reduced per incident with the higher-order ``aggregate`` function (no
+  generated-code size limit, evaluated without code generation);
+* beyond that the job refuses with ``TooManyStations``: a station set that
+  large needs a spatial index, not a scan per incident.
 """
 
 from __future__ import annotations
@@ -15,9 +22,10 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import DISTANCE_BOUNDS, OPEN_BAND, band_rank, distance_band, haversine_m
 from blotter.functions.text import decimal_or_null
 
-# Largest station set written into the plan as constants.  Generated code
-# grows with it; far larger sets need a spatial-grid equi-join instead.
-MAX_INLINE_STATIONS = 512
+# Largest station set unrolled into one compiled expression.
+MAX_UNROLLED_STATIONS = 64
+# Largest station set written into the plan at all (as a literal array).
+MAX_INLINE_STATIONS = 20000
 
 
 class TooManyStations(ValueError):
@@ -45,17 +53,26 @@ def _station_coordinates(points: DataFrame, limit: int) -> list[tuple[float, flo
     return sorted({(float(r.latitude), float(r.longitude)) for r in rows})
 
 
-def nearest_station_distance_expr(coords, lat="latitude", lon="longitude"):
+def nearest_station_distance_expr(coords, lat="latitude", lon="longitude", unrolled=MAX_UNROLLED_STATIONS):
     """Least haversine distance in metres from (lat, lon) to any of ``coords``.
 
     NULL when the incident lacks a coordinate or there are no stations.
     """
     if not coords:
         return F.lit(None).cast("double")
-    dists = [
-        haversine_m(lat1=F.col(lat), lon1=F.col(lon), lat2=slat, lon2=slon) for slat, slon in coords
-    ]
-    return dists[0] if len(dists) == 1 else F.least(*dists)
+    if len(coords) <= unrolled:
+        dists = [
+            haversine_m(lat1=F.col(lat), lon1=F.col(lon), lat2=slat, lon2=slon) for slat, slon in coords
+        ]
+        return dists[0] if len(dists) == 1 else F.least(*dists)
+    points = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a, b in coords])
+
+    def nearer(best, s):
+        d = haversine_m(lat1=F.col(lat), lon1=F.col(lon), lat2=s["lat"], lon2=s["lon"])
+        return F.least(best, d)
+
+    found = F.aggregate(points, F.lit(None).cast("double"), nearer)
+    return F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), found)
 
 
 def add_station_distance(
@@ -64,13 +81,14 @@ def add_station_distance(
     *,
     name: str = "distance_m",
     max_stations: int = MAX_INLINE_STATIONS,
+    unrolled: int = MAX_UNROLLED_STATIONS,
 ) -> DataFrame:
     """Add the distance in metres to the nearest station of ``stations``.
 
     ``stations`` must already be station points (numeric coordinates).
     """
     coords = _station_coordinates(stations, max_stations)
-    return incidents.withColumn(name, nearest_station_distance_expr(coords))
+    return incidents.withColumn(name, nearest_station_distance_expr(coords, unrolled=unrolled))
 
 
 def add_distance_band(df: DataFrame, distance: str = "distance_m", name: str = "band") -> DataFrame:

@@ -16,14 +16,17 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Settings every job relies on: ANSI semantics, UTC for instants, adaptive
-# execution (runtime broadcast of small measured sides, partition coalescing
-# and skew-join splitting).
+# Settings the jobs are designed for: UTC for instants, adaptive execution
+# (runtime broadcast of small measured sides, partition coalescing and
+# skew-join splitting), and a RocksDB state store so per-id streaming state
+# lives on local disk rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -61,7 +64,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the job settings above on an existing session."""
+    """Set the job settings above on an existing session.
+
+    Call it before the first start of a streaming job: a query keeps the
+    state store it was first started with.
+    """
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark

@@ -64,3 +64,19 @@ def test_too_many_stations_is_refused(spark):
     inc = spark.createDataFrame([("a", 41.0, -87.0)], "id string, latitude double, longitude double")
     with pytest.raises(proximity.TooManyStations):
         proximity.add_station_distance(inc, st, max_stations=4)
+
+
+def test_array_tier_equals_unrolled_tier(spark):
+    rng = random.Random(5)
+    pts = [(str(i), str(41.6 + rng.random() * 0.4), str(-87.9 + rng.random() * 0.4)) for i in range(40)]
+    st = proximity.station_points(station_rows(spark, pts))
+    inc = spark.createDataFrame(
+        [(str(i), 41.5 + rng.random() * 0.6, -88.0 + rng.random() * 0.6) for i in range(200)] + [("n", None, -87.0)],
+        "id string, latitude double, longitude double",
+    )
+    unrolled = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st).collect()}
+    array = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st, unrolled=4).collect()}
+    assert array["n"] is None and unrolled["n"] is None
+    for k, v in unrolled.items():
+        if v is not None:
+            assert array[k] == pytest.approx(v, abs=1e-9)
