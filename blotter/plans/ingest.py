@@ -31,7 +31,8 @@ def ingest_backlog(messages_df: DataFrame, history_path: str, quarantine_path: s
 def ingest_topic_to_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
     """Decode the whole topic backlog and append it to the raw history.
 
-    Returns the rows this run appended, read back from the history folder.
+    Returns the history folder's rows after the append; with the default (a
+    fresh folder for this run) that is exactly the rows this run decoded.
     """
     root = run_folder(spark, "ingest")
     history = history_path or f"{root}/raw_history"

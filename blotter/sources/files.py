@@ -112,6 +112,11 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("header", True).csv(path)
 
 
+def publish_clean_csv(clean: DataFrame, root: str, *, partition_by=("year",)) -> str:
+    """Replace the clean table at ``root`` with a header CSV version of ``clean``."""
+    return versioned.publish(clean, root, fmt="csv", partition_by=list(partition_by), options={"header": "true"})
+
+
 def append_history(df: DataFrame, path: str, *, fmt: str = "parquet") -> None:
     """Append decoded rows to the raw history folder; a rerun appends again."""
     df.write.mode("append").format(fmt).save(path)

@@ -26,11 +26,11 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/v{version}"
 
 
-def publish(df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None) -> str:
+def publish(df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None, options=None) -> str:
     """Write ``df`` as the new current version of the table at ``root``."""
     version = _new_version()
     path = version_path(root, version)
-    writer = df.write.format(fmt)
+    writer = df.write.format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -53,12 +53,12 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, row[0])
 
 
-def read_current(spark: SparkSession, root: str, *, fmt: str = "parquet", schema=None) -> DataFrame:
+def read_current(spark: SparkSession, root: str, *, fmt: str = "parquet", schema=None, options=None) -> DataFrame:
     """The current version of the table at ``root``."""
     path = current_path(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

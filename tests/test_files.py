@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.proximity import station_points
-from blotter.schema import RAW_COLUMNS, SOURCE_NAMES, STATION_SOURCE_NAMES
+from blotter.schema import MESSAGE_SCHEMA, RAW_COLUMNS, SOURCE_NAMES, STATION_SOURCE_NAMES
 from blotter.sources import files, versioned
 
 # Made-up station file: one address holds a quoted line break, one location a quoted comma.
@@ -113,3 +113,25 @@ def test_parts_keep_one_copy_per_part(spark, scratch):
     versioned.append_part(spark.range(2), root, 0)
     versioned.append_part(spark.range(3), root, 1)
     assert versioned.read_parts(spark, root).count() == 5
+
+
+def test_topic_file_stand_in_round_trip(spark, scratch):
+    from blotter.operators.messages import decode_messages, encode_incidents
+    from blotter.sources import topics
+    from tests.helpers import raw_rows
+
+    raw = raw_rows(spark, [{"id": "1", "district": "3.0"}, {"id": "2", "district": ""}])
+    topics.publish(encode_incidents(raw), fmt="parquet", path=f"{scratch}/topic")
+    backlog = topics.read_topic(spark, fmt="parquet", path=f"{scratch}/topic")
+    assert backlog.columns == list(MESSAGE_SCHEMA.fieldNames())
+    got = sorted((r.id, r.district) for r in decode_messages(backlog).collect())
+    assert got == [("1", "3.0"), ("2", None)]
+    stream = topics.read_topic_stream(spark, fmt="parquet", path=f"{scratch}/topic")
+    assert stream.isStreaming
+
+
+def test_clean_table_as_csv(spark, scratch):
+    df = spark.createDataFrame([("a", 2020), ("b", None)], "id string, year int")
+    path = files.publish_clean_csv(df, f"{scratch}/clean")
+    back = versioned.read_current(spark, f"{scratch}/clean", fmt="csv", options={"header": "true"})
+    assert sorted((r.id, r.year) for r in back.collect()) == [("a", 2020), ("b", None)] and path
