@@ -78,7 +78,7 @@ def refresh_reports(
     summary = []
     for name in REPORTS:
         where = files.write_documents(built[name], name, fmt=document_format, root=docs)
-        stored = files.read_documents(spark, docs, name, fmt=document_format)
+        stored = files.read_documents(spark, docs, name, fmt=document_format, schema=built[name].schema)
         summary.append(stored.agg(F.count(F.lit(1)).alias("documents")).select(
             F.lit(name).alias("report"), "documents", F.lit(where).alias("location")
         ))
