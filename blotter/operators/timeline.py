@@ -29,8 +29,12 @@ def inter_arrival_gaps(raw: DataFrame, scale: float = 60.0, partitions: int | No
     """
     timed = raw.select(F.col("id").cast("string").alias("id"), F.col("date").cast("string").alias("date"))
     timed = timed.withColumn("ts", event_time_ntz(F.col("date"))).where(F.col("ts").isNotNull())
-    order = [F.col("_sec").asc(), F.col("id").asc_nulls_first()]
-    nexted = next_in_order(timed.select("id", "date"), _ntz_seconds(event_time_ntz(F.col("date"))), order, partitions)
+    # Rows tied on (time, id) all get gap 0 whatever their order, so a unique
+    # last key lets the range partitioner split a huge tie group (say, many
+    # NULL-id rows at one instant) across tasks.
+    keyed = timed.select("id", "date").withColumn("_tie", F.monotonically_increasing_id())
+    order = [F.col("_sec").asc(), F.col("id").asc_nulls_first(), F.col("_tie").asc()]
+    nexted = next_in_order(keyed, _ntz_seconds(event_time_ntz(F.col("date"))), order, partitions)
     gap = (F.col("next_sec") - F.col("_sec")).cast("bigint")
     return nexted.select(
         "id",

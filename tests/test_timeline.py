@@ -60,3 +60,13 @@ def test_late_messages_match_brute_force(spark):
             expected[(part, off)] = int((newest - event).total_seconds())
         newest = event if newest is None else max(newest, event)
     assert got == expected and expected
+
+
+def test_gaps_with_one_huge_tie_group(spark):
+    rows = [{"id": None, "date": "2020-01-01 00:00:00"} for _ in range(500)]
+    rows += [{"id": "a", "date": "2020-01-01 00:00:30"}, {"id": None, "date": "2019-12-31 23:59:00"}]
+    got = timeline.inter_arrival_gaps(raw_rows(spark, rows), partitions=8).collect()
+    gaps = sorted((r.gap_seconds is None, r.gap_seconds) for r in got)
+    assert len(got) == 502
+    assert [g for _, g in gaps].count(0) == 499 and 60 in [g for _, g in gaps] and 30 in [g for _, g in gaps]
+    assert sum(g for _, g in gaps if g is not None) == 90
