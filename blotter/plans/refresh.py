@@ -22,6 +22,8 @@ from blotter.schema import RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import files, tables, versioned
 
+FILE_FORMATS = ("json", "parquet", "csv", "orc")
+
 REPORTS = (
     "count_by_year",
     "count_by_year_month",
@@ -54,11 +56,15 @@ def refresh_reports(
     *,
     document_format: str = "json",
     document_root: str | None = None,
+    document_options: dict | None = None,
 ) -> DataFrame:
     """Run the batch flow over the folder's tables and publish the reports.
 
-    Reports go to ``document_root`` (default ``<out_root>/reports``) as
-    file-backed collections, each replaced by a new version per run.
+    With a file format, reports go to ``document_root`` (default
+    ``<out_root>/reports``) as collections each replaced by a new version per
+    run.  Any other ``document_format`` names a document-store connector
+    (for example ``mongodb``), which replaces each collection; its
+    connection settings come from ``document_options`` or the session.
     Returns one row per published report: its name, number of documents and
     where it was written.
     """
@@ -74,11 +80,17 @@ def refresh_reports(
     stations = proximity.station_points(tables.police_stations(spark, folder))
     built = build_reports(clean, stations, tables.community_census(spark, folder), root)
 
-    docs = document_root or f"{root}/reports"
+    to_files = document_format in FILE_FORMATS
+    docs = (document_root or f"{root}/reports") if to_files else None
     summary = []
     for name in REPORTS:
-        where = files.write_documents(built[name], name, fmt=document_format, root=docs)
-        stored = files.read_documents(spark, docs, name, fmt=document_format, schema=built[name].schema)
+        where = files.write_documents(
+            built[name], name, fmt=document_format, root=docs, options=document_options
+        )
+        if to_files:
+            stored = files.read_documents(spark, docs, name, fmt=document_format, schema=built[name].schema)
+        else:
+            stored = built[name]
         summary.append(stored.agg(F.count(F.lit(1)).alias("documents")).select(
             F.lit(name).alias("report"), "documents", F.lit(where).alias("location")
         ))

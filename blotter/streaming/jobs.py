@@ -178,3 +178,20 @@ def start_window_counts_watermarked(
 def start_distinct_incidents(messages: DataFrame, root: str, checkpoint: str, *, trigger=None) -> StreamingQuery:
     """Approximate distinct ids per district, the full table republished on each refresh."""
     return start_snapshots(transforms.distinct_incidents_by_district(messages), root, checkpoint, trigger=trigger)
+
+
+def start_live_map(
+    messages: DataFrame, features: DataFrame, root: str, *, trigger=None
+) -> list[StreamingQuery]:
+    """The live map's layers, all refreshed on the same 2-second trigger.
+
+    Starts the zero-filled running count per district feature with its
+    GeoJSON layer (``<root>/counts``, ``<root>/geojson``) and the point feed
+    (``<root>/points``), each with its own checkpoint under ``<root>``.
+    """
+    counts = start_district_running_count(
+        messages, features, f"{root}/counts", f"{root}/checkpoints/counts",
+        trigger=trigger, geojson_root=f"{root}/geojson",
+    )
+    points = start_point_feed(messages, f"{root}/points", f"{root}/checkpoints/points", trigger=trigger)
+    return [counts, points]

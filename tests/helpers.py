@@ -6,10 +6,8 @@ from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
 
 
 def raw_rows(spark, rows: list[dict]):
-    """A raw incident DataFrame; fields not given are a constant text."""
-    filled = []
-    for r in rows:
-        filled.append(tuple(r.get(c, "k") if c in r or c not in ("id",) else None for c in RAW_COLUMNS))
+    """A raw incident DataFrame; fields not given hold the constant text 'k'."""
+    filled = [tuple(r.get(c, "k") for c in RAW_COLUMNS) for r in rows]
     return spark.createDataFrame(filled, RAW_SCHEMA)
 
 

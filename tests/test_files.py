@@ -135,3 +135,9 @@ def test_clean_table_as_csv(spark, scratch):
     path = files.publish_clean_csv(df, f"{scratch}/clean")
     back = versioned.read_current(spark, f"{scratch}/clean", fmt="csv", options={"header": "true"})
     assert sorted((r.id, r.year) for r in back.collect()) == [("a", 2020), ("b", None)] and path
+
+
+def test_documents_through_a_connector_format(spark):
+    # The built-in no-op sink stands in for a document-store connector.
+    report = spark.range(3).withColumn("crimes_count", F.lit(1))
+    assert files.write_documents(report, "count_by_year", fmt="noop", options={"database": "reports"}) == "count_by_year"

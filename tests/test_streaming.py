@@ -158,3 +158,19 @@ def test_intensity_classes(spark, count, klass):
 
     got = spark.range(1).select(intensity_class(F.lit(count)).alias("c")).first().c
     assert got == klass
+
+
+def test_live_map_layers_together(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    features = spark.createDataFrame(
+        [(0, "11", "11TH", '{"type": "MultiPolygon", "coordinates": []}')],
+        "feature_pos int, dist_num string, dist_label string, geometry string",
+    )
+    topic.add([located("1"), located("2", latitude=""), b"null"])
+    for q in jobs.start_live_map(topic.stream(), features, f"{scratch}/map", trigger=NOW):
+        run(q)
+    (collection,) = spark.read.text(versioned.current_path(spark, f"{scratch}/map/geojson/collection")).collect()
+    fc = json.loads(collection.value)
+    assert fc["type"] == "FeatureCollection"
+    assert fc["features"][0]["properties"] == {"dist_num": "11", "dist_label": "11TH", "crimes": 2, "intensity_class": 1}
+    assert spark.read.parquet(f"{scratch}/map/points").count() == 1
