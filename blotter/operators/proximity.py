@@ -10,8 +10,9 @@ needs no join and no shuffle of the incidents:
 * up to ``MAX_INLINE_STATIONS``: one literal array of station coordinates,
   reduced per incident with the higher-order ``aggregate`` function (no
   generated-code size limit, evaluated without code generation);
-* beyond that the job refuses with ``TooManyStations``: a station set that
-  large needs a spatial index, not a scan per incident.
+* beyond that, an exact search on a spatial grid (``station_grid``): a
+  join on cell keys, level by level, instead of a scan of every station
+  per incident.
 """
 
 from __future__ import annotations
@@ -85,9 +86,16 @@ def add_station_distance(
 ) -> DataFrame:
     """Add the distance in metres to the nearest station of ``stations``.
 
-    ``stations`` must already be station points (numeric coordinates).
+    ``stations`` must already be station points (numeric coordinates).  Up
+    to ``max_stations`` of them are written into the plan; a larger set is
+    searched on a spatial grid instead.
     """
-    coords = _station_coordinates(stations, max_stations)
+    try:
+        coords = _station_coordinates(stations, max_stations)
+    except TooManyStations:
+        from blotter.operators.station_grid import add_station_distance_grid
+
+        return add_station_distance_grid(incidents, stations, name=name)
     return incidents.withColumn(name, nearest_station_distance_expr(coords, unrolled=unrolled))
 
 

@@ -1,0 +1,99 @@
+"""Exact nearest-station distance for station sets too large to inline.
+
+Stations and incidents are placed on a latitude/longitude grid.  At each
+level an incident is joined (an equi-join on cell keys) with the stations of
+its own cell and the eight around it, and keeps its least distance.  Any
+station outside that 3x3 block is at least one cell width away in latitude
+or in longitude, which gives a lower bound in metres:
+
+* latitude gap ``g``: at least ``R * g`` (radians);
+* longitude gap ``g``: at least ``2R * asin(cos(phi) * sin(g / 2))``, where
+  ``phi`` bounds the absolute latitude of both points.
+
+An incident whose best distance is within that bound is final.  The rest go
+to the next level, with cells twice as wide; the last level's block covers
+the whole globe, so every incident is resolved exactly.  Only unresolved
+incidents move on, and each level is checkpointed, so the plan stays short.
+Longitude cells wrap around the antimeridian.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.functions.geo import EARTH_RADIUS_M, haversine_m
+from blotter.session import ensure_checkpoint_dir
+
+ROW = "_row"
+
+
+def _cells(lat, lon, size: float, columns: int):
+    ci = F.floor((lat + F.lit(90.0)) / F.lit(size)).cast("long")
+    cj = F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(size)).cast("long"), F.lit(columns))
+    return ci, cj
+
+
+def _lower_bound(size: float, phi_max):
+    """Least distance in metres from a point to anything outside its 3x3 block."""
+    g = math.radians(size)
+    lat_gap = F.lit(EARTH_RADIUS_M * g)
+    lon_gap = F.lit(2 * EARTH_RADIUS_M) * F.asin(F.cos(F.radians(phi_max)) * F.lit(math.sin(g / 2)))
+    return F.least(lat_gap, lon_gap)
+
+
+def add_station_distance_grid(
+    incidents: DataFrame,
+    stations: DataFrame,
+    *,
+    name: str = "distance_m",
+    cell_deg: float = 0.01,
+) -> DataFrame:
+    """Add the exact distance in metres to the nearest of ``stations`` (station points)."""
+    spark = incidents.sparkSession
+    ensure_checkpoint_dir(spark)
+    keyed = incidents.withColumn(ROW, F.monotonically_increasing_id()).checkpoint(eager=True)
+    pts = stations.select(F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
+    top = pts.agg(F.max(F.abs("_slat")).alias("m")).first().m
+    if top is None:
+        return keyed.withColumn(name, F.lit(None).cast("double")).drop(ROW)
+
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    located = located & ~F.isnan("latitude") & ~F.isnan("longitude")
+    pending = keyed.where(located).select(ROW, "latitude", "longitude")
+    found = []
+    size = cell_deg
+    while True:
+        last = size >= 180.0
+        columns = max(1, math.ceil(360.0 / size))
+        sci, scj = _cells(F.col("_slat"), F.col("_slon"), size, columns)
+        grid = pts.select(sci.alias("_ci"), scj.alias("_cj"), "_slat", "_slon")
+        ci, cj = _cells(F.col("latitude"), F.col("longitude"), size, columns)
+        offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+        probe = pending.select(ROW, "latitude", "longitude", ci.alias("_i"), cj.alias("_j"), F.explode(offsets).alias("_o"))
+        probe = probe.select(
+            ROW, "latitude", "longitude",
+            (F.col("_i") + F.col("_o.a")).alias("_ci"),
+            F.pmod(F.col("_j") + F.col("_o.b"), F.lit(columns)).alias("_cj"),
+        ).distinct()
+        d = haversine_m(lat1=F.col("latitude"), lon1=F.col("longitude"), lat2=F.col("_slat"), lon2=F.col("_slon"))
+        best = probe.join(grid, ["_ci", "_cj"]).groupBy(ROW, "latitude").agg(F.min(d).alias(name))
+        if last:
+            done = best
+        else:
+            phi = F.least(F.lit(90.0), F.greatest(F.abs(F.col("latitude")), F.lit(float(top))) + F.lit(size))
+            done = best.where(F.col(name) <= _lower_bound(size, phi))
+        done = done.select(ROW, name).checkpoint(eager=True)
+        found.append(done)
+        if last:
+            break
+        pending = pending.join(done, ROW, "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+        size *= 2.0
+    resolved = found[0]
+    for part in found[1:]:
+        resolved = resolved.unionByName(part)
+    return keyed.join(resolved, ROW, "left").drop(ROW)

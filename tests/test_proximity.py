@@ -59,11 +59,21 @@ def test_band_bounds_inclusive(spark, d, band):
     assert spark.range(1).select(distance_band(F.lit(d)).alias("b")).first().b == band
 
 
-def test_too_many_stations_is_refused(spark):
-    st = proximity.station_points(station_rows(spark, [(str(i), "41", "-87") for i in range(5)]))
-    inc = spark.createDataFrame([("a", 41.0, -87.0)], "id string, latitude double, longitude double")
-    with pytest.raises(proximity.TooManyStations):
-        proximity.add_station_distance(inc, st, max_stations=4)
+def test_grid_search_matches_brute_force(spark):
+    rng = random.Random(17)
+    stations = [(str(i), 41.6 + rng.random() * 0.4, -87.9 + rng.random() * 0.4) for i in range(60)]
+    stations += [("far", -33.9, 151.2), ("east", 10.0, 179.99)]
+    st = proximity.station_points(station_rows(spark, [(d, str(a), str(b)) for d, a, b in stations]))
+    points = [(str(i), 41.5 + rng.random() * 0.6, -88.0 + rng.random() * 0.6) for i in range(200)]
+    points += [("dateline", 10.0, -179.99), ("pole", 89.9, 0.0), ("south", -40.0, 150.0), ("x", 0.0, 0.0)]
+    inc = spark.createDataFrame(
+        points + [("null", None, 1.0), ("nan", float("nan"), 1.0)], "id string, latitude double, longitude double"
+    )
+    got = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st, max_stations=5).collect()}
+    assert got["null"] is None and got["nan"] is None
+    for id_, lat, lon in points:
+        best = min(haversine(lat, lon, a, b) for _, a, b in stations)
+        assert got[id_] == pytest.approx(best, rel=1e-9, abs=1e-6), id_
 
 
 def test_array_tier_equals_unrolled_tier(spark):
