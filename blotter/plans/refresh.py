@@ -24,12 +24,14 @@ from blotter.sources import files, tables, versioned
 
 FILE_FORMATS = ("json", "parquet", "csv", "orc")
 
+# Names of the five report collections, as the dashboards read them
+# (the misspelling in the last one is part of the existing name).
 REPORTS = (
     "count_by_year",
-    "count_by_year_month",
+    "count_by_year_and_month",
     "count_by_district",
     "count_by_police_station_distance",
-    "crime_rate_by_comunity_area",
+    "crime_rate_by_comuntiy_area_avg",
 )
 
 
@@ -42,10 +44,10 @@ def build_reports(clean: DataFrame, stations: DataFrame, census: DataFrame, work
     averages = reports.area_yearly_average(report_set.count_by_area_year(counts))
     return {
         "count_by_year": report_set.count_by_year(counts),
-        "count_by_year_month": report_set.count_by_year_month(counts),
+        "count_by_year_and_month": report_set.count_by_year_month(counts),
         "count_by_district": report_set.count_by_district(counts),
         "count_by_police_station_distance": report_set.count_by_station_distance(counts),
-        "crime_rate_by_comunity_area": reports.crime_rate_by_area(averages, census),
+        "crime_rate_by_comuntiy_area_avg": reports.crime_rate_by_area(averages, census),
     }
 
 

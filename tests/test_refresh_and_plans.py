@@ -20,12 +20,12 @@ stations AS ({station_points_sql("police_stations")})
 
 EXPECTED = {
     "count_by_year": HISTORY + "SELECT year, count(*) AS crimes_count FROM clean GROUP BY 1",
-    "count_by_year_month": HISTORY + "SELECT year, month, count(*) AS crimes_count FROM clean GROUP BY 1, 2",
+    "count_by_year_and_month": HISTORY + "SELECT year, month, count(*) AS crimes_count FROM clean GROUP BY 1, 2",
     "count_by_district": HISTORY + "SELECT district, count(*) AS crimes_count FROM clean GROUP BY 1",
     "count_by_police_station_distance": HISTORY
     + f", d AS ({incident_distance_sql('clean', 'stations')}) "
     + f"SELECT {band_sql('distance_m')} AS distance, count(*) AS crimes_count FROM d GROUP BY 1",
-    "crime_rate_by_comunity_area": batch.CRIME_RATE_BY_AREA_SQL.replace(
+    "crime_rate_by_comuntiy_area_avg": batch.CRIME_RATE_BY_AREA_SQL.replace(
         "WITH clean AS (", f"WITH history AS (SELECT * FROM incident_reports UNION ALL "
         f"({decoded_messages_sql('incident_messages')})), clean AS (", 1
     ).replace(clean_sql("incident_reports"), clean_sql("history"), 1),
