@@ -20,6 +20,7 @@ from blotter.operators.districts import (
 )
 from blotter.operators.messages import decode_messages, quarantine_messages
 from blotter.sources import versioned
+from blotter.sources.topics import LIVE_TOPIC
 from blotter.streaming import transforms
 from blotter.streaming.first_copy import clean_rows, first_copy_updates, new_first_copies
 
@@ -84,7 +85,7 @@ def start_relay(
     messages: DataFrame,
     checkpoint: str,
     *,
-    topic: str = "realtime-topic",
+    topic: str = LIVE_TOPIC,
     fmt: str = "kafka",
     path: str | None = None,
     options: dict | None = None,

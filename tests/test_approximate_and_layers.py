@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import batch, ingest, live
-from blotter.plans.reference_sql import decoded_messages_sql, key_before_dot_sql
+from blotter.plans.reference_sql import decoded_messages_sql, event_time_sql, key_before_dot_sql
 from tests.conftest import data_dir
 from tests.oracle import duckdb_frame
 
@@ -80,3 +80,21 @@ def test_publish_incidents_round_trip_on_table(spark):
     assert sorted(decoded) == sorted(expected)
     keys = sorted(bytes(r.key).decode() for r in msgs.collect())
     assert keys == sorted("" if r.id is None else r.id for r in raw.collect())
+
+
+def test_watermarked_windows_after_one_batch_replay(spark):
+    """Replayed in one micro-batch, the final windows are those ending by the last watermark."""
+    folder = data_dir("sf0.001")
+    final = {(r.window_start, r.district): r.crimes_count for r in live.stream_window_count_watermarked(spark, folder).collect()}
+    every = live.stream_district_window_count(spark, folder)
+    exact = duckdb_frame(
+        folder,
+        f"SELECT max(et) AS m FROM (SELECT {event_time_sql('date')} AS et FROM ({decoded_messages_sql('incident_messages')}))",
+    ).m[0]
+    limit = exact.to_pydatetime() - pd.Timedelta(minutes=4)
+    expected = {
+        (r.window_start, r.district): r.crimes_count
+        for r in every.collect()
+        if r.window_end <= limit
+    }
+    assert final == expected and expected
