@@ -17,7 +17,7 @@ from blotter.plans.reference_sql import (
     incident_distance_sql,
     station_points_sql,
 )
-from blotter.schema import CLEAN_COLUMNS
+from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import tables, versioned
 
@@ -36,7 +36,7 @@ def clean_incidents(spark: SparkSession, folder: str, out_root: str | None = Non
     """
     root = out_root or run_folder(spark, "clean_incidents")
     versioned.publish(clean_table(spark, folder), root, partition_by=["year"])
-    return versioned.read_current(spark, root).select(*CLEAN_COLUMNS)
+    return versioned.read_current(spark, root, schema=CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 def count_by_year(spark: SparkSession, folder: str) -> DataFrame:

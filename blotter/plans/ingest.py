@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, messages
 from blotter.plans.reference_sql import clean_sql, decoded_messages_sql, quarantine_sql
-from blotter.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import files, tables, versioned
 
@@ -70,7 +70,7 @@ def ingest_and_clean(spark: SparkSession, folder: str, out_root: str | None = No
     )
     clean_root = f"{root}/clean"
     versioned.publish(cleaning.clean_incidents(history), clean_root, partition_by=["year"])
-    return versioned.read_current(spark, clean_root).select(*CLEAN_COLUMNS)
+    return versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 def merge_clean(
@@ -104,11 +104,11 @@ def upsert_clean_incidents(spark: SparkSession, folder: str, out_root: str | Non
     history = tables.incident_reports(spark, folder)
     if versioned.current_path(spark, clean_root) is None:
         versioned.publish(cleaning.clean_incidents(history), clean_root, partition_by=["year"])
-    stored = versioned.read_current(spark, clean_root)
+    stored = versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA)
     new_raw = messages.decode_messages(tables.incident_messages(spark, folder))
     merged = merge_clean(stored, history, new_raw)
     versioned.publish(merged, clean_root, partition_by=["year"])
-    return versioned.read_current(spark, clean_root).select(*CLEAN_COLUMNS)
+    return versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, proximity, report_set, reports
 from blotter.plans.ingest import ingest_backlog
-from blotter.schema import RAW_COLUMNS
+from blotter.schema import CLEAN_SCHEMA, RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import files, tables, versioned
 
@@ -77,7 +77,7 @@ def refresh_reports(
 
     clean_root = f"{root}/clean"
     versioned.publish(cleaning.clean_incidents(history), clean_root, partition_by=["year"])
-    clean = versioned.read_current(spark, clean_root)
+    clean = versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA)
 
     stations = proximity.station_points(tables.police_stations(spark, folder))
     built = build_reports(clean, stations, tables.community_census(spark, folder), root)

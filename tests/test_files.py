@@ -141,3 +141,36 @@ def test_documents_through_a_connector_format(spark):
     # The built-in no-op sink stands in for a document-store connector.
     report = spark.range(3).withColumn("crimes_count", F.lit(1))
     assert files.write_documents(report, "count_by_year", fmt="noop", options={"database": "reports"}) == "count_by_year"
+
+
+def test_failed_publish_leaves_previous_version(spark, scratch):
+    root = f"{scratch}/table"
+    versioned.publish(spark.range(3), root)
+
+    # A made-up failure in the middle of writing the next version.
+    @F.udf("long")
+    def explode_on_seven(x):
+        if x == 7:
+            raise RuntimeError("simulated task failure")
+        return x
+
+    with pytest.raises(Exception):
+        versioned.publish(spark.range(10).select(explode_on_seven("id").alias("id")), root)
+    assert versioned.read_current(spark, root).count() == 3
+    with pytest.raises(Exception):
+        versioned.append_part(spark.range(10).select(explode_on_seven("id").alias("id")), f"{scratch}/parts", 0)
+    versioned.append_part(spark.range(2), f"{scratch}/parts", 0)
+    assert versioned.read_parts(spark, f"{scratch}/parts").count() == 2
+
+
+def test_clean_table_reads_back_typed_when_every_year_is_null(spark, scratch):
+    from blotter.plans import batch as batch_plans
+    from blotter.schema import CLEAN_SCHEMA
+    from tests.helpers import raw_rows
+
+    folder = f"{scratch}/tables"
+    rows = [{"id": "1", "beat": "1", "district": "1", "community_area": "1", "latitude": "41", "longitude": "-87",
+             "year": None, "date": "2020-01-01 00:00:00"}]
+    raw_rows(spark, rows).write.parquet(f"{folder}/incident_reports.parquet")
+    out = batch_plans.clean_incidents(spark, folder, f"{scratch}/clean")
+    assert out.schema == CLEAN_SCHEMA and out.first().year is None
