@@ -118,7 +118,7 @@ def count_by_station_distance(clean: DataFrame, stations: DataFrame) -> DataFram
 
 
 def distance_quantiles_by_district(
-    clean: DataFrame, stations: DataFrame, accuracy: int = 10000
+    clean: DataFrame, stations: DataFrame, accuracy: int = 1000
 ) -> DataFrame:
     """Approximate median and 90th percentile of nearest-station distance per district.
 
