@@ -30,7 +30,8 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV export of incidents (file or folder) as 22 text columns.
 
     The header must carry the source names in order; the file is read one
-    line per record, so large exports split across tasks.
+    line per record, so large exports split across tasks.  An empty field,
+    quoted or not, reads as NULL.
     """
     df = (
         spark.read.schema(SOURCE_SCHEMA)
@@ -107,14 +108,18 @@ def read_district_geojson(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Keep text exactly: Spark's CSV writer would otherwise trim padded values.
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write a header CSV folder (``mode='append'`` adds to an existing history)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def publish_clean_csv(clean: DataFrame, root: str, *, partition_by=("year",)) -> str:
     """Replace the clean table at ``root`` with a header CSV version of ``clean``."""
-    return versioned.publish(clean, root, fmt="csv", partition_by=list(partition_by), options={"header": "true"})
+    return versioned.publish(clean, root, fmt="csv", partition_by=list(partition_by), options=CSV_WRITE_OPTIONS)
 
 
 def append_history(df: DataFrame, path: str, *, fmt: str = "parquet") -> None:

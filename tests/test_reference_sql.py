@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import batch, ingest, live, timeline
+from blotter.plans import batch, ingest, live, steps, timeline
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -39,6 +39,14 @@ CHECKED = [
     ("stream_clean_incidents", live.stream_clean_incidents, live.STREAM_CLEAN_INCIDENTS_SQL),
 ]
 
+STEPS = [
+    "require_location", "cast_area_codes", "cast_coordinates", "dedupe_by_id", "add_date_parts", "add_event_time",
+    "message_text", "flatten_payload", "decode_array_messages", "decode_object_messages", "normalize_district_key",
+    "incident_points", "district_counts_zero_filled", "add_intensity_class", "topic_batch_scan", "topic_stream_scan",
+    "csv_overwrite_sink", "csv_append_sink", "document_overwrite_sink",
+]
+CHECKED += [(name, getattr(steps, name), getattr(steps, name.upper() + "_SQL")) for name in STEPS]
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CHECKED, ids=[c[0] for c in CHECKED])
