@@ -27,9 +27,17 @@ def version_path(root: str, version: str) -> str:
 
 
 def publish(df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None, options=None) -> str:
-    """Write ``df`` as the new current version of the table at ``root``."""
+    """Write ``df`` as the new current version of the table at ``root``.
+
+    With ``partition_by`` the rows are first rebalanced on those columns:
+    adaptive execution then gives each partition value a few well-sized
+    files (splitting a hot value across tasks) instead of one small file per
+    value from every task.
+    """
     version = _new_version()
     path = version_path(root, version)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
