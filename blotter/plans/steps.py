@@ -23,7 +23,7 @@ from blotter.plans.reference_sql import (
 )
 from blotter.plans.batch import CLEAN_INCIDENTS_SQL, COUNT_BY_YEAR_SQL
 from blotter.plans.live import STREAM_DISTRICT_RUNNING_COUNT_SQL, STREAM_POINT_FEED_SQL
-from blotter.schema import RAW_COLUMNS
+from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import files, tables, topics, versioned
 from blotter.streaming import jobs, transforms
@@ -149,8 +149,6 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_overwrite_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table published as a header CSV, read back with its schema."""
-    from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-
     root = f"{run_folder(spark, 'clean_csv')}/clean"
     files.publish_clean_csv(cleaning.clean_incidents(tables.incident_reports(spark, folder)), root)
     back = versioned.read_current(
@@ -163,8 +161,6 @@ def csv_append_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded topic rows appended to a header-CSV raw history, read back."""
     path = f"{run_folder(spark, 'history_csv')}/history"
     files.write_csv(messages.decode_messages(tables.incident_messages(spark, folder)), path, mode="append")
-    from blotter.schema import RAW_SCHEMA
-
     return spark.read.schema(RAW_SCHEMA).option("header", True).option("multiLine", True).csv(path)
 
 
