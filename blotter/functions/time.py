@@ -30,12 +30,13 @@ def event_time_ntz(c: Column | str) -> Column:
 
     Built from the text's own fields, so the session time zone cannot move a
     wall-clock time that falls in a daylight-saving gap.  Impossible dates
-    such as February 30 give NULL.
+    such as February 30, hour 24 and second 60 give NULL (Spark's timestamp
+    constructor would otherwise roll second 60 into the next minute).
     """
     c = _col(c)
     y, mo, d, h, mi, s = _fields(c)
     return F.when(
-        c.rlike(_EVENT_TIME_SHAPE),
+        c.rlike(_EVENT_TIME_SHAPE) & (s < 60),
         F.try_make_timestamp_ntz(y, mo, d, h, mi, s),
     )
 
@@ -48,7 +49,7 @@ def event_time_utc(c: Column | str) -> Column:
     c = _col(c)
     y, mo, d, h, mi, s = _fields(c)
     return F.when(
-        c.rlike(_EVENT_TIME_SHAPE),
+        c.rlike(_EVENT_TIME_SHAPE) & (s < 60),
         F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")),
     )
 
