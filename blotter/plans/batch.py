@@ -36,8 +36,8 @@ def clean_incidents(spark: SparkSession, folder: str, out_root: str | None = Non
     work starts from the stored table rather than recomputing the dedupe.
     """
     root = out_root or run_folder(spark, "clean_incidents")
-    versioned.publish(clean_table(spark, folder), root, partition_by=["year"])
-    return versioned.read_current(spark, root, schema=CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    stored = versioned.publish_and_read(clean_table(spark, folder), root, partition_by=["year"], schema=CLEAN_SCHEMA)
+    return stored.select(*CLEAN_COLUMNS)
 
 
 def count_by_year(spark: SparkSession, folder: str) -> DataFrame:

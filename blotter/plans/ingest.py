@@ -69,8 +69,10 @@ def ingest_and_clean(spark: SparkSession, folder: str, out_root: str | None = No
         spark.read.parquet(appended).select(*RAW_COLUMNS)
     )
     clean_root = f"{root}/clean"
-    versioned.publish(cleaning.clean_incidents(history), clean_root, partition_by=["year"])
-    return versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    stored = versioned.publish_and_read(
+        cleaning.clean_incidents(history), clean_root, partition_by=["year"], schema=CLEAN_SCHEMA
+    )
+    return stored.select(*CLEAN_COLUMNS)
 
 
 def merge_clean(
@@ -107,8 +109,8 @@ def upsert_clean_incidents(spark: SparkSession, folder: str, out_root: str | Non
     stored = versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA)
     new_raw = messages.decode_messages(tables.incident_messages(spark, folder))
     merged = merge_clean(stored, history, new_raw)
-    versioned.publish(merged, clean_root, partition_by=["year"])
-    return versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    merged_stored = versioned.publish_and_read(merged, clean_root, partition_by=["year"], schema=CLEAN_SCHEMA)
+    return merged_stored.select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -37,10 +37,8 @@ REPORTS = (
 
 def build_reports(clean: DataFrame, stations: DataFrame, census: DataFrame, work: str) -> dict[str, DataFrame]:
     """The five reports from a stored clean table, via one stored grouping-sets aggregate."""
-    spark = clean.sparkSession
     counts_root = f"{work}/report_counts"
-    versioned.publish(report_set.report_counts(clean, stations), counts_root)
-    counts = versioned.read_current(spark, counts_root)
+    counts = versioned.publish_and_read(report_set.report_counts(clean, stations), counts_root)
     averages = reports.area_yearly_average(report_set.count_by_area_year(counts))
     return {
         "count_by_year": report_set.count_by_year(counts),
@@ -76,8 +74,9 @@ def refresh_reports(
     history = tables.incident_reports(spark, folder).unionByName(spark.read.parquet(appended).select(*RAW_COLUMNS))
 
     clean_root = f"{root}/clean"
-    versioned.publish(cleaning.clean_incidents(history), clean_root, partition_by=["year"])
-    clean = versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA)
+    clean = versioned.publish_and_read(
+        cleaning.clean_incidents(history), clean_root, partition_by=["year"], schema=CLEAN_SCHEMA
+    )
 
     stations = proximity.station_points(tables.police_stations(spark, folder))
     built = build_reports(clean, stations, tables.community_census(spark, folder), root)

@@ -49,6 +49,20 @@ def publish(df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None
     return path
 
 
+def publish_and_read(
+    df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None, options=None, schema=None
+) -> DataFrame:
+    """Publish ``df`` as the new version at ``root`` and read that version back.
+
+    Later steps then start from the stored files, not from ``df``'s plan.
+    """
+    path = publish(df, root, fmt=fmt, partition_by=partition_by, options=options)
+    reader = df.sparkSession.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def current_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version, or None if nothing was published."""
     try:
