@@ -112,11 +112,12 @@ SELECT district, lat AS latitude, lon AS longitude FROM (
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    a = (
-        f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
-        f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
-    )
-    return f"(2 * 6371000.0 * asin(sqrt(least({a}, 1.0))))"
+    """Great-circle metres, evaluated in the same order as the Spark expression."""
+    hd = f"sin((radians({lat2}) - radians({lat1})) / 2)"
+    hl = f"sin((radians({lon2}) - radians({lon1})) / 2)"
+    a = f"({hd} * {hd} + cos(radians({lat1})) * cos(radians({lat2})) * {hl} * {hl})"
+    clamped = f"(CASE WHEN isnan({a}) THEN NULL WHEN {a} > 1.0 THEN 1.0 ELSE {a} END)"
+    return f"({2 * 6371000.0} * asin(sqrt({clamped})))"
 
 
 def band_sql(d: str) -> str:
