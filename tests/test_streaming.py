@@ -174,3 +174,14 @@ def test_live_map_layers_together(spark, scratch):
     assert fc["type"] == "FeatureCollection"
     assert fc["features"][0]["properties"] == {"dist_num": "11", "dist_label": "11TH", "crimes": 2, "intensity_class": 1}
     assert spark.read.parquet(f"{scratch}/map/points").count() == 1
+
+
+def test_distinct_estimates_continue_after_restart(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    root, cp = f"{scratch}/snap", f"{scratch}/cp"
+    topic.add([located(str(i), district="5") for i in range(30)])
+    run(jobs.start_distinct_incidents(topic.stream(), root, cp, trigger=NOW))
+    topic.add([located(str(i), district="5") for i in range(20, 50)])
+    run(jobs.start_distinct_incidents(topic.stream(), root, cp, trigger=NOW))
+    (row,) = versioned.read_current(spark, root).collect()
+    assert row.messages == 60 and abs(row.incidents - 50) <= 2
