@@ -40,7 +40,11 @@ def district_counts_zero_filled(counts: DataFrame, features: DataFrame, key: str
 
 
 def district_feature_json(zero_filled: DataFrame, features: DataFrame) -> DataFrame:
-    """Each feature as a GeoJSON Feature text carrying its count and 9-level intensity class."""
+    """Each feature as a GeoJSON Feature text carrying its count and 9-level intensity class.
+
+    A geometry that is not valid JSON is written as ``null`` rather than
+    stopping the live layer.
+    """
     geo = features.select("feature_pos", F.col("dist_num").alias("_dist_text"), "geometry")
     rows = zero_filled.join(geo, "feature_pos", "inner").withColumn(
         "intensity_class", intensity_class(F.col("crimes"))
@@ -54,7 +58,7 @@ def district_feature_json(zero_filled: DataFrame, features: DataFrame) -> DataFr
                 F.col("crimes").alias("crimes"),
                 F.col("intensity_class").alias("intensity_class"),
             ).alias("properties"),
-            F.parse_json(F.col("geometry")).alias("geometry"),
+            F.try_parse_json(F.col("geometry")).alias("geometry"),
         )
     )
     return rows.select("feature_pos", "crimes", "intensity_class", feature.alias("feature"))
