@@ -60,3 +60,28 @@ def test_area_average_law(spark):
     joined = avg.join(totals, avg.community_area.eqNullSafe(totals.community_area))
     assert joined.where(F.abs(F.col("crimes_avg") * F.col("years") - F.col("count")) > 1e-9).count() == 0
     assert joined.count() == avg.count()
+
+
+def test_census_repeats_and_conflicts(spark):
+    means = spark.createDataFrame([(1, 2.0), (2, 3.0)], "community_area int, crimes_avg double")
+    census = spark.createDataFrame(
+        [
+            (1, 1000, "1%", "2%", "3%", "4%"),
+            (1, 1000, "1%", "2%", "3%", "4%"),
+            (2, 500, "1%", "2%", "3%", "4%"),
+            (2, 600, "1%", "2%", "3%", "4%"),
+        ],
+        "community_number int, total_population int, hispanic string, non_hispanic_black string, "
+        "non_hispanic_white string, non_hispanic_asian string",
+    )
+    got = sorted((r.community_area, r.total_population) for r in reports.crime_rate_by_area(means, census).collect())
+    assert got == [(1, 1000), (2, 500), (2, 600)]
+
+
+def test_refresh_through_a_connector_format(spark):
+    from blotter.plans import refresh
+
+    # The built-in no-op sink stands in for a document-store connector.
+    summary = refresh.refresh_reports(spark, data_dir("sf0.001"), document_format="noop").collect()
+    assert [r.report for r in summary] == list(refresh.REPORTS)
+    assert all(r.documents > 0 and r.location == r.report for r in summary)
