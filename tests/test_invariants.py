@@ -85,3 +85,19 @@ def test_refresh_through_a_connector_format(spark):
     summary = refresh.refresh_reports(spark, data_dir("sf0.001"), document_format="noop").collect()
     assert [r.report for r in summary] == list(refresh.REPORTS)
     assert all(r.documents > 0 and r.location == r.report for r in summary)
+
+
+def test_line_read_stations_never_bring_incidents_nearer(spark):
+    from blotter.operators import proximity
+    from blotter.sources.files import drop_multiline_records
+
+    folder = data_dir("sf0.001")
+    clean = batch.clean_table(spark, folder)
+    every = proximity.station_points(tables.police_stations(spark, folder))
+    by_line = proximity.station_points(drop_multiline_records(tables.police_stations(spark, folder)))
+    assert by_line.count() == every.count() - 1
+    a = {r.id: r.distance_m for r in proximity.incident_station_distance(clean, every).collect()}
+    b = {r.id: r.distance_m for r in proximity.incident_station_distance(clean, by_line).collect()}
+    assert a.keys() == b.keys()
+    assert all((a[k] is None) == (b[k] is None) and (a[k] is None or b[k] >= a[k]) for k in a)
+    assert any(b[k] is not None and b[k] > a[k] for k in a)
