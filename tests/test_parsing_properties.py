@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import re
 
@@ -98,3 +99,45 @@ def test_out_of_range_clock_fields(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r.ts for r in df.select(event_time_ntz(F.col("t")).alias("ts")).collect()]
     assert got == [None, None, None, dt.datetime(2020, 1, 1, 23, 59, 59)]
+
+
+def py_decode(value):
+    """Plain-Python reading of a payload: 22 fields by position or by source name."""
+    from blotter.schema import SOURCE_NAMES
+
+    if value is None:
+        return None
+    try:
+        doc = json.loads(value.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return None
+    if isinstance(doc, list):
+        fields = [doc[i] if i < len(doc) else None for i in range(22)]
+    elif isinstance(doc, dict):
+        fields = [doc.get(name) for name in SOURCE_NAMES]
+    else:
+        return None
+    return tuple(None if f is None or f == "" else f for f in fields)
+
+
+field = st.one_of(st.none(), st.text(max_size=8), st.just(""))
+payloads = st.one_of(
+    st.lists(field, max_size=25).map(lambda xs: json.dumps(xs).encode()),
+    st.dictionaries(st.sampled_from(["ID", "Date", "District", "Case Number", "id", "Extra"]), field).map(
+        lambda d: json.dumps(d, ensure_ascii=False).encode()
+    ),
+    st.sampled_from([b"", b"[", b"42", b'"x"', b"null", b"\xff[]", b"  [\"a\"]"]),
+    st.none(),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(payloads, min_size=1, max_size=30))
+def test_decode_matches_python(spark, values):
+    from blotter.operators.messages import decode_messages
+    from blotter.schema import MESSAGE_SCHEMA, RAW_COLUMNS
+
+    df = spark.createDataFrame([(b"k", v, "t", 0, i, None, 0) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    got = {r.offset: tuple(r[c] for c in RAW_COLUMNS) for r in decode_messages(df, keep=("offset",)).collect()}
+    for i, v in enumerate(values):
+        assert got.get(i) == py_decode(v), v
