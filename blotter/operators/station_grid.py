@@ -77,7 +77,11 @@ def add_station_distance_grid(
             ROW, "latitude", "longitude",
             (F.col("_i") + F.col("_o.a")).alias("_ci"),
             F.pmod(F.col("_j") + F.col("_o.b"), F.lit(columns)).alias("_cj"),
-        ).distinct()
+        )
+        if columns < 3:
+            # Only when longitude wraps onto fewer than three columns can two
+            # of the nine neighbours be the same cell.
+            probe = probe.distinct()
         d = haversine_m(lat1=F.col("latitude"), lon1=F.col("longitude"), lat2=F.col("_slat"), lon2=F.col("_slon"))
         best = probe.join(grid, ["_ci", "_cj"]).groupBy(ROW, "latitude").agg(F.min(d).alias(name))
         if last:
