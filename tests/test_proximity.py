@@ -90,3 +90,17 @@ def test_array_tier_equals_unrolled_tier(spark):
     for k, v in unrolled.items():
         if v is not None:
             assert array[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_default_switches_to_grid_beyond_inline_bound(spark):
+    rng = random.Random(23)
+    # Made-up station set larger than the inline bound, spread over a wide area.
+    n = proximity.MAX_INLINE_STATIONS + 5000
+    coords = [(40.0 + rng.random() * 4.0, -90.0 + rng.random() * 6.0) for _ in range(n)]
+    st = spark.createDataFrame([(str(i), a, b) for i, (a, b) in enumerate(coords)], "district string, latitude double, longitude double")
+    points = [(str(i), 39.5 + rng.random() * 5.0, -90.5 + rng.random() * 7.0) for i in range(60)]
+    inc = spark.createDataFrame(points, "id string, latitude double, longitude double")
+    got = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st).collect()}
+    for id_, lat, lon in points:
+        best = min(haversine(lat, lon, a, b) for a, b in coords)
+        assert got[id_] == pytest.approx(best, rel=1e-9, abs=1e-6), id_
