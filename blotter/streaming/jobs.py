@@ -73,9 +73,9 @@ def start_snapshots(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = to_snapshot(batch) if to_snapshot else batch
-        versioned.publish(rows, root)
+        stored = versioned.publish_and_read(rows, root)
         if extra is not None:
-            extra(versioned.read_current(batch.sparkSession, root), batch_id)
+            extra(stored, batch_id)
 
     writer = table.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, trigger).start()
