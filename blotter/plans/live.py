@@ -18,14 +18,26 @@ from blotter.plans.reference_sql import (
     key_before_dot_sql,
     typed_sql,
 )
-from blotter.schema import CLEAN_SCHEMA, RAW_COLUMNS
+from blotter.operators.districts import district_counts_zero_filled, district_feature_json
+from blotter.schema import CLEAN_SCHEMA, MESSAGE_SCHEMA, RAW_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import tables, versioned
-from blotter.streaming import jobs
+from blotter.streaming import jobs, transforms
 
 NOW = "availableNow"
 
 
+def _snapshot(spark: SparkSession, root: str, when_empty) -> DataFrame:
+    """The latest published snapshot; ``when_empty()`` if no micro-batch ran (an empty topic)."""
+    if versioned.current_path(spark, root) is None:
+        return when_empty()
+    return versioned.read_current(spark, root)
+
+
+def _no_messages(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], MESSAGE_SCHEMA)
+
+
 def _finish(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -51,7 +63,11 @@ def stream_district_running_count(spark: SparkSession, folder: str) -> DataFrame
         f"{run}/snapshots", f"{run}/checkpoint", trigger=NOW,
     )
     _finish(q)
-    return versioned.read_current(spark, f"{run}/snapshots")
+    features = tables.district_features(spark, folder)
+    return _snapshot(
+        spark, f"{run}/snapshots",
+        lambda: district_counts_zero_filled(transforms.district_running_counts(_no_messages(spark)), features),
+    )
 
 
 def stream_district_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +78,13 @@ def stream_district_features(spark: SparkSession, folder: str) -> DataFrame:
         f"{run}/snapshots", f"{run}/checkpoint", trigger=NOW, geojson_root=f"{run}/geojson",
     )
     _finish(q)
-    return versioned.read_current(spark, f"{run}/geojson/features")
+    features = tables.district_features(spark, folder)
+
+    def empty_layer() -> DataFrame:
+        counts = district_counts_zero_filled(transforms.district_running_counts(_no_messages(spark)), features)
+        return district_feature_json(counts, features)
+
+    return _snapshot(spark, f"{run}/geojson/features", empty_layer)
 
 
 def stream_point_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +102,9 @@ def stream_district_window_count(spark: SparkSession, folder: str) -> DataFrame:
         tables.message_stream(spark, folder), f"{run}/snapshots", f"{run}/checkpoint", trigger=NOW
     )
     _finish(q)
-    return versioned.read_current(spark, f"{run}/snapshots")
+    return _snapshot(
+        spark, f"{run}/snapshots", lambda: transforms.district_window_counts(_no_messages(spark))
+    )
 
 
 def stream_window_count_watermarked(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +143,9 @@ def stream_distinct_incidents_by_district(spark: SparkSession, folder: str) -> D
         tables.message_stream(spark, folder), f"{run}/snapshots", f"{run}/checkpoint", trigger=NOW
     )
     _finish(q)
-    return versioned.read_current(spark, f"{run}/snapshots")
+    return _snapshot(
+        spark, f"{run}/snapshots", lambda: transforms.distinct_incidents_by_district(_no_messages(spark))
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -107,8 +107,12 @@ def append_part(df: DataFrame, root: str, part_id: int) -> str:
 
 def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """All logged parts of an append-only table, one copy of each part."""
-    log = spark.read.schema("part bigint, folder string").json(f"{root.rstrip('/')}/{PARTS_LOG}")
-    folders = [r.folder for r in log.groupBy("part").agg({"folder": "min"}).withColumnRenamed("min(folder)", "folder").collect()]
+    try:
+        log = spark.read.schema("part bigint, folder string").json(f"{root.rstrip('/')}/{PARTS_LOG}")
+        grouped = log.groupBy("part").agg({"folder": "min"}).withColumnRenamed("min(folder)", "folder")
+        folders = [r.folder for r in grouped.collect()]
+    except AnalysisException:
+        folders = []
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -185,3 +185,21 @@ def test_distinct_estimates_continue_after_restart(spark, scratch):
     run(jobs.start_distinct_incidents(topic.stream(), root, cp, trigger=NOW))
     (row,) = versioned.read_current(spark, root).collect()
     assert row.messages == 60 and abs(row.incidents - 50) <= 2
+
+
+def test_live_queries_on_an_empty_topic(spark, scratch):
+    from blotter.plans import live
+
+    folder = f"{scratch}/tables"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{folder}/incident_messages.parquet")
+    spark.createDataFrame(
+        [(0, "11", "11TH", "{}"), (1, "7", "7TH", "{}")],
+        "feature_pos int, dist_num string, dist_label string, geometry string",
+    ).write.parquet(f"{folder}/district_features.parquet")
+    counts = live.stream_district_running_count(spark, folder).collect()
+    assert sorted((r.feature_pos, r.crimes) for r in counts) == [(0, 0), (1, 0)]
+    assert [r.intensity_class for r in live.stream_district_features(spark, folder).collect()] == [1, 1]
+    assert live.stream_district_window_count(spark, folder).count() == 0
+    assert live.stream_distinct_incidents_by_district(spark, folder).count() == 0
+    assert live.stream_clean_incidents(spark, folder).count() == 0
+    assert live.stream_point_feed(spark, folder).count() == 0
