@@ -57,7 +57,7 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of the set, its tile keys, and how common its shingles are."""
+    """Per document: number of shingles, a digest and a bitmap of the set, its tile keys, and how common its shingles are."""
     order = np.argsort(common)
     ranked = common[order]
 
@@ -65,7 +65,7 @@ def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> Data
         for batch in batches:
             texts = pa.compute.fill_null(batch.column("text"), "")
             for a, b in slices(texts):
-                sizes, digests, keys, typical = [], [], [], []
+                sizes, digests, bits, keys, typical = [], [], [], [], []
                 for found in shingle_hashes(texts.slice(a, b - a), words) if b > a else []:
                     n = len(found)
                     place = np.zeros(n, np.int64)
@@ -77,15 +77,16 @@ def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> Data
                     sizes.append(n)
                     folded = found * np.uint64(0x9E3779B97F4A7C15)
                     digests.append((found.sum(dtype=np.uint64).tobytes() + ((folded ^ (folded >> np.uint64(29))) * found).sum(dtype=np.uint64).tobytes()))
+                    bits.append(bitmap(found).tobytes())
                     keys.append(rare.view(np.int64))
                     typical.append(float((place > 0).mean()) if n else 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(typical, pa.float32())],
-                    names=["id", "n", "digest", "keys", "typical"],
+                     pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(typical, pa.float32())],
+                    names=["id", "n", "digest", "bits", "keys", "typical"],
                 )
 
-    return docs.mapInArrow(describe, "id long, n long, digest binary, keys array<long>, typical float")
+    return docs.mapInArrow(describe, "id long, n long, digest binary, bits binary, keys array<long>, typical float")
 
 
 def bitmap(found: np.ndarray) -> np.ndarray:
@@ -100,20 +101,17 @@ def bitmap(found: np.ndarray) -> np.ndarray:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Sorted shingle array and bitmap of the wanted documents."""
+    """Sorted shingle arrays of the wanted documents."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 if b > a:
                     found = shingle_hashes(batch.column("text").slice(a, b - a), words)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").slice(a, b - a), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                         pa.array([bitmap(s).tobytes() for s in found])],
-                        names=["id", "shingles", "bits"],
-                    )
+                    arrays = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), arrays], names=["id", "shingles"])
 
-    return docs.join(wanted, "id", "left_semi").mapInArrow(describe, "id long, shingles array<long>, bits binary")
+    return docs.join(wanted, "id", "left_semi").mapInArrow(describe, "id long, shingles array<long>")
 
 
 def most_overlap(sizes_a, sizes_b, bits_a, bits_b):
@@ -125,25 +123,37 @@ def _similar(overlap, sizes_a, sizes_b, percent: int):
     return 100 * overlap >= percent * (sizes_a + sizes_b - overlap)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar: bitmaps first, then the sorted arrays."""
+def _within_bounds(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can be similar by their sizes and bitmaps."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(c).to_numpy() for c in ("a_n", "b_n")]
+            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64) for c in ("a_bits", "b_bits")]
+            bits = [x.reshape(batch.num_rows, BITMAP_BITS // 64) for x in bits]
+            yield batch.select(["a", "b"]).filter(pa.array(_similar(most_overlap(*sizes, *bits), *sizes, percent)))
+
+    sides = [classes.select(F.col("id").alias(s), F.col("n").alias(f"{s}_n"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(bound, "a long, b long")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar by their sorted shingle arrays, which are built for these documents only."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("a_shingles"), batch.column("b_shingles")
-            sizes = [np.diff(x.offsets.to_numpy()).astype(np.int64) for x in (left, right)]
-            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("a_bits", "b_bits")]
             kept = []
-            for i in np.flatnonzero(_similar(most_overlap(*sizes, *bits), *sizes, percent)).tolist() if batch.num_rows else []:
-                both = np.concatenate([left[i].values.to_numpy(), right[i].values.to_numpy()])
+            for left, right in zip(batch.column("a_shingles"), batch.column("b_shingles"), strict=True):
+                both = np.concatenate([left.values.to_numpy(), right.values.to_numpy()])
                 both.sort()
                 overlap = int((both[1:] == both[:-1]).sum())
-                if _similar(overlap, sizes[0][i], sizes[1][i], percent):
-                    kept.append(i)
-            chosen = batch.take(pa.array(kept, pa.int64()))
-            yield pa.RecordBatch.from_arrays([chosen.column("a"), chosen.column("b")], names=["a", "b"])
+                kept.append(bool(_similar(overlap, len(left), len(right), percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    sides = [sets.select(F.col("id").alias(s), F.col("shingles").alias(f"{s}_shingles"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stored(_full_sets(docs, wanted, words), "compared-sets")
+    sides = [sets.select(F.col("id").alias(s), F.col("shingles").alias(f"{s}_shingles")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(verify, "a long, b long")
 
 
@@ -217,24 +227,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stored(_sets(texts, words, percent / 100, common_shingles(texts, words)), "shingle-sets")
     classes = described.where("n > 0").groupBy("digest", "n").agg(
-        F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("typical").alias("typical")
+        F.min("id").alias("id"), F.first("bits").alias("bits"), F.first("keys").alias("keys"), F.first("typical").alias("typical")
     )
+    classes = stored(classes, "classes")
     key = Window.partitionBy("key")
     met = classes.select("id", "n", "typical", F.explode("keys").alias("key")).select(
         "key", "id", "n", F.count("*").over(key).alias("count"), F.max(F.struct("typical", -F.col("id"))).over(key).alias("centre")
     )
     tiles = stored(met.where("count > 1").select("key", "id", "n", "count", (-F.col("centre.col2")).alias("centre")), "tiles")
-    sets = stored(_full_sets(texts, tiles.select("id").distinct(), words), "compared-sets")
 
     spokes = tiles.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    links = stored(_verified(spokes, sets, percent), "links")
+    links = stored(_verified(_within_bounds(spokes, classes, percent), texts, words, percent), "links")
     found = connected_components(links)
     joined = tiles.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     mixed = joined.select(
         "key", "id", "n", "count", "component",
         (F.min("component").over(key) != F.max("component").over(key)).alias("open"),
     ).where("open")
-    more = _verified(_squares(mixed.join(sets.select("id", "bits"), "id"), percent), sets, percent)
+    more = _verified(_squares(mixed.join(classes.select("id", "bits"), "id"), percent), texts, words, percent)
     component = connected_components(links.union(more))
 
     first = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
