@@ -29,6 +29,8 @@ COMMON = 200_000  # shingles whose frequency is known to the order
 LOCALLY_COMMON = 5
 BITMAP_BITS = 1024
 SQUARE = 2048
+GROUP = 500
+FILTER_BITS = 1 << 25
 
 
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -100,18 +102,23 @@ def bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(hits & 1).view(np.uint64)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Sorted shingle arrays of the wanted documents."""
+def _without_others(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most documents whose id is not in ``wanted``, so that a join with them moves little text.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The ids mark a bit table of fixed size; a document stays if its bit is set.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marked = wanted.select(F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int").alias("bit"))
+    words = marked.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").view(bool))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text")):
-                if b > a:
-                    found = shingle_hashes(batch.column("text").slice(a, b - a), words)
-                    arrays = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), arrays], names=["id", "shingles"])
+            yield batch.filter(pa.array(table.value[batch.column("slot").to_numpy()])).select(["id", "text"])
 
-    return docs.join(wanted, "id", "left_semi").mapInArrow(describe, "id long, shingles array<long>")
+    return docs.select("id", "text", slot.alias("slot")).mapInArrow(keep, "id long, text string")
 
 
 def most_overlap(sizes_a, sizes_b, bits_a, bits_b):
@@ -123,7 +130,7 @@ def _similar(overlap, sizes_a, sizes_b, percent: int):
     return 100 * overlap >= percent * (sizes_a + sizes_b - overlap)
 
 
-def _within_bounds(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _within_bounds(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that can be similar by their sizes and bitmaps."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,28 +140,43 @@ def _within_bounds(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFr
             bits = [x.reshape(batch.num_rows, BITMAP_BITS // 64) for x in bits]
             yield batch.select(["a", "b"]).filter(pa.array(_similar(most_overlap(*sizes, *bits), *sizes, percent)))
 
-    sides = [classes.select(F.col("id").alias(s), F.col("n").alias(f"{s}_n"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
+    sides = [shapes.select(F.col("id").alias(s), F.col("n").alias(f"{s}_n"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(bound, "a long, b long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar by their sorted shingle arrays, which are built for these documents only."""
+    """The pairs (a, b) that are similar by their sorted shingle arrays.
+
+    The texts of all a travel to their b, at most about GROUP of them to each
+    copy of b, and are compared there.
+    """
+    lanes = F.ceil(F.count("*").over(Window.partitionBy("b")) / GROUP)
+    pairs = stored(pairs.withColumn("lane", F.pmod(F.xxhash64("a"), lanes)), "pairs")
+    places = pairs.select(F.col("a").alias("id"), "b", "lane", F.lit(1).alias("role")).union(
+        pairs.select("b", "b", "lane", F.lit(0)).distinct()
+    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre = None
         for batch in batches:
-            kept = []
-            for left, right in zip(batch.column("a_shingles"), batch.column("b_shingles"), strict=True):
-                both = np.concatenate([left.values.to_numpy(), right.values.to_numpy()])
-                both.sort()
-                overlap = int((both[1:] == both[:-1]).sum())
-                kept.append(bool(_similar(overlap, len(left), len(right), percent)))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(_full_sets(docs, wanted, words), "compared-sets")
-    sides = [sets.select(F.col("id").alias(s), F.col("shingles").alias(f"{s}_shingles")) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(verify, "a long, b long")
+            for start, end in slices(batch.column("text")):
+                part, kept = batch.slice(start, end - start), []
+                found = shingle_hashes(part.column("text"), words) if end > start else []
+                for role, own in zip(part.column("role").to_pylist(), found, strict=True):
+                    if role == 0:
+                        centre = own
+                    both = np.concatenate([centre, own])
+                    both.sort()
+                    overlap = int((both[1:] == both[:-1]).sum())
+                    kept.append(role == 1 and bool(_similar(overlap, len(centre), len(own), percent)))
+                chosen = part.filter(pa.array(kept, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([chosen.column("id"), chosen.column("b")], names=["a", "b"])
+
+    met = _without_others(docs.where("text is not null"), places).join(places, "id")
+    return (
+        met.repartition("b", "lane").sortWithinPartitions("b", "lane", "role")
+        .select("id", "b", "role", "text").mapInArrow(verify, "a long, b long")
+    )
 
 
 def _squares(tiles: DataFrame, percent: int) -> DataFrame:
@@ -227,24 +249,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stored(_sets(texts, words, percent / 100, common_shingles(texts, words)), "shingle-sets")
     classes = described.where("n > 0").groupBy("digest", "n").agg(
-        F.min("id").alias("id"), F.first("bits").alias("bits"), F.first("keys").alias("keys"), F.first("typical").alias("typical")
+        F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("typical").alias("typical")
     )
-    classes = stored(classes, "classes")
     key = Window.partitionBy("key")
-    met = classes.select("id", "n", "typical", F.explode("keys").alias("key")).select(
-        "key", "id", "n", F.count("*").over(key).alias("count"), F.max(F.struct("typical", -F.col("id"))).over(key).alias("centre")
+    met = classes.select("id", "typical", F.explode("keys").alias("key")).select(
+        "key", "id", F.count("*").over(key).alias("count"), F.max(F.struct("typical", -F.col("id"))).over(key).alias("centre")
     )
-    tiles = stored(met.where("count > 1").select("key", "id", "n", "count", (-F.col("centre.col2")).alias("centre")), "tiles")
+    tiles = stored(met.where("count > 1").select("key", "id", "count", (-F.col("centre.col2")).alias("centre")), "tiles")
 
-    spokes = tiles.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    links = stored(_verified(_within_bounds(spokes, classes, percent), texts, words, percent), "links")
+    spokes = tiles.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    shapes = described.select("id", "n", "bits").dropDuplicates(["id"])
+    links = stored(_verified(_within_bounds(spokes, shapes, percent), texts, words, percent), "links")
     found = connected_components(links)
     joined = tiles.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     mixed = joined.select(
-        "key", "id", "n", "count", "component",
+        "key", "id", "count", "component",
         (F.min("component").over(key) != F.max("component").over(key)).alias("open"),
     ).where("open")
-    more = _verified(_squares(mixed.join(classes.select("id", "bits"), "id"), percent), texts, words, percent)
+    more = _verified(_squares(mixed.join(shapes, "id"), percent), texts, words, percent)
     component = connected_components(links.union(more))
 
     first = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
