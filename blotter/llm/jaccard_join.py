@@ -27,7 +27,7 @@ from blotter.llm.components import connected_components, stored
 
 COMMON = 200_000  # shingles whose frequency is known to the order
 LOCALLY_COMMON = 5
-BITMAP_BITS = 1024
+SHORT_BITS = 512
 SQUARE = 2048
 GROUP = 500
 FILTER_BITS = 1 << 25
@@ -79,29 +79,36 @@ def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> Data
                     sizes.append(n)
                     folded = found * np.uint64(0x9E3779B97F4A7C15)
                     digests.append((found.sum(dtype=np.uint64).tobytes() + ((folded ^ (folded >> np.uint64(29))) * found).sum(dtype=np.uint64).tobytes()))
-                    bits.append(bitmap(found).tobytes())
+                    bits.append(bitmap(found))
                     keys.append(rare.view(np.int64))
                     typical.append(float((place > 0).mean()) if n else 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(typical, pa.float32())],
-                    names=["id", "n", "digest", "bits", "keys", "typical"],
+                     pa.array([x.tobytes() for x in bits], pa.binary()),
+                     pa.array([folded(x, SHORT_BITS).tobytes() for x in bits], pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(typical, pa.float32())],
+                    names=["id", "n", "digest", "bits", "short_bits", "keys", "typical"],
                 )
 
-    return docs.mapInArrow(describe, "id long, n long, digest binary, bits binary, keys array<long>, typical float")
+    return docs.mapInArrow(describe, "id long, n long, digest binary, bits binary, short_bits binary, keys array<long>, typical float")
 
 
 def bitmap(found: np.ndarray) -> np.ndarray:
-    """BITMAP_BITS bits, each telling whether an odd number of the set's hashes fall on it.
+    """Bits that tell whether an odd number of the set's hashes fall on them; about one bit for each element.
 
     Every bit in which two bitmaps differ stands for at least one element
     that only one of the sets has, so few differing bits are needed for a
     large overlap.
     """
-    hits = np.bincount((found >> np.uint64(7)).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS)
+    width = max(SHORT_BITS, 1 << max(len(found) - 1, 0).bit_length())
+    hits = np.bincount((found >> np.uint64(7)).astype(np.int64) % width, minlength=width)
     return np.packbits(hits & 1).view(np.uint64)
 
 
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """The narrower bitmap of the same set."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, width // 64), axis=0)
+
+
 def _without_others(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``docs`` without most documents whose id is not in ``wanted``, so that a join with them moves little text.
 
@@ -135,10 +142,12 @@ def _within_bounds(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFra
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [batch.column(c).to_numpy() for c in ("a_n", "b_n")]
-            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64) for c in ("a_bits", "b_bits")]
-            bits = [x.reshape(batch.num_rows, BITMAP_BITS // 64) for x in bits]
-            yield batch.select(["a", "b"]).filter(pa.array(_similar(most_overlap(*sizes, *bits), *sizes, percent)))
+            kept = []
+            for size_a, size_b, a, b in zip(*(batch.column(c).to_pylist() for c in ("a_n", "b_n", "a_bits", "b_bits")), strict=True):
+                width = 8 * min(len(a), len(b))
+                apart = [folded(np.frombuffer(x, np.uint64), width) for x in (a, b)]
+                kept.append(bool(_similar(most_overlap(size_a, size_b, *apart), size_a, size_b, percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     sides = [shapes.select(F.col("id").alias(s), F.col("n").alias(f"{s}_n"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(bound, "a long, b long")
@@ -180,7 +189,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
 
 def _squares(tiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within each tile that pass the size and bitmap bounds.
+    """Pairs of different components within each tile that pass the bounds of their sizes and short bitmaps.
 
     ``tiles`` has key, id, n, bits, component and count.  A tile is cut into
     squares of about SQUARE members against as many, each handled on its own.
@@ -261,12 +270,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     shapes = described.select("id", "n", "bits").dropDuplicates(["id"])
     links = stored(_verified(_within_bounds(spokes, shapes, percent), texts, words, percent), "links")
     found = connected_components(links)
-    joined = tiles.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    # A tile of two was settled by comparing them.
+    joined = tiles.where("count > 2").join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     mixed = joined.select(
         "key", "id", "count", "component",
         (F.min("component").over(key) != F.max("component").over(key)).alias("open"),
     ).where("open")
-    more = _verified(_squares(mixed.join(shapes, "id"), percent), texts, words, percent)
+    short = described.select("id", "n", F.col("short_bits").alias("bits")).dropDuplicates(["id"])
+    left = _squares(mixed.join(short, "id"), percent)
+    more = _verified(_within_bounds(left, shapes, percent), texts, words, percent)
     component = connected_components(links.union(more))
 
     first = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
