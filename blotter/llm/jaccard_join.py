@@ -77,8 +77,8 @@ def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> Data
                     first = n - int(np.ceil(share * n - 1e-9)) + 1 if n else 0
                     rare = found[np.argsort(place, kind="stable")[:first]]
                     sizes.append(n)
-                    folded = found * np.uint64(0x9E3779B97F4A7C15)
-                    digests.append((found.sum(dtype=np.uint64).tobytes() + ((folded ^ (folded >> np.uint64(29))) * found).sum(dtype=np.uint64).tobytes()))
+                    turned = found * np.uint64(0x9E3779B97F4A7C15)
+                    digests.append((found.sum(dtype=np.uint64).tobytes() + ((turned ^ (turned >> np.uint64(29))) * found).sum(dtype=np.uint64).tobytes()))
                     bits.append(bitmap(found))
                     keys.append(rare.view(np.int64))
                     typical.append(float((place > 0).mean()) if n else 0.0)
