@@ -245,6 +245,13 @@ def _pairs_in_square(batches: list[pa.RecordBatch], percent: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one component yet."""
+    sides = [components.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}")) for s in "ab"]
+    named = pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
+    return named.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -266,19 +273,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     )
     tiles = stored(met.where("count > 1").select("key", "id", "count", (-F.col("centre.col2")).alias("centre")), "tiles")
 
-    spokes = tiles.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     shapes = described.select("id", "n", "bits").dropDuplicates(["id"])
-    links = stored(_verified(_within_bounds(spokes, shapes, percent), texts, words, percent), "links")
-    found = connected_components(links)
-    # A tile of two was settled by comparing them.
+    short = described.select("id", "n", F.col("short_bits").alias("bits")).dropDuplicates(["id"])
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        return _within_bounds(_within_bounds(pairs, short, percent), shapes, percent)
+
+    spokes = tiles.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    spokes = stored(possible(spokes), "spokes")
+    # Tiles have different centres; one of them usually joins a document to all the others.
+    links = stored(_verified(spokes.groupBy("a").agg(F.min("b").alias("b")), texts, words, percent), "links")
+    found = stored(connected_components(links), "components")
+    # A tile of two needs no more than the comparison with its centre.
     joined = tiles.where("count > 2").join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     mixed = joined.select(
         "key", "id", "count", "component",
         (F.min("component").over(key) != F.max("component").over(key)).alias("open"),
     ).where("open")
-    short = described.select("id", "n", F.col("short_bits").alias("bits")).dropDuplicates(["id"])
-    left = _squares(mixed.join(short, "id"), percent)
-    more = _verified(_within_bounds(left, shapes, percent), texts, words, percent)
+    left = possible(_squares(mixed.join(short, "id"), percent)).union(_apart(spokes, found)).distinct()
+    more = _verified(left, texts, words, percent)
     component = connected_components(links.union(more))
 
     first = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
