@@ -29,7 +29,7 @@ COMMON = 200_000  # shingles whose frequency is known to the order
 LOCALLY_COMMON = 5
 SHORT_BITS = 512
 SQUARE = 2048
-GROUP = 500
+MEMBERS = 500
 FILTER_BITS = 1 << 25
 
 
@@ -93,13 +93,13 @@ def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> Data
 
 
 def bitmap(found: np.ndarray) -> np.ndarray:
-    """Bits that tell whether an odd number of the set's hashes fall on them; about one bit for each element.
+    """Bits that tell whether an odd number of the set's hashes fall on them; two to four bits for each element.
 
     Every bit in which two bitmaps differ stands for at least one element
     that only one of the sets has, so few differing bits are needed for a
     large overlap.
     """
-    width = max(SHORT_BITS, 1 << max(len(found) - 1, 0).bit_length())
+    width = max(SHORT_BITS, 2 << max(len(found) - 1, 0).bit_length())
     hits = np.bincount((found >> np.uint64(7)).astype(np.int64) % width, minlength=width)
     return np.packbits(hits & 1).view(np.uint64)
 
@@ -130,7 +130,8 @@ def _without_others(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def most_overlap(sizes_a, sizes_b, bits_a, bits_b):
     """Upper bound of the overlap of sets, from their sizes and differing bitmap bits."""
-    return (sizes_a + sizes_b - np.bitwise_count(bits_a ^ bits_b).sum(-1, dtype=np.int64)) // 2
+    apart = np.bitwise_count(bits_a ^ bits_b).sum(-1, dtype=np.int64)
+    return np.minimum((sizes_a + sizes_b - apart) // 2, np.minimum(sizes_a, sizes_b))
 
 
 def _similar(overlap, sizes_a, sizes_b, percent: int):
@@ -156,38 +157,55 @@ def _within_bounds(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFra
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar by their sorted shingle arrays.
 
-    The texts of all a travel to their b, at most about GROUP of them to each
-    copy of b, and are compared there.
+    Pairs of one neighbourhood are compared in one place, so each text moves
+    there once however many pairs it is in.  A neighbourhood of more than
+    about MEMBERS documents is cut into squares of that size.
     """
-    lanes = F.ceil(F.count("*").over(Window.partitionBy("b")) / GROUP)
-    pairs = stored(pairs.withColumn("lane", F.pmod(F.xxhash64("a"), lanes)), "pairs")
-    places = pairs.select(F.col("a").alias("id"), "b", "lane", F.lit(1).alias("role")).union(
-        pairs.select("b", "b", "lane", F.lit(0)).distinct()
+    pairs = stored(pairs, "pairs")
+    both = pairs.union(pairs.select("b", "a"))
+    area = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("area"))
+    sides = [area.select(F.col("id").alias(s), F.col("area").alias(f"area_{s}")) for s in "ab"]
+    placed = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", F.least("area_a", "area_b").alias("area"))
+    members = placed.select("area", F.explode(F.array("a", "b")).alias("id")).distinct().groupBy("area").count()
+    parts = F.ceil(F.col("count") / MEMBERS)
+    squares = stored(placed.join(members, "area").select(
+        "a", "b", "area", F.pmod(F.xxhash64("a"), parts).alias("row"), F.pmod(F.xxhash64("b"), parts).alias("col")
+    ), "squares")
+    square = ["area", "row", "col"]
+    needed = squares.select(F.explode(F.array("a", "b")).alias("id"), *square).distinct()
+    texts = _without_others(docs.where("text is not null"), needed).join(needed, "id")
+    rows = texts.select(*square, F.lit(0).alias("role"), F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), "text").union(
+        squares.select(*square, F.lit(1), "a", "b", F.lit(""))
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre = None
+        held: dict[int, np.ndarray] = {}
+        before = 1
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 part, kept = batch.slice(start, end - start), []
                 found = shingle_hashes(part.column("text"), words) if end > start else []
-                for role, own in zip(part.column("role").to_pylist(), found, strict=True):
+                for role, a, b, own in zip(*(part.column(c).to_pylist() for c in ("role", "a", "b")), found, strict=True):
+                    if role < before:  # the texts of the next square begin
+                        held.clear()
+                    before = role
                     if role == 0:
-                        centre = own
-                    both = np.concatenate([centre, own])
-                    both.sort()
-                    overlap = int((both[1:] == both[:-1]).sum())
-                    kept.append(role == 1 and bool(_similar(overlap, len(centre), len(own), percent)))
-                chosen = part.filter(pa.array(kept, pa.bool_()))
-                yield pa.RecordBatch.from_arrays([chosen.column("id"), chosen.column("b")], names=["a", "b"])
-
-    met = _without_others(docs.where("text is not null"), places).join(places, "id")
+                        held[a] = own
+                    kept.append(role == 1 and _same(held[a], held[b], percent))
+                yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
     return (
-        met.repartition("b", "lane").sortWithinPartitions("b", "lane", "role")
-        .select("id", "b", "role", "text").mapInArrow(verify, "a long, b long")
+        rows.repartition(*square).sortWithinPartitions(*square, "role")
+        .select("role", "a", "b", "text").mapInArrow(verify, "a long, b long")
     )
 
 
+def _same(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.concatenate([a, b])
+    both.sort()
+    return bool(_similar(int((both[1:] == both[:-1]).sum()), len(a), len(b), percent))
+
+
 def _squares(tiles: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components within each tile that pass the bounds of their sizes and short bitmaps.
 
