@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import shingle_hashes, slices
+from blotter.llm.arrays import mix, shingle_hashes, slices
 from blotter.llm.components import connected_components, stored
 
 COMMON = 200_000  # shingles whose frequency is known to the order
@@ -220,6 +220,17 @@ def _squares(tiles: DataFrame, percent: int) -> DataFrame:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Similar documents share many tiles; a table of recent pairs keeps most repeats back.
+        recent = np.zeros(1 << 20, np.uint64)
+        for pairs in found_in(batches):
+            a, b = (pairs.column(c).to_numpy().view(np.uint64) for c in ("a", "b"))
+            name = mix(mix(a) + b)
+            place = (name >> np.uint64(44)).astype(np.int64)
+            new = recent[place] != name
+            recent[place] = name
+            yield pairs.filter(pa.array(new))
+
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
