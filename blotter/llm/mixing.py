@@ -30,12 +30,13 @@ PLAN = "array<struct<lane:int,first:bigint,last:bigint,start:bigint,period:int,s
 
 def shares(weights: list[float], period: int) -> list[int]:
     """Whole parts of ``period`` in proportion to the weights, at least one each (largest remainders rounded up)."""
-    spare = period - len(weights)
-    exact = [w / sum(weights) * spare for w in weights]
-    parts = [int(x) for x in exact]
-    for i in sorted(range(len(parts)), key=lambda i: parts[i] - exact[i])[: spare - sum(parts)]:
-        parts[i] += 1
-    return [p + 1 for p in parts]
+    exact = [w / sum(weights) * period for w in weights]
+    parts = [max(1, int(x)) for x in exact]
+    while sum(parts) != period:
+        step = 1 if sum(parts) < period else -1
+        open_to = [i for i in range(len(parts)) if parts[i] + step > 0]
+        parts[max(open_to, key=lambda i: step * (exact[i] - parts[i]))] += step
+    return parts
 
 
 def fair_slots(parts: list[int]) -> list[list[int]]:

@@ -25,6 +25,7 @@ SPACE = "▁"
 # A piece never has a space mark after another character, so no merge crosses these words.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONG_WORD = 200
+MAX_WORDS = 1_000_000
 NO_PAIR = np.int32(1 << 30)
 
 
@@ -193,7 +194,31 @@ def _spell_unknown(word_of, symbols, words, vocabulary):
     return symbols, np.searchsorted(word_of, np.arange(words + 1))
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+class WordTable:
+    """Ids of the words met so far, so that a word is merged once however many batches it occurs in."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.clear()
+
+    def clear(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.ids, self.offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def lookup(self, words: list[str]) -> np.ndarray:
+        """A code for each word; code c has the ids between offsets c and c + 1."""
+        if len(self.codes) > MAX_WORDS:
+            self.clear()
+        new = [w for w in words if w not in self.codes]
+        if new:
+            ids, offsets = encode_words(new, self.vocabulary)
+            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)), strict=True))
+            self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+        return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+
+
+def encode_texts(texts: pa.Array, table: WordTable) -> pa.Array:
     """Token ids of each text as a list array; an empty text has none."""
     words: list[str] = []
     counts = []
@@ -202,13 +227,12 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         counts.append(len(found))
         words += found
     coded = pa.array(words, pa.string()).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    ids, offsets = encode_words(coded.dictionary.to_pylist(), vocabulary)
-    sizes = np.diff(offsets)[codes] if len(codes) else np.zeros(0, np.int64)
+    codes = table.lookup(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    sizes = np.diff(table.offsets)[codes]
     ends = np.cumsum(sizes)
-    flat = np.repeat(offsets[:-1][codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-    marks = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-    return pa.ListArray.from_arrays(pa.array(marks, pa.int32()), pa.array(ids[flat] if len(flat) else flat, pa.int32()))
+    flat = np.repeat(table.offsets[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+    marks = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+    return pa.ListArray.from_arrays(pa.array(marks, pa.int32()), pa.array(table.ids[flat], pa.int32()))
 
 
 def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -254,9 +278,11 @@ def _utf8(data: bytes) -> str:
 def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     """Column of token ids (array of int) of whole texts; a null or empty text has an empty array."""
 
+    table = WordTable(vocabulary)
+
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, lambda part: encode_texts(part, vocabulary))
+        return in_slices(texts, lambda part: encode_texts(part, table))
 
     return encode(text)
 

@@ -106,7 +106,7 @@ def parse_record(data: bytes) -> dict:
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A compression dictionary from sample records; empty if there are too few to learn from."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
