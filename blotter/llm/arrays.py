@@ -12,8 +12,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 4_000_000
+BATCH_ROWS = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -25,6 +27,12 @@ _MASK = (1 << 64) - 1
 _powers: dict[str, np.ndarray] = {}
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """Let Spark hand whole texts to Python in batches of at most BATCH_ROWS rows; its own limit suits short rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return spark
+
+
 def slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` that hold about ``limit`` bytes each, so long texts come in small groups."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.llm import (
     jaccard_join, language, mixing, personal_data, quality_rules, sentencepieces, topk_search, toxicity, url_filter, warc,
 )
+from blotter.llm.arrays import with_small_batches
 from blotter.llm.components import stored
 from blotter.session import run_folder
 from blotter.sources.tables import table_path
@@ -26,7 +27,7 @@ URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return with_small_batches(spark).read.parquet(table_path(folder, name))
 
 
 def _fold(folds: int) -> Column:

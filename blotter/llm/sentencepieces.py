@@ -25,7 +25,8 @@ SPACE = "▁"
 # A piece never has a space mark after another character, so no merge crosses these words.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONG_WORD = 200
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
+SLICE_BYTES = 1_000_000
 NO_PAIR = np.int32(1 << 30)
 
 
@@ -282,7 +283,7 @@ def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, lambda part: encode_texts(part, table))
+        return in_slices(texts, lambda part: encode_texts(part, table), SLICE_BYTES)
 
     return encode(text)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import jaccard_join, mixing, personal_data, quality_rules, sentencepieces
+from blotter.llm.arrays import with_small_batches
 from blotter.llm.components import stored
 from blotter.llm.queries import PIECE_MODEL
 from blotter.sources.tables import table_path
@@ -32,6 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Documents without an id take no part and stay.
     """
+    with_small_batches(spark)
     groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id")
     copies = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
@@ -42,6 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def blank_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and bring n_chars up to date."""
+    with_small_batches(spark)
     clean = docs.withColumn("text", personal_data.redacted(F.col("text"), personal_data.learn_spans(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -53,6 +56,7 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text back."""
+    with_small_batches(spark)
     vocabulary = sentencepieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     ids = docs.select("doc_id", "lang", "source", "text", sentencepieces.token_ids(F.col("text"), vocabulary).alias("token_ids"))
     both = ids.withColumn("decoded", sentencepieces.decoded_text(F.col("token_ids"), vocabulary))
