@@ -25,8 +25,15 @@ def value_text(value: Column) -> Column:
 
 
 def parsed_payload(value: Column) -> Column:
-    """The value parsed as JSON into a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(value.cast("string"))
+    """The value parsed as JSON into a VARIANT; NULL when it is not valid JSON.
+
+    The parser ignores text after the first value.  A text that is valid both
+    as an array's only item and as a field's value holds exactly one value.
+    """
+    raw = value.cast("string")
+    as_item = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    return F.when(as_item.isNotNull() & as_field.isNotNull(), F.try_parse_json(raw))
 
 
 def payload_kind(value: Column, parsed: Column) -> Column:

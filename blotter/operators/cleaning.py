@@ -85,6 +85,22 @@ def add_event_time(df: DataFrame, date_field: str = "date", name: str = "ts") ->
     return df.withColumn(name, event_time_ntz(F.col(date_field)))
 
 
+def winning_copies(raw: DataFrame) -> DataFrame:
+    """The copy of each id that the clean table is made from, as its 22 text fields.
+
+    Winners of a history can be merged with new copies by applying this
+    again: no copy that lost before can win later.
+    """
+    located = blanks_to_null(require_location(raw))
+    return dedupe_by_id(located, "id", [c for c in RAW_COLUMNS if c != "id"])
+
+
+def typed_incidents(winners: DataFrame) -> DataFrame:
+    """Clean rows from winning copies: codes, coordinates and year as numbers, date parts added."""
+    typed = winners.transform(cast_area_codes).transform(cast_coordinates).transform(cast_year)
+    return typed.transform(add_date_parts).select(*CLEAN_COLUMNS)
+
+
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """The clean incident table from a raw 22-text-column history.
 
@@ -94,12 +110,4 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     month, day and hour are added.  Filtering before the dedupe is exact:
     an unlocated copy can never be chosen.
     """
-    located = blanks_to_null(require_location(raw))
-    one_per_id = dedupe_by_id(located, "id", [c for c in RAW_COLUMNS if c != "id"])
-    typed = (
-        one_per_id.transform(cast_area_codes)
-        .transform(cast_coordinates)
-        .transform(cast_year)
-        .transform(add_date_parts)
-    )
-    return typed.select(*CLEAN_COLUMNS)
+    return typed_incidents(winning_copies(raw))

@@ -29,7 +29,12 @@ UNDECODABLE = (REASON_NULL, REASON_INVALID, REASON_OTHER)
 
 
 def with_payload(messages: DataFrame, keep=()) -> DataFrame:
-    """Messages with their value parsed once (``_parsed``) and classified (``_kind``)."""
+    """Messages with their value parsed (``_parsed``) and classified (``_kind``).
+
+    An object may repeat a name, as JSON allows; the last one counts.  The
+    session setting for this is read when the parsing plan is made.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = messages.select(*keep, "value", parsed_payload(F.col("value")).alias("_parsed"))
     return parsed.select(*keep, "value", "_parsed", payload_kind(F.col("value"), F.col("_parsed")).alias("_kind"))
 

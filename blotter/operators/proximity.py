@@ -123,16 +123,15 @@ def distance_quantiles_by_district(
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the work is
     partial-aggregated like a count; its rank error is at most
-    ``incidents / accuracy``.  Incidents are matched to their district by
-    id, so the clean row with a NULL id (which no id matches) is left out.
+    ``incidents / accuracy``.  Districts without any distance are left out.
     """
-    keyed = clean.where(F.col("id").isNotNull()).select("district", "latitude", "longitude")
+    keyed = clean.select("district", "latitude", "longitude")
     with_d = add_station_distance(keyed, stations)
     q = F.percentile_approx("distance_m", [0.5, 0.9], accuracy)
     return (
-        with_d.where(F.col("distance_m").isNotNull())
-        .groupBy("district")
-        .agg(F.count(F.lit(1)).alias("incidents"), q.alias("_q"))
+        with_d.groupBy("district")
+        .agg(F.count("distance_m").alias("incidents"), q.alias("_q"))
+        .where(F.col("incidents") > 0)
         .select(
             "district",
             "incidents",

@@ -18,8 +18,8 @@ from blotter.plans.reference_sql import (
     station_points_sql,
 )
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from blotter.session import run_folder
-from blotter.sources import tables, versioned
+from blotter.session import checkpoint_root, run_folder
+from blotter.sources import files, tables, versioned
 from blotter.sources.files import drop_multiline_records
 
 
@@ -40,19 +40,30 @@ def clean_incidents(spark: SparkSession, folder: str, out_root: str | None = Non
     return stored.select(*CLEAN_COLUMNS)
 
 
+def _published(report: DataFrame, name: str) -> DataFrame:
+    """Write a report as the named collection, replacing the previous one, and return the stored documents.
+
+    A report has one row per key, so a single file holds it in its order.
+    """
+    spark = report.sparkSession
+    root = f"{checkpoint_root(spark)}/blotter/reports"
+    files.write_documents(report.coalesce(1), name, root=root)
+    return files.read_documents(spark, root, name, schema=report.schema)
+
+
 def count_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Clean incidents per recorded year, ascending, NULL year first."""
-    return reports.count_by_year(clean_table(spark, folder))
+    return _published(reports.count_by_year(clean_table(spark, folder)), "count_by_year")
 
 
 def count_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Clean incidents per recorded year and event month."""
-    return reports.count_by_year_month(clean_table(spark, folder))
+    return _published(reports.count_by_year_month(clean_table(spark, folder)), "count_by_year_month")
 
 
 def count_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Clean incidents per police district, ascending, NULL first."""
-    return reports.count_by_district(clean_table(spark, folder))
+    return _published(reports.count_by_district(clean_table(spark, folder)), "count_by_district")
 
 
 def count_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +85,7 @@ def attach_area_average(spark: SparkSession, folder: str) -> DataFrame:
 def crime_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Mean yearly clean incidents per 1,000 residents of each community area."""
     averages = reports.area_yearly_average(reports.count_by_area_year(clean_table(spark, folder)))
-    return reports.crime_rate_by_area(averages, tables.community_census(spark, folder))
+    return _published(reports.crime_rate_by_area(averages, tables.community_census(spark, folder)), "crime_rate_by_area")
 
 
 def station_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +102,7 @@ def incident_station_distance(spark: SparkSession, folder: str) -> DataFrame:
 def count_by_station_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Clean incidents per band of distance to the nearest station (all stations)."""
     stations = station_layer(spark, folder)
-    return proximity.count_by_station_distance(clean_table(spark, folder), stations)
+    return _published(proximity.count_by_station_distance(clean_table(spark, folder), stations), "count_by_station_distance")
 
 
 def count_by_station_distance_line_stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``ingest_topic_to_history`` appends decoded messages to the raw history and
 sets undecodable ones aside; ``ingest_and_clean`` cleans the combined
 history; ``upsert_clean_incidents`` brings a stored clean table up to date
-by recomputing only the ids the new messages touch.
+from each id's winning copy.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, messages
 from blotter.plans.reference_sql import clean_sql, decoded_messages_sql, quarantine_sql
-from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
+from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import run_folder
-from blotter.sources import files, tables, versioned
+from blotter.sources import files, tables, topics, versioned
 
 
 def ingest_backlog(messages_df: DataFrame, history_path: str, quarantine_path: str) -> None:
@@ -45,9 +45,19 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.quarantine_messages(tables.incident_messages(spark, folder))
 
 
-def publish_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw incident row as a keyed message (key, value) ready for the topic."""
-    return messages.encode_incidents(tables.incident_reports(spark, folder))
+def publish_incidents(spark: SparkSession, folder: str, **topic) -> DataFrame:
+    """Publish every raw incident row to the incident topic as a keyed message; returns the messages.
+
+    ``topic`` holds arguments of ``topics.publish``, such as ``servers``.
+    Without them the topic is a folder of files for this run.
+    """
+    encoded = messages.encode_incidents(tables.incident_reports(spark, folder))
+    if topic:
+        topics.publish(encoded, **topic)
+        return encoded
+    path = run_folder(spark, "topic")
+    topics.publish(encoded, fmt="parquet", path=path)
+    return topics.read_topic(spark, fmt="parquet", path=path).select("key", "value")
 
 
 def combined_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,42 +85,48 @@ def ingest_and_clean(spark: SparkSession, folder: str, out_root: str | None = No
     return stored.select(*CLEAN_COLUMNS)
 
 
-def merge_clean(
-    stored_clean: DataFrame, history: DataFrame, new_raw: DataFrame
-) -> DataFrame:
-    """The clean table after adding ``new_raw`` copies to a history of ``history``.
-
-    Only ids present in ``new_raw`` can change.  For them the winner is
-    recomputed from their copies in the history plus the new copies (a
-    semi-join keyed on those ids, so the history is filtered, not
-    re-deduplicated); every other stored row is kept as it is.  NULL ids are
-    matched as one id.
-    """
-    touched = new_raw.select("id").distinct()
-    key = F.col("h.id").eqNullSafe(F.col("t.id"))
-    old_copies = history.alias("h").join(touched.alias("t"), key, "left_semi")
-    recomputed = cleaning.clean_incidents(old_copies.unionByName(new_raw.select(*RAW_COLUMNS)))
-    kept = stored_clean.alias("h").join(touched.alias("t"), key, "left_anti")
-    return kept.select(*CLEAN_COLUMNS).unionByName(recomputed.select(*CLEAN_COLUMNS))
+def merge_winners(winners: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """Winning copies after adding ``new_raw``: for each id the greatest of its stored winner and the new copies."""
+    return cleaning.winning_copies(winners.select(*RAW_COLUMNS).unionByName(new_raw.select(*RAW_COLUMNS)))
 
 
 def upsert_clean_incidents(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Store the clean table of the raw history, then merge the topic backlog into it.
+    """Merge the topic backlog into the stored clean table.
 
-    The merged table is published as a new version; an interrupted merge
-    leaves the previous version current and a repeated merge yields the
-    same rows.
+    Beside the clean table lies the text of each id's winning copy, which is
+    all that a merge needs, whichever earlier backlogs it came from; the raw
+    history is read only for the first table.  An interrupted merge leaves
+    the previous version current, and a repeated one yields the same rows.
     """
     root = out_root or run_folder(spark, "upsert_clean")
-    clean_root = f"{root}/clean"
-    history = tables.incident_reports(spark, folder)
-    if versioned.current_path(spark, clean_root) is None:
-        versioned.publish(cleaning.clean_incidents(history), clean_root, partition_by=["year"])
-    stored = versioned.read_current(spark, clean_root, schema=CLEAN_SCHEMA)
+    winners_root, clean_root = f"{root}/winners", f"{root}/clean"
+    if versioned.current_path(spark, winners_root) is None:
+        versioned.publish(cleaning.winning_copies(tables.incident_reports(spark, folder)), winners_root)
+    stored = versioned.read_current(spark, winners_root, schema=RAW_SCHEMA)
     new_raw = messages.decode_messages(tables.incident_messages(spark, folder))
-    merged = merge_clean(stored, history, new_raw)
-    merged_stored = versioned.publish_and_read(merged, clean_root, partition_by=["year"], schema=CLEAN_SCHEMA)
-    return merged_stored.select(*CLEAN_COLUMNS)
+    merged = versioned.publish_and_read(merge_winners(stored, new_raw), winners_root, schema=RAW_SCHEMA)
+    clean = versioned.publish_and_read(
+        cleaning.typed_incidents(merged), clean_root, partition_by=["year"], schema=CLEAN_SCHEMA
+    )
+    return clean.select(*CLEAN_COLUMNS)
+
+
+def clean_csv_history(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Keep the raw history as CSV files, append the topic backlog to it, and clean it from there.
+
+    A history already under ``out_root`` is added to; the clean table
+    becomes a new version.
+    """
+    root = out_root or run_folder(spark, "csv_history")
+    history = f"{root}/history"
+    if out_root is None:
+        files.append_incidents_csv(tables.incident_reports(spark, folder), history)
+    files.append_incidents_csv(messages.decode_messages(tables.incident_messages(spark, folder)), history)
+    clean = versioned.publish_and_read(
+        cleaning.clean_incidents(files.read_incidents_csv(spark, history)), f"{root}/clean",
+        partition_by=["year"], schema=CLEAN_SCHEMA,
+    )
+    return clean.select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -132,3 +148,5 @@ WITH history AS (
 # Merging the backlog into the stored clean table must equal cleaning the
 # combined history from scratch.
 UPSERT_CLEAN_INCIDENTS_SQL = INGEST_AND_CLEAN_SQL
+
+CLEAN_CSV_HISTORY_SQL = INGEST_AND_CLEAN_SQL

@@ -160,8 +160,8 @@ def csv_overwrite_sink(spark: SparkSession, folder: str) -> DataFrame:
 def csv_append_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded topic rows appended to a header-CSV raw history, read back."""
     path = f"{run_folder(spark, 'history_csv')}/history"
-    files.write_csv(messages.decode_messages(tables.incident_messages(spark, folder)), path, mode="append")
-    return spark.read.schema(RAW_SCHEMA).option("header", True).option("multiLine", True).csv(path)
+    files.append_incidents_csv(messages.decode_messages(tables.incident_messages(spark, folder)), path)
+    return files.read_incidents_csv(spark, path)
 
 
 def document_overwrite_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from blotter.schema import (
     CENSUS_COLUMNS,
     CENSUS_SOURCE_NAMES,
     RAW_COLUMNS,
+    SOURCE_NAMES,
     SOURCE_SCHEMA,
     STATION_COLUMNS,
     STATION_SOURCE_NAMES,
@@ -29,14 +30,16 @@ _CENSUS_SOURCE_SCHEMA = StructType(
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV export of incidents (file or folder) as 22 text columns.
 
-    The header must carry the source names in order; the file is read one
-    line per record, so large exports split across tasks.  An empty field,
-    quoted or not, reads as NULL.
+    The header must carry the source names in order.  Quoted fields may hold
+    line breaks, so a file is read by one task; keep a large history in many
+    files.  An empty field, quoted or not, reads as NULL.
     """
     df = (
         spark.read.schema(SOURCE_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -110,6 +113,13 @@ def read_district_geojson(spark: SparkSession, path: str) -> DataFrame:
 
 # Keep text exactly: Spark's CSV writer would otherwise trim padded values.
 CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quote inside a field is doubled, which leaves backslashes alone.
+INCIDENT_CSV_OPTIONS = {**CSV_WRITE_OPTIONS, "escape": '"', "quoteAll": "true"}
+
+
+def append_incidents_csv(raw: DataFrame, path: str) -> None:
+    """Add raw incident rows to a CSV history that ``read_incidents_csv`` reads."""
+    raw.select(*RAW_COLUMNS).toDF(*SOURCE_NAMES).write.mode("append").options(**INCIDENT_CSV_OPTIONS).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:

@@ -53,4 +53,4 @@ def message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The message table replayed as a stream (a file source over its Parquet file)."""
     path = table_path(folder, "incident_messages")
     # A glob keeps the file source happy with a single-file table.
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(path[: -len(".parquet")] + "*.parquet")
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(path[:-1] + "[t]")

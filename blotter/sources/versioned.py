@@ -9,7 +9,6 @@ removed by the job.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,8 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 LOG = "_versions"
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+def _new_version(spark: SparkSession, root: str) -> str:
+    """A name that sorts after every logged version, whatever the clock says."""
+    latest = _latest(spark, root)
+    number = int(latest.partition("-")[0]) + 1 if latest else 1
+    return f"{number:020d}-{uuid.uuid4().hex[:12]}"
+
+
+def _latest(spark: SparkSession, root: str) -> str | None:
+    try:
+        log = spark.read.schema("version string").json(f"{root.rstrip('/')}/{LOG}")
+        return log.agg({"version": "max"}).first()[0]
+    except AnalysisException:
+        return None
 
 
 def version_path(root: str, version: str) -> str:
@@ -34,7 +44,7 @@ def publish(df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None
     files (splitting a hot value across tasks) instead of one small file per
     value from every task.
     """
-    version = _new_version()
+    version = _new_version(df.sparkSession, root)
     path = version_path(root, version)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
@@ -65,14 +75,8 @@ def publish_and_read(
 
 def current_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version, or None if nothing was published."""
-    try:
-        log = spark.read.schema("version string").json(f"{root.rstrip('/')}/{LOG}")
-        row = log.agg({"version": "max"}).first()
-    except AnalysisException:
-        return None
-    if row is None or row[0] is None:
-        return None
-    return version_path(root, row[0])
+    latest = _latest(spark, root)
+    return None if latest is None else version_path(root, latest)
 
 
 def read_current(spark: SparkSession, root: str, *, fmt: str = "parquet", schema=None, options=None) -> DataFrame:

@@ -18,8 +18,9 @@ from tests.oracle import duckdb_frame
 def test_distance_quantiles_within_rank_window(spark, scale):
     folder = data_dir(scale)
     got = {r.district: r for r in batch.distance_quantiles_by_district(spark, folder).collect()}
-    exact = batch.incident_station_distance(spark, folder).join(
-        batch.clean_table(spark, folder).select("id", "district"), "id"
+    distances = batch.incident_station_distance(spark, folder).withColumnRenamed("id", "of")
+    exact = distances.join(
+        batch.clean_table(spark, folder).select("id", "district"), F.col("of").eqNullSafe(F.col("id"))
     ).where(F.col("distance_m").isNotNull())
     groups = {}
     for r in exact.collect():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators.proximity import station_points
 from blotter.schema import MESSAGE_SCHEMA, RAW_COLUMNS, SOURCE_NAMES, STATION_SOURCE_NAMES
 from blotter.sources import files, versioned
+from tests.helpers import raw_rows
 
 # Made-up station file: one address holds a quoted line break, one location a quoted comma.
 STATIONS_CSV = (
@@ -174,3 +175,13 @@ def test_clean_table_reads_back_typed_when_every_year_is_null(spark, scratch):
     raw_rows(spark, rows).write.parquet(f"{folder}/incident_reports.parquet")
     out = batch_plans.clean_incidents(spark, folder, f"{scratch}/clean")
     assert out.schema == CLEAN_SCHEMA and out.first().year is None
+
+
+def test_appended_csv_history_keeps_text(spark, scratch):
+    """Made-up field texts that a careless CSV layout would split or change."""
+    texts = ['a "quoted" part', "two\nlines", "back\\slash\\", ' padded, "', "ID", "Zoë", '\\"', None]
+    raw = raw_rows(spark, [{"id": str(i), "description": t} for i, t in enumerate(texts)])
+    for _ in range(2):
+        files.append_incidents_csv(raw, f"{scratch}/history")
+    back = files.read_incidents_csv(spark, f"{scratch}/history")
+    assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect() * 2))

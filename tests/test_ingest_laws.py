@@ -7,6 +7,7 @@ from blotter.plans import ingest
 from blotter.schema import CLEAN_COLUMNS
 from blotter.sources import tables
 from tests.conftest import data_dir
+from tests.helpers import raw_rows
 
 
 def rows(df):
@@ -17,11 +18,27 @@ def test_merge_twice_changes_nothing(spark):
     folder = data_dir("odd")
     history = tables.incident_reports(spark, folder)
     new_raw = messages.decode_messages(tables.incident_messages(spark, folder))
-    stored = cleaning.clean_incidents(history)
-    once = ingest.merge_clean(stored, history, new_raw).cache()
-    twice = ingest.merge_clean(once, history, new_raw)
+    once = ingest.merge_winners(cleaning.winning_copies(history), new_raw).cache()
+    twice = ingest.merge_winners(once, new_raw)
     full = cleaning.clean_incidents(history.unionByName(new_raw))
-    assert rows(once) == rows(twice) == rows(full)
+    assert rows(cleaning.typed_incidents(once)) == rows(cleaning.typed_incidents(twice)) == rows(full)
+
+
+def test_later_backlogs_keep_what_earlier_ones_brought(spark):
+    history = raw_rows(spark, [{"id": "1"}])
+    first = raw_rows(spark, [{"id": "8"}, {"id": "9", "description": "later in order"}])
+    second = raw_rows(spark, [{"id": "8", "latitude": None}, {"id": "9", "description": "earlier in order"}])
+    merged = cleaning.winning_copies(history)
+    for backlog in (first, second):
+        merged = ingest.merge_winners(merged, backlog)
+    everything = history.unionByName(first).unionByName(second)
+    assert rows(cleaning.typed_incidents(merged)) == rows(cleaning.clean_incidents(everything))
+    assert {r.id: r.description for r in merged.collect()} == {"1": "k", "8": "k", "9": "later in order"}
+
+
+def test_csv_history_gives_the_same_clean_table(spark):
+    folder = data_dir("odd")
+    assert rows(ingest.clean_csv_history(spark, folder)) == rows(ingest.ingest_and_clean(spark, folder))
 
 
 def test_ingesting_twice_before_cleaning_is_harmless(spark):

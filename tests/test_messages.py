@@ -82,3 +82,16 @@ def test_publish_then_decode_round_trip(spark):
 
 def test_source_names_line_up():
     assert len(SOURCE_NAMES) == len(RAW_COLUMNS) == 22
+
+
+def test_only_one_whole_json_value_is_decoded(spark):
+    """Made-up payloads: text after the value is invalid, a repeated name is not."""
+    expected = {
+        '["a"] junk': "invalid", '["a"]]': "invalid", '{"ID":"1"}{"ID":"2"}': "invalid", "42 x": "invalid", '1,"x":2': "invalid",
+        '["a"],["b"]': "invalid", "": "invalid", "42": "other", "null": "other", ' ["a"] ': None, '{"ID":"1","ID":"2"}': None,
+    }
+    rows = [(v.encode(), "t", 0, i) for i, v in enumerate(expected)]
+    topic = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
+    found = {r.value: r.reason for r in messages.quarantine_messages(topic).collect()}
+    assert found == {v: reason for v, reason in expected.items() if reason}
+    assert sorted(r.id for r in messages.decode_messages(topic).collect()) == ["2", "a"]
