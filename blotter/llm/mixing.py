@@ -139,9 +139,13 @@ def mix_sources(
 
 
 def in_mixed_order(mixed: DataFrame, rows_per_part: int = 50_000) -> DataFrame:
-    """The rows in mixed order without the order columns: parts follow one another, and each is sorted."""
+    """The rows in mixed order without the order columns: parts follow one another, and each is sorted.
+
+    There are as many parts as other shuffles have, more if they would hold over ``rows_per_part`` rows.
+    """
     columns = [c for c in mixed.columns if c not in ("mix_slot", "mix_place")]
     slots = (mixed.agg(F.max("mix_slot")).first()[0] or 0) + 1
-    parts = max(1, -(-slots * BLOCK_ROWS // rows_per_part))
+    usual = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(slots, max(usual, -(-slots * BLOCK_ROWS // rows_per_part)))
     part = F.floor(F.col("mix_slot") * parts / slots).cast("int")
     return mixed.repartitionById(parts, part).sortWithinPartitions("mix_slot", "mix_place").select(*columns)
