@@ -285,7 +285,8 @@ def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return in_slices(texts, lambda part: encode_texts(part, table), SLICE_BYTES)
 
-    return encode(text)
+    # Spark would otherwise run the encoding again inside every function that takes its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
