@@ -1,37 +1,32 @@
 """Distance from each incident to its nearest police station.
 
-Stations are a small dimension (tens of rows).  Their number is checked and
-they are read once and written into the plan as constants, so the distance
-needs no join and no shuffle of the incidents:
-
-* up to ``MAX_UNROLLED_STATIONS``: a ``least(...)`` over one haversine
-  expression per station, compiled by whole-stage code generation with the
-  station trigonometry folded to constants;
-* up to ``MAX_INLINE_STATIONS``: one literal array of station coordinates,
-  reduced per incident with the higher-order ``aggregate`` function (no
-  generated-code size limit, evaluated without code generation);
-* beyond that, an exact search on a spatial grid (``station_grid``): a
-  join on cell keys, level by level, instead of a scan of every station
-  per incident.
+Positions are taken as points on the unit sphere, where a smaller straight
+distance always means a smaller great-circle distance: poles, the date line
+and latitudes out of range need no special care.  Space is cut into cubic
+cells.  For each cell that holds incidents, the stations that can be nearest
+to any point in it are found by descending from large cells to small ones,
+each passing its few remaining stations on to the cells within it.  Incidents
+then meet the stations of their own cell in an ordinary join, which adaptive
+execution turns into a broadcast or splits at hot cells after measuring both
+sides.  The search compares cells, not incidents, with stations, and is the
+same for one station as for a million.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import DISTANCE_BOUNDS, OPEN_BAND, band_rank, distance_band, haversine_m
 from blotter.functions.text import decimal_or_null
-from blotter.operators.station_grid import add_station_distance_grid
-
-# Largest station set unrolled into one compiled expression.
-MAX_UNROLLED_STATIONS = 64
-# Largest station set written into the plan at all (as a literal array).
-MAX_INLINE_STATIONS = 20000
 
-
-class TooManyStations(ValueError):
-    """Raised when the station set exceeds the inline bound."""
+# The smallest cells split each axis of the sphere into 2 ** CELL_BITS parts (about 1.6 km each).
+CELL_BITS = 13
+# Each step of the descent splits a cell's edge into 2 ** STEP_BITS parts.
+STEP_BITS = 3
+_AXES = ("_cell_x", "_cell_y", "_cell_z")
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -46,56 +41,64 @@ def station_points(stations: DataFrame) -> DataFrame:
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def _station_coordinates(points: DataFrame, limit: int) -> list[tuple[float, float]]:
-    rows = points.select("latitude", "longitude").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooManyStations(
-            f"more than {limit} stations; raise MAX_INLINE_STATIONS or use a spatial-grid join"
-        )
-    return sorted({(float(r.latitude), float(r.longitude)) for r in rows})
+def _on_sphere(lat: str, lon: str) -> tuple[Column, Column, Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def nearest_station_distance_expr(coords, lat="latitude", lon="longitude", unrolled=MAX_UNROLLED_STATIONS):
-    """Least haversine distance in metres from (lat, lon) to any of ``coords``.
+def _with_cell(points: DataFrame) -> DataFrame:
+    """Add the smallest cell of each position; NULL where a coordinate is missing or not finite."""
+    parts = 1 << CELL_BITS
 
-    NULL when the incident lacks a coordinate or there are no stations.
+    def index(x: Column) -> Column:
+        return F.when(~F.isnan(x), F.least(F.floor((x + 1) * (parts / 2)), F.lit(parts - 1))).cast("int")
+
+    return points.withColumns(dict(zip(_AXES, map(index, _on_sphere("latitude", "longitude")), strict=True)))
+
+
+def _stations_by_cell(cells: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each of ``cells``, an array of the stations that can be nearest to a point in it.
+
+    A station can be nearest to a point in a cell only if it is at most the
+    cell's diagonal further from the cell's centre than the centre's own
+    nearest station.
     """
-    if not coords:
-        return F.lit(None).cast("double")
-    if len(coords) <= unrolled:
-        dists = [
-            haversine_m(lat1=F.col(lat), lon1=F.col(lon), lat2=slat, lon2=slon) for slat, slon in coords
-        ]
-        return dists[0] if len(dists) == 1 else F.least(*dists)
-    points = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a, b in coords])
-
-    def nearer(best, s):
-        d = haversine_m(lat1=F.col(lat), lon1=F.col(lon), lat2=s["lat"], lon2=s["lon"])
-        return F.least(best, d)
-
-    found = F.aggregate(points, F.lit(None).cast("double"), nearer)
-    return F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), found)
-
-
-def add_station_distance(
-    incidents: DataFrame,
-    stations: DataFrame,
-    *,
-    name: str = "distance_m",
-    max_stations: int = MAX_INLINE_STATIONS,
-    unrolled: int = MAX_UNROLLED_STATIONS,
-) -> DataFrame:
-    """Add the distance in metres to the nearest station of ``stations``.
+    places = stations.select("latitude", "longitude").distinct()
+    found = places.select(
+        F.struct("latitude", "longitude").alias("station"), F.array(*_on_sphere("latitude", "longitude")).alias("at")
+    )
+    for axis in _AXES:  # the eight largest cells: every station may be nearest there
+        found = found.withColumn(axis, F.explode(F.array(F.lit(0), F.lit(1))))
+    for shift in range(CELL_BITS - 1 - STEP_BITS, -1, -STEP_BITS):
+        edge = 2.0 ** (shift + 1 - CELL_BITS)
+        inner = cells.select(*[F.shiftright(a, shift).alias(f"{a}_in") for a in _AXES]).distinct()
+        inner = inner.select("*", *[F.shiftright(f"{a}_in", STEP_BITS).alias(a) for a in _AXES])
+        gaps = [(F.col(f"{a}_in") + 0.5) * edge - 1 - F.col("at")[i] for i, a in enumerate(_AXES)]
+        apart = F.sqrt(sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]))
+        nearest = F.min("apart").over(Window.partitionBy(*[f"{a}_in" for a in _AXES]))
+        pairs = inner.join(found, list(_AXES)).withColumn("apart", apart).withColumn("nearest", nearest)
+        # The small constant covers rounding.
+        near = pairs.where(F.col("apart") <= F.col("nearest") + edge * math.sqrt(3) + 1e-9)
+        found = near.select("station", "at", *[F.col(f"{a}_in").alias(a) for a in _AXES])
+    return found.groupBy(*_AXES).agg(F.collect_list("station").alias("_stations"))
+
+
+def add_station_distance(incidents: DataFrame, stations: DataFrame, *, name: str = "distance_m") -> DataFrame:
+    """Add the distance in metres to the nearest station of ``stations`` (station points).
 
-    ``stations`` must already be station points (numeric coordinates).  Up
-    to ``max_stations`` of them are written into the plan; a larger set is
-    searched on a spatial grid instead.
+    NULL when the incident lacks a coordinate or there are no stations.
     """
-    try:
-        coords = _station_coordinates(stations, max_stations)
-    except TooManyStations:
-        return add_station_distance_grid(incidents, stations, name=name)
-    return incidents.withColumn(name, nearest_station_distance_expr(coords, unrolled=unrolled))
+    placed = _with_cell(incidents)
+    # The test of the count keeps this aggregation whole, so that all steps of the descent share its one shuffle.
+    cells = placed.where(F.col(_AXES[0]).isNotNull()).groupBy(*_AXES).count().where("count > 0")
+
+    def nearer(best: Column, s: Column) -> Column:
+        there = {"lat2": s["latitude"], "lon2": s["longitude"]}
+        return F.least(best, haversine_m(lat1=F.col("latitude"), lon1=F.col("longitude"), **there))
+
+    found = F.aggregate("_stations", F.lit(None).cast("double"), nearer)
+    met = placed.join(_stations_by_cell(cells, stations), list(_AXES), "left")
+    return met.select(*incidents.columns, found.alias(name))
 
 
 def add_distance_band(df: DataFrame, distance: str = "distance_m", name: str = "band") -> DataFrame:

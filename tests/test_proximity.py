@@ -59,48 +59,24 @@ def test_band_bounds_inclusive(spark, d, band):
     assert spark.range(1).select(distance_band(F.lit(d)).alias("b")).first().b == band
 
 
-def test_grid_search_matches_brute_force(spark):
-    rng = random.Random(17)
-    stations = [(str(i), 41.6 + rng.random() * 0.4, -87.9 + rng.random() * 0.4) for i in range(60)]
-    stations += [("far", -33.9, 151.2), ("east", 10.0, 179.99)]
-    st = proximity.station_points(station_rows(spark, [(d, str(a), str(b)) for d, a, b in stations]))
-    points = [(str(i), 41.5 + rng.random() * 0.6, -88.0 + rng.random() * 0.6) for i in range(200)]
-    points += [("dateline", 10.0, -179.99), ("pole", 89.9, 0.0), ("south", -40.0, 150.0), ("x", 0.0, 0.0)]
+@pytest.mark.parametrize("count", [1, 23, 25_000])
+def test_same_search_for_any_number_of_stations(spark, count):
+    rng = random.Random(count)
+    # Made-up stations over a wide area, with a few far from all others.
+    coords = [(40.0 + rng.random() * 4.0, -90.0 + rng.random() * 6.0) for _ in range(count)]
+    coords += [(-33.9, 151.2), (10.0, 179.6)] if count > 1 else []
+    st = spark.createDataFrame([(str(i), a, b) for i, (a, b) in enumerate(coords)], "district string, latitude double, longitude double")
+    points = [(f"p{i}", 39.5 + rng.random() * 5.0, -90.5 + rng.random() * 7.0) for i in range(60)]
+    points += [("beyond", 700.0, -87.0), ("dateline", 10.0, -180.0), ("pole", 90.0, 0.0), ("south", -40.0, 150.0)]
+    points += [(f"far{i}", 36.6029, -91.7073) for i in range(300)]
     inc = spark.createDataFrame(
         points + [("null", None, 1.0), ("nan", float("nan"), 1.0)], "id string, latitude double, longitude double"
     )
-    got = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st, max_stations=5).collect()}
-    assert got["null"] is None and got["nan"] is None
-    for id_, lat, lon in points:
-        best = min(haversine(lat, lon, a, b) for _, a, b in stations)
-        assert got[id_] == pytest.approx(best, rel=1e-9, abs=1e-6), id_
-
-
-def test_array_tier_equals_unrolled_tier(spark):
-    rng = random.Random(5)
-    pts = [(str(i), str(41.6 + rng.random() * 0.4), str(-87.9 + rng.random() * 0.4)) for i in range(40)]
-    st = proximity.station_points(station_rows(spark, pts))
-    inc = spark.createDataFrame(
-        [(str(i), 41.5 + rng.random() * 0.6, -88.0 + rng.random() * 0.6) for i in range(200)] + [("n", None, -87.0)],
-        "id string, latitude double, longitude double",
-    )
-    unrolled = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st).collect()}
-    array = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st, unrolled=4).collect()}
-    assert array["n"] is None and unrolled["n"] is None
-    for k, v in unrolled.items():
-        if v is not None:
-            assert array[k] == pytest.approx(v, abs=1e-9)
-
-
-def test_default_switches_to_grid_beyond_inline_bound(spark):
-    rng = random.Random(23)
-    # Made-up station set larger than the inline bound, spread over a wide area.
-    n = proximity.MAX_INLINE_STATIONS + 5000
-    coords = [(40.0 + rng.random() * 4.0, -90.0 + rng.random() * 6.0) for _ in range(n)]
-    st = spark.createDataFrame([(str(i), a, b) for i, (a, b) in enumerate(coords)], "district string, latitude double, longitude double")
-    points = [(str(i), 39.5 + rng.random() * 5.0, -90.5 + rng.random() * 7.0) for i in range(60)]
-    inc = spark.createDataFrame(points, "id string, latitude double, longitude double")
     got = {r.id: r.distance_m for r in proximity.add_station_distance(inc, st).collect()}
+    assert len(got) == len(points) + 2
+    assert got["null"] is None and got["nan"] is None
+    known = {}
     for id_, lat, lon in points:
-        best = min(haversine(lat, lon, a, b) for a, b in coords)
-        assert got[id_] == pytest.approx(best, rel=1e-9, abs=1e-6), id_
+        if (lat, lon) not in known:
+            known[lat, lon] = min(haversine(lat, lon, a, b) for a, b in coords)
+        assert got[id_] == pytest.approx(known[lat, lon], rel=1e-9, abs=1e-6), id_
