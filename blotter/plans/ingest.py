@@ -37,7 +37,7 @@ def ingest_topic_to_history(spark: SparkSession, folder: str, history_path: str
     root = run_folder(spark, "ingest")
     history = history_path or f"{root}/raw_history"
     ingest_backlog(tables.incident_messages(spark, folder), history, f"{root}/quarantine")
-    return spark.read.parquet(history).select(*RAW_COLUMNS)
+    return versioned.read_parts(spark, history, RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def ingest_and_clean(spark: SparkSession, folder: str, out_root: str | None = No
     appended = f"{root}/raw_history_appended"
     ingest_backlog(tables.incident_messages(spark, folder), appended, f"{root}/quarantine")
     history = tables.incident_reports(spark, folder).unionByName(
-        spark.read.parquet(appended).select(*RAW_COLUMNS)
+        versioned.read_parts(spark, appended, RAW_SCHEMA).select(*RAW_COLUMNS)
     )
     clean_root = f"{root}/clean"
     stored = versioned.publish_and_read(

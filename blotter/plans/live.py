@@ -19,10 +19,11 @@ from blotter.plans.reference_sql import (
     typed_sql,
 )
 from blotter.operators.districts import district_counts_zero_filled, district_feature_json
-from blotter.schema import CLEAN_SCHEMA, MESSAGE_SCHEMA, RAW_COLUMNS
+from blotter.schema import MESSAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import tables, versioned
 from blotter.streaming import jobs, transforms
+from blotter.streaming.first_copy import read_clean_incidents
 
 NOW = "availableNow"
 
@@ -125,7 +126,7 @@ def stream_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
         trigger=NOW,
     )
     _finish(q1, q2)
-    return spark.read.parquet(f"{run}/history").select(*RAW_COLUMNS)
+    return versioned.read_parts(spark, f"{run}/history", RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def stream_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +134,7 @@ def stream_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_clean_incidents")
     q = jobs.start_clean_incidents(tables.message_stream(spark, folder), f"{run}/out", f"{run}/checkpoint", trigger=NOW)
     _finish(q)
-    return versioned.read_parts(spark, f"{run}/out", CLEAN_SCHEMA)
+    return read_clean_incidents(spark, f"{run}/out")
 
 
 def stream_distinct_incidents_by_district(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, proximity, report_set, reports
 from blotter.plans.ingest import ingest_backlog
-from blotter.schema import CLEAN_SCHEMA, RAW_COLUMNS
+from blotter.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import files, tables, versioned
 
@@ -71,7 +71,8 @@ def refresh_reports(
     root = out_root or run_folder(spark, "refresh_reports")
     appended = f"{root}/raw_history_appended"
     ingest_backlog(tables.incident_messages(spark, folder), appended, f"{root}/quarantine")
-    history = tables.incident_reports(spark, folder).unionByName(spark.read.parquet(appended).select(*RAW_COLUMNS))
+    added = versioned.read_parts(spark, appended, RAW_SCHEMA)
+    history = tables.incident_reports(spark, folder).unionByName(added)
 
     clean_root = f"{root}/clean"
     clean = versioned.publish_and_read(

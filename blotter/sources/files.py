@@ -132,9 +132,12 @@ def publish_clean_csv(clean: DataFrame, root: str, *, partition_by=("year",)) ->
     return versioned.publish(clean, root, fmt="csv", partition_by=list(partition_by), options=CSV_WRITE_OPTIONS)
 
 
-def append_history(df: DataFrame, path: str, *, fmt: str = "parquet") -> None:
-    """Append decoded rows to the raw history folder; a rerun appends again."""
-    df.write.mode("append").format(fmt).save(path)
+def append_history(df: DataFrame, path: str) -> None:
+    """Append decoded rows to the raw history folder; a rerun appends again.
+
+    Read the history with ``versioned.read_parts``; streams add to it in the same way.
+    """
+    versioned.append_part(df, path)
 
 
 def write_documents(

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG = "_versions"
 
@@ -93,35 +94,36 @@ def read_current(spark: SparkSession, root: str, *, fmt: str = "parquet", schema
 PARTS_LOG = "_parts"
 
 
-def append_part(df: DataFrame, root: str, part_id: int) -> str:
-    """Add ``df`` as part ``part_id`` of an append-only table at ``root``.
+def append_part(df: DataFrame, root: str, part: str | None = None) -> None:
+    """Add ``df`` to the append-only table at ``root``.
 
-    The rows go to a fresh folder and the part is logged only after they are
-    complete.  Writing the same part again (a retried micro-batch) logs a
-    second copy, and readers keep only one copy per part, so the table never
-    holds a part twice.
+    Every call writes a folder of its own, so batch jobs and streams can add
+    to one table at the same time, and logs it only once its rows are
+    complete.  ``part`` (letters, digits and hyphens) names the content: a
+    part written again, as a retried micro-batch is, counts once.
     """
-    folder = f"{root.rstrip('/')}/part-{part_id:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(folder)
-    df.sparkSession.createDataFrame([(int(part_id), folder)], "part bigint, folder string").coalesce(1).write.mode(
-        "append"
-    ).json(f"{root.rstrip('/')}/{PARTS_LOG}")
-    return folder
+    attempt = uuid.uuid4().hex
+    part = part or attempt
+    load = f"{part}-{attempt}"
+    df.write.parquet(f"{root.rstrip('/')}/load={load}")
+    record = df.sparkSession.createDataFrame([(part, load)], "part string, load string")
+    record.coalesce(1).write.json(f"{root.rstrip('/')}/{PARTS_LOG}/{load}")
 
 
 def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All logged parts of an append-only table, one copy of each part."""
+    """All rows of an append-only table: one copy of each logged part, and any files that lie directly in ``root``."""
+    reader = spark.read.option("recursiveFileLookup", True)
     try:
-        log = spark.read.schema("part bigint, folder string").json(f"{root.rstrip('/')}/{PARTS_LOG}")
-        grouped = log.groupBy("part").agg({"folder": "min"}).withColumnRenamed("min(folder)", "folder")
-        folders = [r.folder for r in grouped.collect()]
+        rows = (reader.schema(schema) if schema is not None else reader).parquet(root)
     except AnalysisException:
-        folders = []
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if not folders:
         if schema is None:
-            raise FileNotFoundError(f"no parts under {root}")
+            raise
         return spark.createDataFrame([], schema)
-    return reader.parquet(*sorted(folders))
+    try:
+        log = spark.read.option("recursiveFileLookup", True).schema("part string, load string")
+        parts = log.json(f"{root.rstrip('/')}/{PARTS_LOG}").groupBy("part").agg(F.min("load").alias("_load"))
+    except AnalysisException:
+        return rows
+    kept = parts.select("_load").union(spark.range(1).select(F.lit("")))
+    load = F.regexp_extract("_metadata.file_path", r"/load=([^/]+)/[^/]+$", 1)
+    return rows.select("*", load.alias("_load")).join(kept, "_load", "left_semi").select(*rows.columns)

@@ -10,6 +10,8 @@ same snapshot.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +24,7 @@ from blotter.operators.messages import decode_messages, quarantine_messages
 from blotter.sources import versioned
 from blotter.sources.topics import LIVE_TOPIC
 from blotter.streaming import transforms
-from blotter.streaming.first_copy import clean_rows, first_copy_updates, new_first_copies
+from blotter.streaming.first_copy import first_copy_updates, new_first_copies
 
 REFRESH = "2 seconds"
 
@@ -55,6 +57,17 @@ def start_append(
     return writer.start(path) if path is not None else writer.start()
 
 
+def start_parts(rows: DataFrame, root: str, checkpoint: str, *, mode: str = "append", trigger=None) -> StreamingQuery:
+    """Add each micro-batch as one part of the append-only table at ``root``; a replayed batch counts once."""
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        versioned.append_part(batch, root, f"{source}-{batch_id}")
+
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(add)
+    return _trigger(writer, trigger).start()
+
+
 def start_snapshots(
     table: DataFrame,
     root: str,
@@ -101,9 +114,13 @@ def start_relay(
 def start_ingest_history(
     messages: DataFrame, history: str, quarantine: str, checkpoint: str, *, trigger=None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append decoded messages to the raw history and set undecodable ones aside."""
-    q1 = start_append(decode_messages(messages), history, f"{checkpoint}/history", trigger=trigger)
-    q2 = start_append(quarantine_messages(messages), quarantine, f"{checkpoint}/quarantine", trigger=trigger)
+    """Append decoded messages to the raw history and set undecodable ones aside.
+
+    Both folders are append-only tables that batch jobs may add to as well;
+    read them with ``versioned.read_parts``.
+    """
+    q1 = start_parts(decode_messages(messages), history, f"{checkpoint}/history", trigger=trigger)
+    q2 = start_parts(quarantine_messages(messages), quarantine, f"{checkpoint}/quarantine", trigger=trigger)
     return q1, q2
 
 
@@ -113,15 +130,16 @@ def start_point_feed(messages: DataFrame, path: str, checkpoint: str, *, trigger
 
 
 def start_clean_incidents(messages: DataFrame, root: str, checkpoint: str, *, trigger=None) -> StreamingQuery:
-    """Append each newly seen, located id's clean row to the clean table at ``root``.
+    """Keep the first message of each id in the append-only table at ``root``.
 
-    The per-id state lives in the checkpoint with the offsets; each batch's
-    new rows are one logged part of the table (read it with
-    ``versioned.read_parts``), so a replayed batch never adds its rows twice.
+    The per-id state lives in the checkpoint with the offsets.  A batch adds
+    the ids whose first message it brought, including one that precedes a
+    message already stored; ``first_copy.read_clean_incidents`` settles those
+    and returns the clean table.
     """
 
     def append(updates: DataFrame, batch_id: int) -> None:
-        versioned.append_part(clean_rows(new_first_copies(updates)), root, batch_id)
+        new_first_copies(updates).write.mode("append").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
     writer = (
         first_copy_updates(messages)

@@ -110,9 +110,9 @@ def test_documents_collection(spark, scratch):
 
 def test_parts_keep_one_copy_per_part(spark, scratch):
     root = f"{scratch}/parts"
-    versioned.append_part(spark.range(2), root, 0)
-    versioned.append_part(spark.range(2), root, 0)
-    versioned.append_part(spark.range(3), root, 1)
+    versioned.append_part(spark.range(2), root, "0")
+    versioned.append_part(spark.range(2), root, "0")
+    versioned.append_part(spark.range(3), root, "1")
     assert versioned.read_parts(spark, root).count() == 5
 
 
@@ -159,8 +159,8 @@ def test_failed_publish_leaves_previous_version(spark, scratch):
         versioned.publish(spark.range(10).select(explode_on_seven("id").alias("id")), root)
     assert versioned.read_current(spark, root).count() == 3
     with pytest.raises(Exception):
-        versioned.append_part(spark.range(10).select(explode_on_seven("id").alias("id")), f"{scratch}/parts", 0)
-    versioned.append_part(spark.range(2), f"{scratch}/parts", 0)
+        versioned.append_part(spark.range(10).select(explode_on_seven("id").alias("id")), f"{scratch}/parts", "0")
+    versioned.append_part(spark.range(2), f"{scratch}/parts", "0")
     assert versioned.read_parts(spark, f"{scratch}/parts").count() == 2
 
 

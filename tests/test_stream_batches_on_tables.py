@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import live
-from blotter.schema import CLEAN_SCHEMA, MESSAGE_SCHEMA
+from blotter.schema import MESSAGE_SCHEMA
 from blotter.sources import versioned
 from blotter.streaming import jobs
+from blotter.streaming.first_copy import read_clean_incidents
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -46,7 +47,7 @@ def finish(q):
 
 def test_clean_first_copies_over_batches(spark, topic, scratch):
     finish(jobs.start_clean_incidents(stream(spark, topic), f"{scratch}/out", f"{scratch}/cp", trigger=NOW))
-    got = versioned.read_parts(spark, f"{scratch}/out", CLEAN_SCHEMA)
+    got = read_clean_incidents(spark, f"{scratch}/out")
     assert_same_rows(got, duckdb_frame(data_dir("sf0.001"), live.STREAM_CLEAN_INCIDENTS_SQL))
 
 
@@ -67,6 +68,6 @@ def test_history_and_points_over_batches(spark, topic, scratch):
     q1, q2 = jobs.start_ingest_history(stream(spark, topic), f"{scratch}/h", f"{scratch}/q", f"{scratch}/cp", trigger=NOW)
     finish(q1)
     finish(q2)
-    assert_same_rows(spark.read.parquet(f"{scratch}/h"), duckdb_frame(data_dir("sf0.001"), live.STREAM_INGEST_HISTORY_SQL))
+    assert_same_rows(versioned.read_parts(spark, f"{scratch}/h"), duckdb_frame(data_dir("sf0.001"), live.STREAM_INGEST_HISTORY_SQL))
     finish(jobs.start_point_feed(stream(spark, topic), f"{scratch}/p", f"{scratch}/cp2", trigger=NOW))
     assert_same_rows(spark.read.parquet(f"{scratch}/p"), duckdb_frame(data_dir("sf0.001"), live.STREAM_POINT_FEED_SQL))

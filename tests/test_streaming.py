@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.schema import MESSAGE_SCHEMA, RAW_COLUMNS
-from blotter.sources import versioned
+from blotter.sources import files, versioned
 from blotter.streaming import jobs, transforms
+from blotter.streaming.first_copy import read_clean_incidents
 
 NOW = "availableNow"
 UTC = dt.timezone.utc
@@ -67,18 +68,53 @@ def test_clean_first_copy_across_batches_and_restart(spark, scratch):
     topic.add([payload(id="A", district="11.0"), located("B"), b"{not json"])
     topic.add([located("A"), located("C", district=" 007 ")])
     run(jobs.start_clean_incidents(topic.stream(), out, cp, trigger=NOW))
-    first = {r.id: r for r in versioned.read_parts(spark, out).collect()}
+    first = {r.id: r for r in read_clean_incidents(spark, out).collect()}
     # A's first message lacks coordinates, so A never appears, even after a located copy.
     assert set(first) == {"B", "C"} and first["C"].district == 7
 
     topic.add([located("B", description="changed"), located("D")])
     run(jobs.start_clean_incidents(topic.stream(), out, cp, trigger=NOW))
-    rows = versioned.read_parts(spark, out).collect()
+    rows = read_clean_incidents(spark, out).collect()
     assert sorted(r.id for r in rows) == ["B", "C", "D"]
     # B keeps its first message: the later changed description is ignored.
     assert [r.description for r in rows if r.id == "B"] == [None]
 
 
+def test_clean_first_copy_from_a_lagging_partition(spark, scratch):
+    folder, out, cp = f"{scratch}/topic", f"{scratch}/clean", f"{scratch}/cp"
+
+    def add(*rows):
+        spark.createDataFrame(list(rows), MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+    def replay():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+        run(jobs.start_clean_incidents(stream, out, cp, trigger=NOW))
+        return {r.id: r.description for r in read_clean_incidents(spark, out).collect()}
+
+    add(message(0, located("A", description="late"), minute=9), message(1, located("B", description="b"), minute=9))
+    assert replay() == {"A": "late", "B": "b"}
+    # The other partition lags: its messages are earlier, and B's first one has no location.
+    add(message(0, located("A", description="early"), partition=1), message(1, payload(id="B"), partition=1))
+    add(message(2, located("A", description="later still"), minute=20))
+    assert replay() == {"A": "early"}
+
+
+def test_batch_and_stream_share_one_history(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    hist, quar, cp = f"{scratch}/h", f"{scratch}/q", f"{scratch}/cp"
+    old = spark.createDataFrame([("old",)], "id string")
+    raw = old.select("id", *[F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS if c != "id"])
+    raw.write.parquet(hist)  # a plain folder from before
+    expected = ["old"]
+    for turn in ("1", "2"):
+        files.append_history(raw.withColumn("id", F.lit(f"batch{turn}")), hist)
+        topic.add([located(f"stream{turn}")])
+        for q in jobs.start_ingest_history(topic.stream(), hist, quar, cp, trigger=NOW):
+            run(q)
+        expected += [f"batch{turn}", f"stream{turn}"]
+        assert sorted(r.id for r in versioned.read_parts(spark, hist).collect()) == sorted(expected)
+
+
 def test_running_count_survives_restart(spark, scratch):
     topic = Topic(spark, f"{scratch}/topic")
     features = spark.createDataFrame(
@@ -138,8 +174,8 @@ def test_ingest_history_exactly_once(spark, scratch):
     run(q1), run(q2)
     q1, q2 = jobs.start_ingest_history(topic.stream(), hist, quar, cp, trigger=NOW)
     run(q1), run(q2)
-    assert spark.read.parquet(hist).count() == 2
-    assert [r.reason for r in spark.read.parquet(quar).collect()] == ["invalid"]
+    assert versioned.read_parts(spark, hist).count() == 2
+    assert [r.reason for r in versioned.read_parts(spark, quar).collect()] == ["invalid"]
 
 
 def test_distinct_incidents_bounded_by_messages(spark, scratch):
