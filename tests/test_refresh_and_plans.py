@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from blotter.operators import proximity, reports
 from blotter.plans import batch, refresh
 from blotter.plans.reference_sql import band_sql, clean_sql, decoded_messages_sql, incident_distance_sql
 from blotter.plans.reference_sql import station_points_sql
 from blotter.session import run_folder
-from blotter.sources import files
+from blotter.sources import files, tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -53,17 +54,31 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _area_averages(clean):
+    return reports.area_yearly_average(reports.count_by_area_year(clean))
+
+
 @pytest.mark.parametrize(
     "job",
-    [batch.count_by_year, batch.count_by_station_distance, batch.crime_rate_by_area, batch.attach_area_average],
+    [
+        lambda clean, folder: reports.count_by_year(clean),
+        lambda clean, folder: proximity.count_by_station_distance(
+            clean, proximity.station_points(tables.police_stations(clean.sparkSession, folder))
+        ),
+        lambda clean, folder: reports.crime_rate_by_area(
+            _area_averages(clean), tables.community_census(clean.sparkSession, folder)
+        ),
+        lambda clean, folder: reports.attach_area_average(clean, _area_averages(clean)),
+    ],
 )
 def test_batch_plans_stay_in_the_jvm(spark, job):
-    plan = _plan(job(spark, data_dir("sf0.001")))
+    plan = _plan(job(batch.clean_table(spark, data_dir("sf0.001")), data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
 
 def test_location_filter_reaches_the_scan(spark):
-    df = batch.count_by_district(spark, data_dir("sf0.001"))
+    # The job returns the stored report, so the plan to look at is that of the report itself.
+    df = reports.count_by_district(batch.clean_table(spark, data_dir("sf0.001")))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(district)" in text or "IsNotNull(district)" in text.split("PushedFilters")[1]
