@@ -1,83 +1,121 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source's documents form blocks of equal size.  With a share w of the
-slots, a source's j-th block may not run before slot floor((j-1)/w) and must
-run before slot ceil(j/w).  Filling each slot with the released block of the
-earliest deadline meets all deadlines, so at every moment each source is
-less than one block away from its exact share.
-
-The order depends only on the weights and on how many blocks each source
-has.  It repeats after a fixed period, so a small plan table tells the slot
-of any block and the documents themselves need no sequential pass.
+Each source's documents form blocks of equal size, one for each slot.  In the
+ideal mix all sources that still have blocks advance at once, at rates in
+proportion to their weights.  A block may not run before the slot in which
+the ideal mix starts it and must run by the slot in which the ideal mix ends
+it.  Filling each slot with the released block of the earliest deadline meets
+all deadlines, so at every moment each source is less than one block away
+from its exact share.
+
+The order depends only on the weights and on how many blocks each source has.
+The driver works it out block by block and stores it piece by piece, so its
+memory holds the sources but not all blocks; the documents themselves need no
+sequential pass.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from bisect import bisect_left
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType, VariantType
 
-PERIOD = 1000  # slots after which a schedule repeats; shares are multiples of its inverse
-MAX_SOURCES = 500  # sources beyond the largest ones share one pool
+from blotter.session import run_folder
+
 BLOCK_ROWS = 16
 BUCKET_ROWS = 5_000
-PLAN = "array<struct<lane:int,first:bigint,last:bigint,start:bigint,period:int,slots:array<int>>>"
-
-
-def shares(weights: list[float], period: int) -> list[int]:
-    """Whole parts of ``period`` in proportion to the weights, at least one each (largest remainders rounded up)."""
-    exact = [w / sum(weights) * period for w in weights]
-    parts = [max(1, int(x)) for x in exact]
-    while sum(parts) != period:
-        step = 1 if sum(parts) < period else -1
-        open_to = [i for i in range(len(parts)) if parts[i] + step > 0]
-        parts[max(open_to, key=lambda i: step * (exact[i] - parts[i]))] += step
-    return parts
-
-
-def fair_slots(parts: list[int]) -> list[list[int]]:
-    """The slots that each source's blocks take in one period, earliest deadline first."""
-    period = sum(parts)
-    slots: list[list[int]] = [[] for _ in parts]
-    coming = [(0, i) for i in range(len(parts))]
-    heapq.heapify(coming)
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
-            i = heapq.heappop(coming)[1]
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * period // parts[i]), i))
-        i = heapq.heappop(ready)[1]
-        slots[i].append(slot)
-        if len(slots[i]) < parts[i]:
-            heapq.heappush(coming, (len(slots[i]) * period // parts[i], i))
-    return slots
-
-
-def schedule(blocks: list[int], weights: list[float], period: int = PERIOD) -> list[dict]:
-    """Plan rows that give the slot of every block of every source.
+STRETCH = 50_000  # slots worked out at a time
+STORED_SLOTS = 2_000_000  # slots held in memory before they are stored
+ROUNDING = 1e-6  # times this close to a whole slot count as whole
+
+
+def fair_order(blocks: np.ndarray, weights: np.ndarray, stretch: int = STRETCH) -> Iterator[np.ndarray]:
+    """The source of each slot, a stretch of slots at a time; all weights are above 0.
 
     When a source runs out of blocks, the remaining ones share the slots in
-    proportion to their weights from there on.  Sources of weight 0 come
-    last, in equal shares.  Block b of a row's lane, first <= b < last, has slot
-    start + (b - first) // len(slots) * period + slots[(b - first) % len(slots)].
+    proportion to their weights from there on.
     """
-    plan, done, start = [], [0] * len(blocks), 0
-    while left := [i for i in range(len(blocks)) if done[i] < blocks[i]]:
-        active = [i for i in left if weights[i] > 0] or left
-        length = max(period, 2 * len(active))
-        slots = fair_slots(shares([weights[i] or 1.0 for i in active], length))
-        last = [divmod(blocks[i] - done[i] - 1, len(s)) for i, s in zip(active, slots, strict=True)]
-        end = min(q * length + s[r] for (q, r), s in zip(last, slots, strict=True)) + 1
-        for i, own in zip(active, slots, strict=True):
-            ran = end // length * len(own) + bisect_left(own, end % length)
-            plan.append({"lane": i, "first": done[i], "last": done[i] + ran, "start": start, "period": length, "slots": own})
-            done[i] += ran
-        start += end
-    return plan
+    # Each source runs its j-th block while a common clock goes from (j - 1) / weight to j / weight.
+    ends = blocks / weights
+    by_end = np.argsort(ends, kind="stable")
+    still = np.append(np.cumsum(weights[by_end][::-1])[::-1][1:], 0.0)
+    clock = np.append(0.0, ends[by_end])
+    slots = np.append(0.0, np.cumsum(blocks[by_end]) + ends[by_end] * still)
+    total, n, stretch = int(blocks.sum()), len(blocks), max(stretch, len(blocks))
+    made = np.zeros(n, np.int64)
+    release, key = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ready: list[int] = []
+    for first in range(0, total, stretch):
+        last = min(first + stretch, total)
+        upto = np.minimum(blocks, np.ceil(weights * np.interp(last + 1, slots, clock)).astype(np.int64))
+        fresh = np.maximum(upto - made, 0)
+        lane = np.repeat(np.arange(n), fresh)
+        turn = np.arange(len(lane)) - np.repeat(np.cumsum(fresh) - fresh, fresh) + made[lane]
+        made += fresh
+        starts = np.floor(np.interp(turn / weights[lane], clock, slots) + ROUNDING).astype(np.int64)
+        deadline = np.ceil(np.interp((turn + 1) / weights[lane], clock, slots) - ROUNDING).astype(np.int64)
+        release, key = np.append(release, starts), np.append(key, deadline * n + lane)
+        order = np.argsort(release, kind="stable")
+        release, key = release[order], key[order]
+        at, keys, k, out = release.tolist(), key.tolist(), 0, []
+        for slot in range(first, last):
+            while k < len(at) and (at[k] <= slot or not ready):
+                heapq.heappush(ready, keys[k])
+                k += 1
+            out.append(heapq.heappop(ready))
+        release, key = release[k:], key[k:]
+        yield np.array(out, np.int64) % n
+
+
+def schedule(blocks: np.ndarray, weights: np.ndarray, stretch: int = STRETCH) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """(sources, their block numbers, first slot) for one stretch of slots after another.
+
+    Sources of weight 0 come last, in equal shares.
+    """
+    start = 0
+    for group, shares in ((weights > 0, weights), (~(weights > 0), np.ones(len(weights)))):
+        own = np.flatnonzero(group & (blocks > 0))
+        done = np.zeros(len(own), np.int64)
+        for lane in fair_order(blocks[own], shares[own], stretch) if len(own) else ():
+            ran = np.bincount(lane, minlength=len(own))
+            order = np.argsort(lane, kind="stable")
+            block = np.empty(len(lane), np.int64)
+            block[order] = np.arange(len(lane)) + np.repeat(done - (np.cumsum(ran) - ran), ran)
+            done += ran
+            yield own[lane], block, start
+            start += len(lane)
+
+
+def block_slots(sizes: DataFrame, block_rows: int) -> DataFrame:
+    """(lane, block, slot) of every block, from each lane's number of rows and weight."""
+    spark = sizes.sparkSession
+    lanes = sizes.select("lane", "rows", "weight").toArrow().sort_by("lane").combine_chunks()
+    names = lanes.column("lane").cast(pa.string()).combine_chunks()
+    rows, weights = lanes.column("rows").to_numpy(), lanes.column("weight").to_numpy()
+    folder = run_folder(spark, "mix-slots")
+    columns = "lane string, block long, slot long"
+    spark.createDataFrame([], columns).write.mode("append").parquet(folder)
+
+    def store(parts: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
+        lane, block = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        slot = np.arange(parts[0][2], parts[0][2] + len(lane))
+        table = pa.table({"lane": names.take(pa.array(lane)), "block": block, "slot": slot})
+        spark.createDataFrame(table).write.mode("append").parquet(folder)
+
+    held: list[tuple[np.ndarray, np.ndarray, int]] = []
+    for part in schedule(-(-rows // block_rows), weights):
+        held.append(part)
+        if part[2] + len(part[0]) - held[0][2] >= STORED_SLOTS:
+            store(held)
+            held = []
+    if held:
+        store(held)
+    return spark.read.schema(columns).parquet(folder)
 
 
 def mix_sources(
@@ -86,32 +124,21 @@ def mix_sources(
 ) -> DataFrame:
     """Add ``mix_slot`` and ``mix_place``; ordering by them interleaves the sources to their target weights.
 
-    ``weights`` gives the target weight of each source.  Without it a source
-    of n rows weighs n ** (1 - evenness): 0 keeps the natural mix, 1 gives all
-    sources the same weight.  Null sources, those missing from ``weights`` and
-    those beyond the largest MAX_SOURCES form one pool, of weight 0 if
-    ``weights`` is given.  Every row is kept, repeated rows included, and
-    slots are filled without gaps.  Which rows share a block is decided by a
-    hash of all their columns, so it is random but repeatable.  Columns named
-    mix_slot or mix_place are replaced.
+    ``weights`` gives the target weight of each source; null sources and those
+    missing from it weigh 0.  Without it a source of n rows weighs
+    n ** (1 - evenness): 0 keeps the natural mix, 1 gives all sources the same
+    weight, and null is a source like any other.  Every row is kept, repeated
+    rows included, and slots are filled without gaps.  Which rows share a
+    block is decided by a hash of all their columns, so it is random but
+    repeatable.  Columns named mix_slot or mix_place are replaced.
     """
+    spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("mix_slot", "mix_place")]
-    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count().where("source is not null")
-    largest = counts.orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()
-    named = [r for r in largest if weights is None or r.source in weights]
-    total = docs.count()
-    sizes = [total - sum(r["count"] for r in named), *(r["count"] for r in named)]
-    if weights is None:
-        target = [float(n) ** (1 - evenness) if n else 0.0 for n in sizes]
-    else:
-        target = [0.0, *(float(weights[r.source]) for r in named)]
-    plan = schedule([-(-n // block_rows) for n in sizes], target)
-
-    lanes = F.from_json(F.lit(json.dumps({r.source: i for i, r in enumerate(named, 1)})), "map<string,int>")
-    lane = F.coalesce(F.element_at(lanes, F.col(source_col).cast("string")), F.lit(0))
+    # Null has a lane of its own, apart from that of the empty name.
+    lane = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     unhashed = (ArrayType, BinaryType, MapType, StructType, VariantType)
     hashed = [f.name for f in docs.schema if f.name in columns and not isinstance(f.dataType, unhashed)]
-    buckets = max(1, total // BUCKET_ROWS)
+    buckets = max(1, docs.count() // BUCKET_ROWS)
     row = F.struct(*columns)
     spread = (
         docs.select(row.alias("row"), lane.alias("lane"), F.xxhash64(*hashed).alias("draw"))
@@ -119,23 +146,27 @@ def mix_sources(
     )
     in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw")
     before = Window.partitionBy("lane").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spread.groupBy("lane", "bucket").count().select(
-        "lane", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")
+    held = spread.groupBy("lane", "bucket").agg(F.count("*").alias("rows"))
+    sizes = held.groupBy("lane").agg(F.sum("rows").alias("rows"))
+    if weights is None:
+        sizes = sizes.withColumn("weight", F.pow(F.col("rows").cast("double"), F.lit(1.0 - evenness)))
+    else:
+        given = spark.createDataFrame([("=" + s, float(w)) for s, w in weights.items()], "lane string, weight double")
+        sizes = sizes.join(given, "lane", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+
+    # Each bucket gets the slots of the blocks that its rows belong to, so the rows are shuffled only once.
+    offsets = held.withColumn("offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    first, last = F.floor(F.col("offset") / block_rows), F.floor((F.col("offset") + F.col("rows") - 1) / block_rows)
+    slots = (
+        offsets.select("lane", "bucket", "offset", F.explode(F.sequence(first, last)).alias("block"))
+        .join(block_slots(sizes, block_rows), ["lane", "block"])
+        .groupBy("lane", "bucket", "offset")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "slot"))).getField("slot").alias("slots"))
     )
-    ranked = spread.withColumn("rank", F.row_number().over(in_bucket)).join(offsets, ["lane", "bucket"])
+    ranked = spread.withColumn("rank", F.row_number().over(in_bucket)).join(slots, ["lane", "bucket"])
     rank = F.col("offset") + F.col("rank") - 1
-    placed = ranked.select(
-        "row", "lane", F.floor(rank / block_rows).alias("block"), (rank % block_rows).cast("int").alias("mix_place")
-    )
-    # At most one row for each source and each time that a source runs out.
-    steps = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), PLAN)))
-    met = placed.join(
-        F.broadcast(steps.withColumnRenamed("lane", "of")),
-        (F.col("lane") == F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last")),
-    )
-    turn, width = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.col("start") + F.floor(turn / width) * F.col("period") + F.get("slots", (turn % width).cast("int"))
-    return met.select("row.*", slot.alias("mix_slot"), "mix_place")
+    slot = F.get("slots", (F.floor(rank / block_rows) - first).cast("int"))
+    return ranked.select("row.*", slot.alias("mix_slot"), (rank % block_rows).cast("int").alias("mix_place"))
 
 
 def in_mixed_order(mixed: DataFrame, rows_per_part: int = 50_000) -> DataFrame:

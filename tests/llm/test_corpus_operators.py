@@ -111,19 +111,36 @@ def test_top_k_equals_brute_force_with_ties_and_unusable_vectors(spark):
     assert topk_search.exact_top_k(table.where("false"), 5, F.col("vec_id") == 0).count() == 0
 
 
+def slots_of(blocks, weights, stretch):
+    """The source of every slot; each source's blocks must follow one another."""
+    order, done = [], [0] * len(blocks)
+    for lanes, numbers, start in mixing.schedule(np.array(blocks), np.array(weights, float), stretch):
+        assert start == len(order)
+        for lane, number in zip(lanes.tolist(), numbers.tolist(), strict=True):
+            assert number == done[lane]
+            done[lane] += 1
+            order.append(lane)
+    assert done == list(blocks)
+    return np.array(order)
+
+
 def test_fair_schedule_stays_within_one_block():
     blocks, weights = [500, 170, 90, 40], [0.5, 0.25, 0.15, 0.1]
-    order = {}
-    for row in mixing.schedule(blocks, weights, period=100):
-        for b in range(row["first"], row["last"]):
-            turn = b - row["first"]
-            n = len(row["slots"])
-            order[row["start"] + turn // n * row["period"] + row["slots"][turn % n]] = row["lane"]
-    assert sorted(order) == list(range(sum(blocks)))
+    order = slots_of(blocks, weights, 100)
+    assert len(order) == sum(blocks)
     ran = [0] * 4
     for slot in range(300):
         ran[order[slot]] += 1
-        assert all(abs(r - w * (slot + 1)) < 1.1 for r, w in zip(ran, weights, strict=True))
+        assert all(abs(r - w * (slot + 1)) < 1 + 1e-9 for r, w in zip(ran, weights, strict=True))
+
+
+def test_every_source_keeps_its_own_weight(spark):
+    sources = [f"s{i}" for i in range(700) for _ in range(4)] + ["rare"] * 2
+    docs = docs_of(spark, ["a"] * len(sources), sources)
+    first = mixing.mix_sources(docs, weights={"rare": 9.0, "s0": 1.0}, block_rows=1).where("mix_slot < 6").collect()
+    assert sorted(r.source for r in first) == ["rare", "rare", "s0", "s0", "s0", "s0"]
+    even = mixing.mix_sources(docs.where("source != 'rare'"), block_rows=1)
+    assert even.where("mix_slot < 700").select("source").distinct().count() == 700
 
 
 def test_mixing_keeps_every_row(spark):
