@@ -134,6 +134,14 @@ def test_fair_schedule_stays_within_one_block():
         assert all(abs(r - w * (slot + 1)) < 1 + 1e-9 for r, w in zip(ran, weights, strict=True))
 
 
+@pytest.mark.parametrize("weights", [[1, 1, 1], [1, 1, 1, 4000], [2**0.5, 1, 0.3, 0.0007]])
+def test_fair_schedule_does_not_drift(weights):
+    share = np.array(weights) / sum(weights)
+    order = slots_of(np.ceil(share * 60_000).astype(int).tolist(), weights, 1000)[:59_000]
+    for lane, part in enumerate(share):
+        assert np.abs(np.cumsum(order == lane) - part * np.arange(1, len(order) + 1)).max() < 1 + 1e-6
+
+
 def test_every_source_keeps_its_own_weight(spark):
     sources = [f"s{i}" for i in range(700) for _ in range(4)] + ["rare"] * 2
     docs = docs_of(spark, ["a"] * len(sources), sources)
