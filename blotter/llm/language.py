@@ -18,65 +18,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import mix, slices
+from blotter.session import run_folder
 
 LONGEST = 4
-BITS = 13
+PIECE = 1_000_000  # characters hashed at a time
 EXAMPLES = 400  # labelled texts for each language
 LANDMARKS = 300
 RIDGE = 1e-2
 LETTER = r"\p{L}"
 
 
-def presence(texts: list[str]) -> np.ndarray:
-    """One row per text: which hashed character n-grams occur in it, scaled to length 1."""
-    joined = "\0".join(texts).lower()
-    # Lower-casing can change a text's length, so its place is found again from the marks between texts.
-    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    ends = np.flatnonzero(points == 0)
-    if len(ends) != len(texts) - 1:  # a text has such a character itself
-        return np.vstack([presence([t.replace("\0", " ")]) for t in texts])
-    text_of = np.zeros(len(points), np.int64)
-    text_of[ends] = 1
-    text_of = np.cumsum(text_of)
-    found = np.zeros((len(texts), 1 << BITS), np.float32)
-    held = np.zeros(len(points), np.uint64)
-    inside = points != 0
-    for n in range(1, LONGEST + 1):
-        size = len(points) - n + 1
-        if size <= 0:
-            break
-        held = held[:size] * np.uint64(0x100000001B3) + points[n - 1 :] + np.uint64(1)
-        inside = inside[:size] & (points[n - 1 :] != 0)
-        slot = (mix(held + np.uint64(n)) >> np.uint64(64 - BITS)).astype(np.int64)
-        found[text_of[:size][inside], slot[inside]] = 1
-    return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
+def ngrams(text: str) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct character n-grams in a text."""
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    found = np.zeros(0, np.uint64)
+    for start in range(0, len(points), PIECE):
+        piece = points[start : start + PIECE + LONGEST - 1]
+        held, hashes = np.zeros(len(piece), np.uint64), [found]
+        for n in range(1, min(LONGEST, len(piece)) + 1):
+            held = held[: len(piece) - n + 1] * np.uint64(0x100000001B3) + piece[n - 1 :] + np.uint64(1)
+            hashes.append(mix(held + np.uint64(n)))
+        every = np.sort(np.concatenate(hashes))
+        found = every[np.append(True, every[1:] != every[:-1])]
+    return found
+
+
+def _places(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Where the members of ``found`` that ``keys`` has stand in it; both are sorted."""
+    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+    return at[keys[at] == found]
+
+
+@dataclass
+class Landmarks:
+    """Which landmark texts have each n-gram: ``members`` from one of ``starts`` to the next, for each of ``keys``."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    members: np.ndarray
+    sizes: np.ndarray  # n-grams of each landmark
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> Landmarks:
+        sizes = np.array([len(t) for t in texts])
+        every = np.concatenate(texts)
+        order = np.argsort(every, kind="stable")
+        keys, starts = np.unique(every[order], return_index=True)
+        return cls(keys, np.append(starts, len(every)), np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[order], sizes)
+
+    def similarity(self, found: np.ndarray) -> np.ndarray:
+        """Cosine of a text's n-gram set with that of each landmark."""
+        at = _places(self.keys, found)
+        counts = self.starts[at + 1] - self.starts[at]
+        entries = np.arange(counts.sum()) + np.repeat(self.starts[at] - (np.cumsum(counts) - counts), counts)
+        shared = np.bincount(self.members[entries], minlength=len(self.sizes))
+        return shared / np.sqrt(self.sizes * float(max(len(found), 1)))
 
 
 @dataclass
 class LanguageModel:
-    """``weights`` is the product of the landmark matrix and the regression, one column for each language."""
+    """``weights`` has a row for each n-gram in ``keys`` and a column for each language; other n-grams weigh 0."""
 
     languages: list[str]
+    keys: np.ndarray
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return presence(texts) @ self.weights
+        out = np.zeros((len(texts), len(self.languages)))
+        for i, text in enumerate(texts):
+            found = ngrams(text)
+            out[i] = self.weights[_places(self.keys, found)].sum(0) / np.sqrt(max(len(found), 1))
+        return out
+
 
+def fit(landmarks: Landmarks, kernel: np.ndarray, similar: np.ndarray, languages: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression on the landmarks' feature space.
 
-def fit(features: np.ndarray, languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on the landmarks' feature space."""
+    ``kernel`` compares the landmarks with each other, ``similar`` each example with the landmarks.
+    """
     names = sorted(set(languages))
     target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
-    chosen = features[np.linspace(0, len(features) - 1, min(landmarks, len(features))).astype(int)].astype(np.float64)
-    values, vectors = np.linalg.eigh(chosen @ chosen.T)
+    values, vectors = np.linalg.eigh(kernel)
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = features @ chosen.T @ whiten
+    mapped = similar @ whiten
     # Each language counts alike, however many examples it has.
     share = np.array([languages.count(x) for x in languages], float)
     weighted = mapped / share[:, None]
-    beta = np.linalg.solve(weighted.T @ mapped + RIDGE * np.eye(mapped.shape[1]) / len(features), weighted.T @ target)
-    return LanguageModel(names, (chosen.T @ whiten @ beta).astype(np.float32))
+    beta = np.linalg.solve(weighted.T @ mapped + RIDGE * np.eye(mapped.shape[1]) / len(similar), weighted.T @ target)
+    by_landmark = whiten @ beta / np.sqrt(landmarks.sizes)[:, None]
+    columns = [np.add.reduceat(column[landmarks.members], landmarks.starts[:-1]) for column in by_landmark.T]
+    return LanguageModel(names, landmarks.keys, np.stack(columns, axis=1).astype(np.float32))
 
 
 def learn_languages(
@@ -99,23 +131,32 @@ def learn_languages(
         .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"))
     )
 
+    folder = run_folder(docs.sparkSession, "language-examples")
+    texts.write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)
+    chosen = stored.orderBy("draw", "lang").limit(LANDMARKS).select("text")
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text")):
-                part = batch.slice(a, b - a)
-                if part.num_rows:
-                    bits = np.packbits(presence(part.column("text").to_pylist()) > 0, axis=1)
-                    packed = pa.array([row.tobytes() for row in bits])
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("lang"), packed, part.column("draw")], names=["lang", "bits", "draw"]
-                    )
-
-    rows = texts.mapInArrow(describe, "lang string, bits binary, draw long").toPandas().sort_values(["draw", "lang"])
-    if not len(rows):
+            for text in batch.column("text"):
+                yield pa.RecordBatch.from_arrays([pa.array([ngrams(text.as_py()).tobytes()])], names=["found"])
+
+    sets = [np.frombuffer(r.found, np.uint64) for r in chosen.mapInArrow(describe, "found binary").toLocalIterator()]
+    if not sets:
         return None
-    found = np.unpackbits(np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1), axis=1)
-    features = found / np.sqrt(found.sum(1, keepdims=True))
-    return fit(features, rows["lang"].tolist())
+    landmarks = Landmarks.of(sets)
+    shared = docs.sparkSession.sparkContext.broadcast(landmarks)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [shared.value.similarity(ngrams(text.as_py())) for text in batch.column("text")]
+            columns = [batch.column("lang"), pa.array(rows, pa.list_(pa.float64())), batch.column("draw")]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "similar", "draw"])
+
+    compared = stored.mapInArrow(compare, "lang string, similar array<double>, draw long").toPandas()
+    rows = compared.sort_values(["draw", "lang"])
+    kernel = np.stack([landmarks.similarity(s) for s in sets])
+    return fit(landmarks, kernel, np.stack(rows["similar"].tolist()), rows["lang"].tolist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:

@@ -270,6 +270,28 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_languages_of_long_texts_with_many_words(spark):
+    # Made-up languages: the same letters, each with its own habits of which letter follows which.
+    draw = np.random.default_rng(5)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz "))
+    habits = {lang: np.cumsum(draw.dirichlet(np.full(27, 0.5), 27), axis=1) for lang in ("xa", "xb", "xc", "xd")}
+
+    def text(lang, length):
+        at, out = 0, []
+        for x in draw.random(length).tolist():
+            at = min(int(np.searchsorted(habits[lang][at], x)), 26)
+            out.append(at)
+        return "".join(letters[out])
+
+    rows = [(i, text(lang, 2_000), lang) for i, lang in enumerate(list(habits) * 15)]
+    rows += [(i, text(lang, 300_000), lang) for i, lang in enumerate(list(habits) * 2, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, F.col("doc_id") < 1000)
+    found = language.identify_languages(docs.where("doc_id >= 1000"), model).collect()
+    assert all(r.lang == r.lang_pred for r in found)
+    assert min(r.score for r in found) > 0.6
+
+
 def test_slices_cover_long_texts():
     texts = pa.array(["a" * 10, None, "b" * 100, "", "c"])
     from blotter.llm.arrays import slices
