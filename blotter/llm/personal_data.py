@@ -32,7 +32,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 #: Candidates beyond the fixed patterns.
 LOOSE = {
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"),
     "phone": re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
     "email": re.compile(r"(?<!\S)[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,64}(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]{1,20}){1,4}"),
     "identity": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])|(?<![A-Z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Z0-9])"),
@@ -88,21 +88,22 @@ def find_fixed(text: str) -> list[Span]:
 
 
 def find_candidates(text: str, fixed: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
-    """Loose candidates that touch no fixed span, with what the labelers and the classifier look at."""
+    """Loose candidates that touch no fixed span, with what the labelers and the classifier look at.
+
+    They may overlap each other; of equal spans the most specific kind comes first.
+    """
     taken = sorted((a, b) for _, a, b in fixed)
     found = []
     if DIGIT.search(text):
-        found = [(k, *m.span()) for k in ("secret", "phone", "identity") for m in LOOSE[k].finditer(text)]
+        found = [(k, *m.span()) for k in ("identity", "phone", "secret") for m in LOOSE[k].finditer(text)]
     if "at)" in text or "at]" in text:
         found += [("email", *m.span()) for m in LOOSE["email"].finditer(text)]
-    i, end = 0, 0
+    i = 0
     for kind, a, b in sorted(found, key=lambda s: (s[1], -s[2])):
         while i < len(taken) and taken[i][1] <= a:
             i += 1
-        if a < end or i < len(taken) and taken[i][0] < b:
-            continue
-        end = b
-        yield (kind, a, b), describe(text, kind, a, b)
+        if i == len(taken) or taken[i][0] >= b:
+            yield (kind, a, b), describe(text, kind, a, b)
 
 
 def describe(text: str, kind: str, start: int, end: int) -> tuple[int, ...]:
@@ -111,7 +112,9 @@ def describe(text: str, kind: str, start: int, end: int) -> tuple[int, ...]:
     digits = sum(c.isdigit() for c in value)
     hexadecimal = re.fullmatch(r"[0-9a-fA-F]{32,}", value) is not None
     if kind == "secret":
-        mixed = digits >= 4 and sum(c.isalpha() for c in value) >= 4 and not re.search(r"[A-Za-z]{12}", value)
+        # Long random tokens have such runs of letters by chance, but hardly in one case.
+        run = r"[A-Za-z]{12}" if len(value) <= 64 else r"[a-z]{12}|[A-Z]{12}"
+        mixed = digits >= max(4, len(value) // 16) and sum(c.isalpha() for c in value) >= 4 and not re.search(run, value)
         pattern = 1 if mixed else -1
     else:
         pattern = 1 if kind in ("phone", "email") or value[3:4] == "-" or _iban(value) else -1
@@ -199,9 +202,12 @@ def learn_spans(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
 
 
 def find_spans(text: str, classifier: SpanClassifier) -> tuple[list[Span], list[Span]]:
-    """(fixed, added) spans of one text."""
-    fixed = find_fixed(text)
-    return fixed, [span for span, features in find_candidates(text, fixed) if classifier.accepts(features)]
+    """(fixed, added) spans of one text; of overlapping accepted candidates the first one is added."""
+    fixed, added = find_fixed(text), []
+    for span, features in find_candidates(text, fixed):
+        if (not added or span[1] >= added[-1][2]) and classifier.accepts(features):
+            added.append(span)
+    return fixed, added
 
 
 def personal_spans(text: Column, classifier: SpanClassifier) -> Column:

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -245,6 +246,23 @@ def test_added_spans_and_redaction(spark):
     assert [r.text for r in clean] == ['see token = "<SECRET>" or mail <EMAIL>'] * 20 + [None, "", "plain"]
 
 
+def test_account_numbers_and_long_tokens_are_found():
+    # Made-up credentials and the usual example account numbers.
+    draw = random.Random(8)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    tokens = ["".join(draw.choices(symbols, k=k)) for k in (300, 900)]
+    late = "sk_live_" + "aBcDeFgHiJk/" * 3 + "1a2b3c4d5e"
+    accounts = ["DE89370400440532013000", "ES9121000418450200051332", "IT60X0542811101000000123456"]
+    texts = [f"iban {a} and" for a in accounts] + [f"token: {t} and" for t in [*tokens, late]]
+    texts += [f"see page docs/getting-started/version-{i}/overview now" for i in range(40)]
+    seen = Counter(f for t in texts for _, f in personal_data.find_candidates(t, personal_data.find_fixed(t)))
+    classifier = personal_data.fit_classifier(np.array(list(seen)), np.array(list(seen.values()), float))
+    found = [[(k, t[a:b]) for k, a, b in personal_data.find_spans(t, classifier)[1]] for t in texts]
+    assert found[:3] == [[("identity", a)] for a in accounts]
+    assert found[3:6] == [[("secret", t)] for t in [*tokens, late]]
+    assert not any(found[6:])
+
+
 def test_disguised_insults_are_restored_and_scored(spark):
     # Made-up word salad; every third text carries an insult.
     draw = random.Random(4)
