@@ -29,10 +29,11 @@ READINGS = {
 SEPARATORS = " .-_*"
 SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){2,}(?!\w)")
 TRIPLE = re.compile(r"(.)\1\1")
+OUTER = "!$|+@"
 EDGE = ".,;:?\"'`()[]{}<>#%&*-_=~/\\…«»“”„’"
 KINDS = 32
 SUBSTITUTE, SEPARATE, REPEAT = 0.7, 0.1, 0.5  # costs of reading a character differently, in nats
-LONGEST_DISGUISE = 60
+DROP = 3.0  # cost of leaving out a symbol at either end of a word; reading it costs about as much
 CACHE = 300_000
 
 MAX_EXAMPLES = 20_000
@@ -97,16 +98,21 @@ class Deobfuscator:
 
     def word(self, disguised: str) -> str:
         """The most likely plain reading of one disguised word or spaced-out run of letters."""
-        paths: dict[int, tuple[float, str]] = {0: (0.0, "")}
+        # Paths share their beginnings as linked pairs, so the time grows in proportion to the length.
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         before = ""
-        for char in disguised:
+        head = len(disguised) - len(disguised.lstrip(OUTER))
+        tail = len(disguised.rstrip(OUTER))
+        for place, char in enumerate(disguised):
             options = [(char, 0.0), *((c, SUBSTITUTE) for c in READINGS.get(char, ""))]
             if char in SEPARATORS:
                 options.append(("", SEPARATE))
             elif char == before:
                 options.append(("", REPEAT))
+            if place < head or place >= tail:
+                options.append(("", DROP))
             before = char
-            reached: dict[int, tuple[float, str]] = {}
+            reached: dict[int, tuple[float, tuple | None]] = {}
             for state, (cost, text) in paths.items():
                 for out, extra in options:
                     if out:
@@ -115,23 +121,25 @@ class Deobfuscator:
                     else:
                         new, total = state, cost + extra
                     if new not in reached or total < reached[new][0]:
-                        reached[new] = (total, text + out)
+                        reached[new] = (total, (text, out) if out else text)
             paths = reached
-        return min((cost + self.costs[state * KINDS], text) for state, (cost, text) in paths.items())[1]
+        text = min(((cost + self.costs[state * KINDS], state, text) for state, (cost, text) in paths.items()), key=lambda p: p[:2])[2]
+        letters = []
+        while text:
+            text, out = text
+            letters.append(out)
+        return "".join(reversed(letters))
 
     def plain(self, word: str) -> str:
         """A lower-cased word without outer punctuation, restored if it looks disguised."""
         core = word.strip(EDGE)
-        if len(core) > LONGEST_DISGUISE or core.isalpha() and not TRIPLE.search(core):
-            return core
-        core = re.sub(r"[!$|+@]{2,}$|^[!$|+@]{2,}", "", core).strip(EDGE)
         if core.isalpha() and not TRIPLE.search(core) or not any(c.isalpha() for c in core):
             return core
         return self.word(core)
 
     def restore(self, text: str) -> str:
         """The text in lower case with its disguised words restored."""
-        joined = SPACED.sub(lambda m: self.word(m[0]) if len(m[0]) <= LONGEST_DISGUISE else m[0], text.lower())
+        joined = SPACED.sub(lambda m: self.word(m[0]), text.lower())
         return re.sub(r"\S+", lambda m: self.plain(m[0]), joined)
 
 
@@ -167,9 +175,8 @@ class ToxicityModel:
             chance = self.known.get(word)
             clean *= 1 - (self.chance(word) if chance is None else chance)
         for run in {m[0] for m in SPACED.finditer(text)}:
-            if len(run) <= LONGEST_DISGUISE:
-                for word in self.reader.word(run).split():
-                    clean *= 1 - self.chance(word)
+            for word in self.reader.word(run).split():
+                clean *= 1 - self.chance(word)
         return 1 - clean
 
 

@@ -277,6 +277,19 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert scores[0][0] < 0.7 < scores[1][0]
 
 
+def test_disguises_of_any_length_and_at_word_ends():
+    # Made-up word salad with an insult.
+    draw = random.Random(4)
+    text = " ".join(draw.choices(["river", "dumbass", "stone", "glass", "window", "pass", "paper", "idiot"], k=4000))
+    kinds = toxicity.CLASSES[[ord(c) for c in f" {text} "]].astype(int)
+    triples = (kinds[:-2] * toxicity.KINDS + kinds[1:-1]) * toxicity.KINDS + kinds[2:]
+    reader = toxicity.Deobfuscator.from_counts(np.bincount(triples, minlength=toxicity.KINDS**3).astype(float))
+    assert [reader.plain(w) for w in ("dumba$$", "river!!", "$$stone$$", "paper!")] == ["dumbass", "river", "stone", "paper"]
+    assert reader.plain("idi" + "o" * 5000 + "t") == "idiot"
+    model = toxicity.ToxicityModel(reader, {"idiot": 0.9})
+    assert model.score(" ".join("river   stone   window   paper   idiot   glass   river   stone".replace(" ", ""))) > 0.7
+
+
 def test_languages_on_held_out_texts(spark):
     draw = random.Random(6)
     parts = {"x": ["sha", "tion", "the", "ing"], "y": ["ça", "eux", "lé", "que"], "z": ["über", "ung", "sch", "ein"]}
