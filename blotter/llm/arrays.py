@@ -85,16 +85,18 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the index of each text's first word (one more at the end).
 
-    Words are runs of bytes other than space, tab and line controls; A-Z count as a-z.
+    Words are the longest possible runs of bytes for which ``between`` is
+    false, by default those other than space, tab and line controls; A-Z
+    count as a-z.
     """
     raw, offsets = text_bytes(texts)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = _LOWER[raw]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     first = inside.copy()

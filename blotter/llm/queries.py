@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables, each over its whole table.
 
 Every function takes the session and a folder with ``documents``, ``labels``,
-``pages`` and ``embeddings`` as Parquet, and returns one row per input row
-(per query and rank for the vector search).
+``pages``, ``embeddings`` and ``benchmark`` as Parquet, and returns one row per
+input row (per query and rank for the two searches).
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    jaccard_join, language, mixing, personal_data, quality_rules, sentencepieces, topk_search, toxicity, url_filter, warc,
+    jaccard_join, language, lexical_search, mixing, personal_data, quality_rules, resharding, sentencepieces, topk_search,
+    toxicity, url_filter, warc,
 )
 from blotter.llm.arrays import with_small_batches
 from blotter.llm.components import stored
@@ -128,3 +129,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree by 90 % or more."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return lexical_search.rank_documents(docs, items, 50)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size, rewritten from the files that hold them now."""
+    rows = resharding.reshard_files(_table(spark, folder, "documents").select("doc_id", "text"), 24).rows
+    return rows.select(
+        "doc_id", resharding.row_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -15,15 +15,16 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "benchmark": "item_id long, text string",
 }
 #: Names that the operators give to columns of their own.
 CLASHING = ["id", "key", "n", "bits", "rule", "row", "copy", "component", "n_words", "score", "found", "slot", "ids", "decoded", "kept", "ratio"]
 
 PER_DOCUMENT = [
     queries.quality_decisions, queries.toxicity_scores, queries.personal_data_spans, queries.token_digests,
-    queries.mixed_sources, queries.document_languages, queries.near_duplicate_groups,
+    queries.mixed_sources, queries.document_languages, queries.near_duplicate_groups, queries.sharded_documents,
 ]
-OTHERS = [queries.page_archives, queries.nearest_vectors, queries.url_verdicts]
+OTHERS = [queries.page_archives, queries.nearest_vectors, queries.url_verdicts, queries.ranked_documents]
 
 
 def write_tables(spark, folder, rows, extra=()):
@@ -47,6 +48,7 @@ def unusual(spark, tmp_path_factory):
         "documents": [*docs, docs[3], docs[0]],
         "labels": [(0, 0, 1), (3, 1, 0), (3, 1, 0), (4, None, None), (None, 1, 1), (5, 0, 1)],
         "pages": [(0, None, None), (1, "no scheme", ""), (2, "http://Example.NET/en/a?b", plain), (3, "http://a.org/fr/", plain), (4, "http://", "é" * 90_000)],
+        "benchmark": [(0, None), (1, "brown fox"), (1, "brown fox"), (None, "MAIL")],
         "embeddings": [
             (0, [1.0, 0.5], None), (1, [1.0, None], 1), (2, None, 1), (3, [1.0, 0.5], 1), (4, [float("nan"), 1.0], 1), (100, [0.0, 1.0], 1),
         ],
@@ -78,6 +80,12 @@ def test_unusual_pages_and_vectors(spark, unusual):
     assert sorted(near) == [(0, 1, 3, 1024 * 1024 + 512 * 512), (0, 2, 100, 512 * 1024), (100, 1, 0, 512 * 1024), (100, 2, 3, 512 * 1024)]
 
 
+def test_ranking_of_unusual_items(spark, unusual):
+    found = {(r.item_id, r["rank"]): r.doc_id for r in queries.ranked_documents(spark, unusual).collect()}
+    assert {k: v for k, v in found.items() if k[0] is None} == {(None, 1): 8}
+    assert [found[1, n] for n in range(1, 5)] == [3, 3, 4, 5] and len(found) == 5
+
+
 def test_pipeline_keeps_good_documents_once(spark, unusual):
     found = sorted(r.doc_id for r in corpus_pipeline.run(spark, unusual).collect())
     assert found == [3]  # 4 is an exact copy, 5 a near one; the others have too few words or repeat themselves
