@@ -61,3 +61,18 @@ def date_parts(ts: Column) -> dict[str, Column]:
         "day": F.dayofmonth(ts),
         "hour": F.hour(ts),
     }
+
+
+def ntz_seconds(ts: Column) -> Column:
+    """Whole seconds of a zone-less timestamp since 1970-01-01 00:00, free of any zone."""
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.second(ts)
+    ).cast("bigint")
+
+
+def event_seconds(c: Column | str) -> Column:
+    """Whole seconds of a 'yyyy-MM-dd HH:mm:ss' text since 1970-01-01 00:00, else NULL."""
+    return ntz_seconds(event_time_ntz(c))

@@ -7,7 +7,7 @@ before the exchange and the shuffle carries one row per key per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import rate_per
@@ -90,3 +90,21 @@ def crime_rate_by_area(area_averages: DataFrame, census: DataFrame, base: float
         "crimes_avg",
         *CENSUS_SHARE_COLUMNS,
     ).distinct()
+
+
+def busiest_blocks(clean: DataFrame, places: int = 10) -> DataFrame:
+    """The blocks with the most incidents in each community area; blocks tied for the last place all appear.
+
+    Blocks are compared in upper case, without white space at their ends and
+    with one space for each run of it inside.  Incidents without an area or a
+    block are left out.
+    """
+    block = F.trim(F.regexp_replace(F.upper("block"), r"(?U)\s+", " "))
+    counts = (
+        clean.where("community_area is not null").select("community_area", block.alias("block")).where("block != ''")
+        .groupBy("community_area", "block").agg(F.count(F.lit(1)).alias("crimes_count"))
+    )
+    by_count = Window.partitionBy("community_area").orderBy(F.desc("crimes_count"))
+    return counts.withColumn("place", F.rank().over(by_count)).where(F.col("place") <= places).select(
+        "community_area", "place", "block", "crimes_count"
+    )

@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.time import event_time_ntz
+from blotter.functions.time import event_time_ntz, ntz_seconds
 from blotter.operators.messages import decode_messages
 from blotter.operators.ordered import next_in_order, prior_max_in_order
 
 
-def _ntz_seconds(ts) -> F.Column:
-    """Whole seconds of a zone-less timestamp since 1970-01-01 00:00, free of any zone."""
-    return (
-        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
-        + F.hour(ts) * 3600
-        + F.minute(ts) * 60
-        + F.second(ts)
-    ).cast("bigint")
+def split_at(raw: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
+    """The rows dated before ``cut`` and those to be replayed, in event-time order.
+
+    A row is replayed if its date reads as 'yyyy-MM-dd HH:mm:ss' and is at or
+    after ``cut`` (same form), and it has a latitude, longitude and location;
+    replayed rows without one of these are dropped.  All other rows, undated
+    ones included, go to the first part.  The replayed rows are partitioned
+    by ranges of time, each sorted, so files written from them continue one
+    another in the order of their names.
+    """
+    at = event_time_ntz(F.col("date"))
+    live = F.coalesce(at >= F.lit(cut).cast("timestamp_ntz"), F.lit(False))
+    located = raw.where(live)
+    for c in ("latitude", "longitude", "location"):
+        located = located.where(F.col(c).isNotNull() & (F.col(c) != ""))
+    # The last key lets rows of the same second and id spread over several ranges.
+    order = [F.col("_at"), F.col("id"), F.col("_tie")]
+    timed = located.withColumns({"_at": at, "_tie": F.xxhash64(*raw.columns)})
+    replayed = timed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_at", "_tie")
+    return raw.where(~live), replayed
 
 
 def inter_arrival_gaps(raw: DataFrame, scale: float = 60.0, partitions: int | None = None) -> DataFrame:
@@ -34,7 +46,7 @@ def inter_arrival_gaps(raw: DataFrame, scale: float = 60.0, partitions: int | No
     # NULL-id rows at one instant) across tasks.
     keyed = timed.select("id", "date").withColumn("_tie", F.monotonically_increasing_id())
     order = [F.col("_sec").asc(), F.col("id").asc_nulls_first(), F.col("_tie").asc()]
-    nexted = next_in_order(keyed, _ntz_seconds(event_time_ntz(F.col("date"))), order, partitions)
+    nexted = next_in_order(keyed, ntz_seconds(event_time_ntz(F.col("date"))), order, partitions)
     gap = (F.col("next_sec") - F.col("_sec")).cast("bigint")
     return nexted.select(
         "id",
@@ -53,7 +65,7 @@ def late_messages(messages: DataFrame, allowed_seconds: int = 240, partitions: i
     """
     decoded = decode_messages(messages, keep=("timestamp", "partition", "offset"))
     timed = decoded.select(
-        "timestamp", "partition", "offset", _ntz_seconds(event_time_ntz(F.col("date"))).alias("_et")
+        "timestamp", "partition", "offset", ntz_seconds(event_time_ntz(F.col("date"))).alias("_et")
     ).where(F.col("_et").isNotNull())
     order = [F.col("timestamp").asc(), F.col("partition").asc(), F.col("offset").asc()]
     scanned = prior_max_in_order(timed, F.col("_et"), order, partitions)

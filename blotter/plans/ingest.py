@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, messages
-from blotter.plans.reference_sql import clean_sql, decoded_messages_sql, quarantine_sql
+from blotter.operators import cleaning, messages, timeline
+from blotter.plans.reference_sql import clean_sql, decoded_messages_sql, event_time_sql, quarantine_sql
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import files, tables, topics, versioned
@@ -129,6 +129,25 @@ def clean_csv_history(spark: SparkSession, folder: str, out_root: str | None = N
     return clean.select(*CLEAN_COLUMNS)
 
 
+def split_for_replay(
+    spark: SparkSession, folder: str, out_root: str | None = None, cut: str = "2023-01-01 00:00:00"
+) -> DataFrame:
+    """Split the raw history into a batch part and the last part, which the producer replays live.
+
+    Each part is written as CSV files with the source's header under
+    ``out_root`` (``batch`` and ``realtime``), the live one in event-time
+    order over its files.  Returns the rows of both as read back, with their
+    ``part``.
+    """
+    root = out_root or run_folder(spark, "replay_split")
+    parts = dict(zip(("batch", "realtime"), timeline.split_at(tables.incident_reports(spark, folder), cut), strict=True))
+    read = []
+    for part, rows in parts.items():
+        files.write_incidents_csv(rows, f"{root}/{part}")
+        read.append(files.read_incidents_csv(spark, f"{root}/{part}").select(F.lit(part).alias("part"), *RAW_COLUMNS))
+    return read[0].union(read[1])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables).
 
@@ -150,3 +169,9 @@ WITH history AS (
 UPSERT_CLEAN_INCIDENTS_SQL = INGEST_AND_CLEAN_SQL
 
 CLEAN_CSV_HISTORY_SQL = INGEST_AND_CLEAN_SQL
+
+SPLIT_FOR_REPLAY_SQL = f"""
+SELECT CASE WHEN live THEN 'realtime' ELSE 'batch' END AS part, {", ".join(f"nullif({c}, '') AS {c}" for c in RAW_COLUMNS)}
+FROM (SELECT *, coalesce({event_time_sql("date")} >= TIMESTAMP '2023-01-01 00:00:00', false) AS live FROM incident_reports)
+WHERE NOT live OR (latitude <> '' AND longitude <> '' AND location <> '')
+"""

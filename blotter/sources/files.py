@@ -122,6 +122,11 @@ def append_incidents_csv(raw: DataFrame, path: str) -> None:
     raw.select(*RAW_COLUMNS).toDF(*SOURCE_NAMES).write.mode("append").options(**INCIDENT_CSV_OPTIONS).csv(path)
 
 
+def write_incidents_csv(raw: DataFrame, path: str) -> None:
+    """Write raw incident rows to a new folder of CSV files, as ``append_incidents_csv`` does, in their order."""
+    raw.select(*RAW_COLUMNS).toDF(*SOURCE_NAMES).write.options(**INCIDENT_CSV_OPTIONS).csv(path)
+
+
 def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write a header CSV folder (``mode='append'`` adds to an existing history)."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)

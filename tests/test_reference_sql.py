@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import batch, ingest, live, steps, timeline
+from blotter.plans import batch, ingest, live, places, steps, timeline
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -31,6 +31,11 @@ CHECKED = [
     ("quarantine_messages", ingest.quarantine_messages, ingest.QUARANTINE_MESSAGES_SQL),
     ("ingest_and_clean", ingest.ingest_and_clean, ingest.INGEST_AND_CLEAN_SQL),
     ("upsert_clean_incidents", ingest.upsert_clean_incidents, ingest.UPSERT_CLEAN_INCIDENTS_SQL),
+    ("split_for_replay", ingest.split_for_replay, ingest.SPLIT_FOR_REPLAY_SQL),
+    ("locate_incident_districts", places.locate_incident_districts, places.LOCATE_INCIDENT_DISTRICTS_SQL),
+    ("near_repeat_incidents", places.near_repeat_incidents, places.NEAR_REPEAT_INCIDENTS_SQL),
+    ("incident_hot_spots", places.incident_hot_spots, places.INCIDENT_HOT_SPOTS_SQL),
+    ("busiest_blocks_by_area", places.busiest_blocks_by_area, places.BUSIEST_BLOCKS_BY_AREA_SQL),
     ("stream_relay", live.stream_relay, live.STREAM_RELAY_SQL),
     ("stream_ingest_history", live.stream_ingest_history, live.STREAM_INGEST_HISTORY_SQL),
     ("stream_point_feed", live.stream_point_feed, live.STREAM_POINT_FEED_SQL),
