@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import cleaning, proximity, reports
+from blotter.operators import cleaning, proximity, report_set, reports
 from blotter.plans.reference_sql import (
     band_sql,
     clean_sql,
@@ -18,7 +18,7 @@ from blotter.plans.reference_sql import (
     station_points_sql,
 )
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from blotter.session import checkpoint_root, run_folder
+from blotter.session import reports_root, run_folder
 from blotter.sources import files, tables, versioned
 from blotter.sources.files import drop_multiline_records
 
@@ -40,13 +40,14 @@ def clean_incidents(spark: SparkSession, folder: str, out_root: str | None = Non
     return stored.select(*CLEAN_COLUMNS)
 
 
-def _published(report: DataFrame, name: str) -> DataFrame:
-    """Write a report as the named collection, replacing the previous one, and return the stored documents.
+def _published(report: DataFrame, query: str) -> DataFrame:
+    """Write a report as its collection, replacing the previous one, and return the stored documents.
 
-    A report has one row per key, so a single file holds it in its order.
+    The collection is the one that ``refresh_reports`` writes.  A report has
+    one row per key, so a single file holds it in its order.
     """
     spark = report.sparkSession
-    root = f"{checkpoint_root(spark)}/blotter/reports"
+    root, name = reports_root(spark), report_set.COLLECTIONS[query]
     files.write_documents(report.coalesce(1), name, root=root)
     return files.read_documents(spark, root, name, schema=report.schema)
 

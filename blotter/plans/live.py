@@ -22,7 +22,7 @@ from blotter.operators.districts import district_counts_zero_filled, district_fe
 from blotter.schema import MESSAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import tables, versioned
-from blotter.streaming import jobs, transforms
+from blotter.streaming import bursts, jobs, relay_check, transforms
 from blotter.streaming.first_copy import read_clean_incidents
 
 NOW = "availableNow"
@@ -149,6 +149,21 @@ def stream_distinct_incidents_by_district(spark: SparkSession, folder: str) -> D
     )
 
 
+def stream_relay_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Published messages that did not reach the live topic within two minutes."""
+    run = run_folder(spark, "stream_relay_losses")
+    published, relayed = (tables.message_stream(spark, folder, name) for name in ("incident_messages", "live_messages"))
+    _finish(relay_check.start_relay_check(published, relayed, f"{run}/state", f"{run}/checkpoint", trigger=NOW))
+    return relay_check.read_relay_losses(spark, f"{run}/state")
+
+
+def stream_incident_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of incidents in one district at most two minutes apart."""
+    run = run_folder(spark, "stream_incident_bursts")
+    _finish(bursts.start_incident_bursts(tables.message_stream(spark, folder), run, f"{run}/checkpoint", trigger=NOW))
+    return bursts.read_incident_bursts(spark, run)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables) for the final
 # state of the jobs whose result is exact.
@@ -205,3 +220,27 @@ firsts AS (
 )
 {typed_sql("firsts")}
 """
+
+STREAM_RELAY_LOSSES_SQL = """
+SELECT topic, partition, "offset", key, timestamp FROM incident_messages p
+WHERE value IS NOT NULL AND timestamp < (SELECT max(timestamp) FROM live_messages) - INTERVAL 120 SECONDS
+  AND NOT EXISTS (
+    FROM live_messages l WHERE l.value = p.value
+      AND l.timestamp BETWEEN p.timestamp AND p.timestamp + INTERVAL 120 SECONDS
+  )
+"""
+
+STREAM_INCIDENT_BURSTS_SQL = f"""
+WITH m AS (
+  SELECT {key_before_dot_sql("district")} AS district, {event_time_sql("date")} AS et, id
+  FROM ({decoded_messages_sql("incident_messages")})
+),
+opened AS (
+  SELECT *, coalesce(et - lag(et) OVER (PARTITION BY district ORDER BY et) > INTERVAL 120 SECONDS, true) AS opens
+  FROM m WHERE district IS NOT NULL AND et IS NOT NULL AND id IS NOT NULL
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY district ORDER BY et ROWS UNBOUNDED PRECEDING) AS burst FROM opened)
+SELECT district, timezone('UTC', min(et)) AS burst_start, timezone('UTC', max(et)) AS burst_end,
+       count(DISTINCT id) AS crimes_count
+FROM numbered GROUP BY district, burst HAVING count(DISTINCT id) >= 2
+"""

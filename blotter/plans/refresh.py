@@ -19,20 +19,12 @@ from pyspark.sql import functions as F
 from blotter.operators import cleaning, proximity, report_set, reports
 from blotter.plans.ingest import ingest_backlog
 from blotter.schema import CLEAN_SCHEMA, RAW_SCHEMA
-from blotter.session import run_folder
+from blotter.session import reports_root, run_folder
 from blotter.sources import files, tables, versioned
 
 FILE_FORMATS = ("json", "parquet", "csv", "orc")
 
-# Names of the five report collections, as the dashboards read them
-# (the misspelling in the last one is part of the existing name).
-REPORTS = (
-    "count_by_year",
-    "count_by_year_and_month",
-    "count_by_district",
-    "count_by_police_station_distance",
-    "crime_rate_by_comuntiy_area_avg",
-)
+REPORTS = tuple(report_set.COLLECTIONS.values())
 
 
 def build_reports(clean: DataFrame, stations: DataFrame, census: DataFrame, work: str) -> dict[str, DataFrame]:
@@ -40,13 +32,8 @@ def build_reports(clean: DataFrame, stations: DataFrame, census: DataFrame, work
     counts_root = f"{work}/report_counts"
     counts = versioned.publish_and_read(report_set.report_counts(clean, stations), counts_root)
     averages = reports.area_yearly_average(report_set.count_by_area_year(counts))
-    return {
-        "count_by_year": report_set.count_by_year(counts),
-        "count_by_year_and_month": report_set.count_by_year_month(counts),
-        "count_by_district": report_set.count_by_district(counts),
-        "count_by_police_station_distance": report_set.count_by_station_distance(counts),
-        "crime_rate_by_comuntiy_area_avg": reports.crime_rate_by_area(averages, census),
-    }
+    built = {**report_set.count_reports(counts), "crime_rate_by_area": reports.crime_rate_by_area(averages, census)}
+    return {report_set.COLLECTIONS[query]: report for query, report in built.items()}
 
 
 def refresh_reports(
@@ -60,9 +47,10 @@ def refresh_reports(
 ) -> DataFrame:
     """Run the batch flow over the folder's tables and publish the reports.
 
-    With a file format, reports go to ``document_root`` (default
-    ``<out_root>/reports``) as collections each replaced by a new version per
-    run.  Any other ``document_format`` names a document-store connector
+    With a file format, reports go to ``document_root`` as collections each
+    replaced by a new version per run.  It defaults to ``<out_root>/reports``,
+    or without ``out_root`` to the session's report folder, which single
+    reports replace as well.  Any other ``document_format`` names a document-store connector
     (for example ``mongodb``), which replaces each collection; its
     connection settings come from ``document_options`` or the session.
     Returns one row per published report: its name, number of documents and
@@ -83,7 +71,7 @@ def refresh_reports(
     built = build_reports(clean, stations, tables.community_census(spark, folder), root)
 
     to_files = document_format in FILE_FORMATS
-    docs = (document_root or f"{root}/reports") if to_files else None
+    docs = (document_root or (f"{root}/reports" if out_root else reports_root(spark))) if to_files else None
     summary = []
     for name in REPORTS:
         where = files.write_documents(

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Where report collections go; without it they lie in the shared work folder.
+REPORTS_DIR_KEY = "spark.blotter.reports.dir"
 
 # Settings the jobs are designed for: UTC for instants, adaptive execution
 # (runtime broadcast of small measured sides, partition coalescing and
@@ -63,6 +65,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/blotter/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def reports_root(spark: SparkSession) -> str:
+    """The folder of the report collections that dashboards read."""
+    return (spark.conf.get(REPORTS_DIR_KEY, None) or f"{checkpoint_root(spark)}/blotter/reports").rstrip("/")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, so later steps do not repeat its plan."""
     folder = run_folder(df.sparkSession, label)

@@ -49,8 +49,8 @@ def district_features(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DISTRICT_FEATURE_SCHEMA).parquet(table_path(folder, "district_features"))
 
 
-def message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table replayed as a stream (a file source over its Parquet file)."""
-    path = table_path(folder, "incident_messages")
+def message_stream(spark: SparkSession, folder: str, name: str = "incident_messages") -> DataFrame:
+    """A message table replayed as a stream (a file source over its Parquet file)."""
+    path = table_path(folder, name)
     # A glob keeps the file source happy with a single-file table.
     return spark.readStream.schema(MESSAGE_SCHEMA).parquet(path[:-1] + "[t]")

@@ -33,6 +33,10 @@ def _latest(spark: SparkSession, root: str) -> str | None:
         return None
 
 
+def _log(spark: SparkSession, root: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{LOG}")
+
+
 def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/v{version}"
 
@@ -53,13 +57,31 @@ def publish(df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(
-        f"{root.rstrip('/')}/{LOG}"
-    )
+    _log(df.sparkSession, root, version)
+    return path
+
+
+def publish_tables(spark: SparkSession, root: str, write) -> str:
+    """Publish several tables that belong together as one new version at ``root``.
+
+    ``write`` gets the version's folder and writes each table to a sub-folder;
+    readers see all of them or, if it fails, none.
+    """
+    version = _new_version(spark, root)
+    path = version_path(root, version)
+    write(path)
+    _log(spark, root, version)
     return path
 
 
+def version_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all published versions, the oldest first."""
+    if _latest(spark, root) is None:
+        return []
+    log = spark.read.schema("version string").json(f"{root.rstrip('/')}/{LOG}")
+    return [version_path(root, r.version) for r in log.orderBy("version").collect()]
+
+
 def publish_and_read(
     df: DataFrame, root: str, *, fmt: str = "parquet", partition_by=None, options=None, schema=None
 ) -> DataFrame:
@@ -94,13 +116,14 @@ def read_current(spark: SparkSession, root: str, *, fmt: str = "parquet", schema
 PARTS_LOG = "_parts"
 
 
-def append_part(df: DataFrame, root: str, part: str | None = None) -> None:
+def append_part(df: DataFrame, root: str, part: str | None = None) -> str:
     """Add ``df`` to the append-only table at ``root``.
 
     Every call writes a folder of its own, so batch jobs and streams can add
     to one table at the same time, and logs it only once its rows are
     complete.  ``part`` (letters, digits and hyphens) names the content: a
-    part written again, as a retried micro-batch is, counts once.
+    part written again, as a retried micro-batch is, counts once.  Returns
+    the folder written.
     """
     attempt = uuid.uuid4().hex
     part = part or attempt
@@ -108,6 +131,17 @@ def append_part(df: DataFrame, root: str, part: str | None = None) -> None:
     df.write.parquet(f"{root.rstrip('/')}/load={load}")
     record = df.sparkSession.createDataFrame([(part, load)], "part string, load string")
     record.coalesce(1).write.json(f"{root.rstrip('/')}/{PARTS_LOG}/{load}")
+    return f"{root.rstrip('/')}/load={load}"
+
+
+def part_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each part of an append-only table, by the part's name."""
+    try:
+        log = spark.read.option("recursiveFileLookup", True).schema("part string, load string")
+        parts = log.json(f"{root.rstrip('/')}/{PARTS_LOG}").groupBy("part").agg(F.min("load").alias("load")).collect()
+    except AnalysisException:
+        return {}
+    return {r.part: f"{root.rstrip('/')}/load={r.load}" for r in parts}
 
 
 def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame:

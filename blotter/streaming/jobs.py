@@ -10,9 +10,7 @@ same snapshot.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.districts import (
@@ -29,7 +27,8 @@ from blotter.streaming.first_copy import first_copy_updates, new_first_copies
 REFRESH = "2 seconds"
 
 
-def _trigger(writer, trigger):
+def with_trigger(writer, trigger):
+    """Refresh on every tick by default; ``availableNow`` stops when the stream is exhausted."""
     if trigger is None:
         return writer.trigger(processingTime=REFRESH)
     if trigger == "availableNow":
@@ -53,19 +52,23 @@ def start_append(
         writer = writer.option(k, v)
     if name:
         writer = writer.queryName(name)
-    writer = _trigger(writer, trigger)
+    writer = with_trigger(writer, trigger)
     return writer.start(path) if path is not None else writer.start()
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that owns ``checkpoint``: restarts keep it, a new checkpoint has a new one."""
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first().id
+
+
 def start_parts(rows: DataFrame, root: str, checkpoint: str, *, mode: str = "append", trigger=None) -> StreamingQuery:
     """Add each micro-batch as one part of the append-only table at ``root``; a replayed batch counts once."""
-    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        versioned.append_part(batch, root, f"{source}-{batch_id}")
+        versioned.append_part(batch, root, f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}")
 
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(add)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_snapshots(
@@ -91,7 +94,7 @@ def start_snapshots(
             extra(stored, batch_id)
 
     writer = table.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_relay(
@@ -147,7 +150,7 @@ def start_clean_incidents(messages: DataFrame, root: str, checkpoint: str, *, tr
         .option("checkpointLocation", checkpoint)
         .foreachBatch(append)
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_district_running_count(

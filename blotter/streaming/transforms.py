@@ -29,10 +29,10 @@ def district_running_counts(messages: DataFrame) -> DataFrame:
     return with_district(messages).groupBy("district").agg(F.count(F.lit(1)).alias("crimes"))
 
 
-def timed_by_district(messages: DataFrame) -> DataFrame:
-    """Decoded messages with an event instant (date read as UTC) and district number."""
+def timed_by_district(messages: DataFrame, keep=()) -> DataFrame:
+    """Decoded messages with an event instant (date read as UTC) and district number, and the ``keep`` fields."""
     rows = with_district(messages).withColumn("event_time", event_time_utc(F.col("date")))
-    return rows.where(F.col("event_time").isNotNull()).select("event_time", "district")
+    return rows.where(F.col("event_time").isNotNull()).select("event_time", "district", *keep)
 
 
 def _window_count(timed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import batch, ingest, live, places, steps, timeline
+from blotter.plans import batch, ingest, live, places, steps, timeline, updates
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -36,6 +36,9 @@ CHECKED = [
     ("near_repeat_incidents", places.near_repeat_incidents, places.NEAR_REPEAT_INCIDENTS_SQL),
     ("incident_hot_spots", places.incident_hot_spots, places.INCIDENT_HOT_SPOTS_SQL),
     ("busiest_blocks_by_area", places.busiest_blocks_by_area, places.BUSIEST_BLOCKS_BY_AREA_SQL),
+    ("update_count_reports", updates.update_count_reports, updates.UPDATE_COUNT_REPORTS_SQL),
+    ("stream_relay_losses", live.stream_relay_losses, live.STREAM_RELAY_LOSSES_SQL),
+    ("stream_incident_bursts", live.stream_incident_bursts, live.STREAM_INCIDENT_BURSTS_SQL),
     ("stream_relay", live.stream_relay, live.STREAM_RELAY_SQL),
     ("stream_ingest_history", live.stream_ingest_history, live.STREAM_INGEST_HISTORY_SQL),
     ("stream_point_feed", live.stream_point_feed, live.STREAM_POINT_FEED_SQL),
