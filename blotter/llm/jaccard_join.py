@@ -1,9 +1,10 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word shingles.
 
 Documents with equal shingle sets form one class, which is compared once.
-Two similar classes must share a shingle among the first few of each, in an
-order that puts the corpus's most common shingles last; these shared
-shingles define tiles of classes to compare.  Within a tile only classes of
+Two similar classes must share several shingles among the first few of each, in
+an order that puts the corpus's most common shingles last; these shared
+shingles define tiles of classes to compare, and a pair counts only if it meets
+in several tiles.  Within a tile only classes of
 matching size bands meet, and a hashed bitmap of each set bounds their
 overlap from above.  What passes the bound is decided by intersecting the
 sorted shingle arrays.
@@ -22,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import mix, shingle_hashes, slices
+from blotter.llm.arrays import HASH_BYTES, shingle_hashes, slices
 from blotter.llm.components import connected_components, stored
 
+SHARED = 3  # tiles in which two similar classes meet at least
 COMMON = 200_000  # shingles whose frequency is known to the order
 LOCALLY_COMMON = 5
 SHORT_BITS = 512
@@ -33,6 +35,11 @@ MEMBERS = 500
 FILTER_BITS = 1 << 25
 
 
+def shared_tiles(percent: int) -> int:
+    """How many tiles two different sets with ``percent`` similarity share at least: SHARED, or fewer if they can overlap in less."""
+    return SHARED if percent >= 100 else min(SHARED, -(-percent // (100 - percent)))
+
+
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Hashes of the corpus's most frequent shingles, most frequent last; at most COMMON of them.
 
@@ -43,7 +50,7 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.compute.fill_null(batch.column("text"), "")
-            for a, b in slices(texts):
+            for a, b in slices(texts, HASH_BYTES):
                 if b > a:
                     found, n = np.unique(np.concatenate(shingle_hashes(texts.slice(a, b - a), words)), return_counts=True)
                     often = n >= LOCALLY_COMMON
@@ -58,15 +65,16 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
 
-def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> DataFrame:
+def _sets(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per document: number of shingles, a digest and a bitmap of the set, its tile keys, and how common its shingles are."""
     order = np.argsort(common)
     ranked = common[order]
+    share, tiles = percent / 100, shared_tiles(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.compute.fill_null(batch.column("text"), "")
-            for a, b in slices(texts):
+            for a, b in slices(texts, HASH_BYTES):
                 sizes, digests, bits, keys, typical = [], [], [], [], []
                 for found in shingle_hashes(texts.slice(a, b - a), words) if b > a else []:
                     n = len(found)
@@ -74,7 +82,7 @@ def _sets(docs: DataFrame, words: int, share: float, common: np.ndarray) -> Data
                     if len(ranked) and n:
                         at = np.minimum(np.searchsorted(ranked, found), len(ranked) - 1)
                         place = np.where(ranked[at] == found, order[at] + 1, 0)
-                    first = n - int(np.ceil(share * n - 1e-9)) + 1 if n else 0
+                    first = n - int(np.ceil(share * n - 1e-9)) + tiles if n else 0
                     rare = found[np.argsort(place, kind="stable")[:first]]
                     sizes.append(n)
                     turned = found * np.uint64(0x9E3779B97F4A7C15)
@@ -139,7 +147,7 @@ def _similar(overlap, sizes_a, sizes_b, percent: int):
 
 
 def _within_bounds(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that can be similar by their sizes and bitmaps."""
+    """The pairs (a, b) that can be similar by their sizes and bitmaps; ``pairs`` is a stored table."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,6 +158,8 @@ def _within_bounds(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFra
                 kept.append(bool(_similar(most_overlap(size_a, size_b, *apart), size_a, size_b, percent)))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    shapes = shapes.join(needed, "id", "left_semi").dropDuplicates(["id"])
     sides = [shapes.select(F.col("id").alias(s), F.col("n").alias(f"{s}_n"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(bound, "a long, b long")
 
@@ -182,7 +192,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         held: dict[int, np.ndarray] = {}
         before = 1
         for batch in batches:
-            for start, end in slices(batch.column("text")):
+            for start, end in slices(batch.column("text"), HASH_BYTES):
                 part, kept = batch.slice(start, end - start), []
                 found = shingle_hashes(part.column("text"), words) if end > start else []
                 for role, a, b, own in zip(*(part.column(c).to_pylist() for c in ("role", "a", "b")), found, strict=True):
@@ -207,7 +217,7 @@ def _same(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _squares(tiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within each tile that pass the bounds of their sizes and short bitmaps.
+    """Pairs of different components within each tile that pass the bounds of their sizes and short bitmaps, once for each tile.
 
     ``tiles`` has key, id, n, bits, component and count.  A tile is cut into
     squares of about SQUARE members against as many, each handled on its own.
@@ -219,17 +229,6 @@ def _squares(tiles: DataFrame, percent: int) -> DataFrame:
         "key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"), "own", "id", "n", "bits", "component"
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Similar documents share many tiles; a table of recent pairs keeps most repeats back.
-        recent = np.zeros(1 << 20, np.uint64)
-        for pairs in found_in(batches):
-            a, b = (pairs.column(c).to_numpy().view(np.uint64) for c in ("a", "b"))
-            name = mix(mix(a) + b)
-            place = (name >> np.uint64(44)).astype(np.int64)
-            new = recent[place] != name
-            recent[place] = name
-            yield pairs.filter(pa.array(new))
-
     def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -251,7 +250,7 @@ def _squares(tiles: DataFrame, percent: int) -> DataFrame:
 
     return (
         dealt.repartition("key", "row", "col").sortWithinPartitions("key", "row", "col")
-        .mapInArrow(compare, "a long, b long").distinct()
+        .mapInArrow(found_in, "a long, b long")
     )
 
 
@@ -274,13 +273,6 @@ def _pairs_in_square(batches: list[pa.RecordBatch], percent: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are not in one component yet."""
-    sides = [components.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}")) for s in "ab"]
-    named = pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
-    return named.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -292,7 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     text give repeated result rows.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = stored(_sets(texts, words, percent / 100, common_shingles(texts, words)), "shingle-sets")
+    described = stored(_sets(texts, words, percent, common_shingles(texts, words)), "shingle-sets")
     classes = described.where("n > 0").groupBy("digest", "n").agg(
         F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("typical").alias("typical")
     )
@@ -302,24 +294,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     )
     tiles = stored(met.where("count > 1").select("key", "id", "count", (-F.col("centre.col2")).alias("centre")), "tiles")
 
-    shapes = described.select("id", "n", "bits").dropDuplicates(["id"])
-    short = described.select("id", "n", F.col("short_bits").alias("bits")).dropDuplicates(["id"])
+    shapes = described.select("id", "n", "bits")
+    short = described.select("id", "n", F.col("short_bits").alias("bits"))
 
     def possible(pairs: DataFrame) -> DataFrame:
-        return _within_bounds(_within_bounds(pairs, short, percent), shapes, percent)
+        """The pairs (a, b), given once for each tile, that meet in enough tiles and pass the bounds."""
+        often = pairs.groupBy("a", "b").count().where(F.col("count") >= shared_tiles(percent)).select("a", "b")
+        return _within_bounds(stored(_within_bounds(stored(often, "pairs"), short, percent), "near-pairs"), shapes, percent)
 
-    spokes = tiles.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    spokes = stored(possible(spokes), "spokes")
-    # Tiles have different centres; one of them usually joins a document to all the others.
+    # Most tiles of a group of near copies have the same centre, which joins the group in one step.
+    spokes = stored(possible(tiles.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))), "spokes")
     links = stored(_verified(spokes.groupBy("a").agg(F.min("b").alias("b")), texts, words, percent), "links")
     found = stored(connected_components(links), "components")
-    # A tile of two needs no more than the comparison with its centre.
-    joined = tiles.where("count > 2").join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = joined.select(
+    joined = tiles.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = stored(joined.select(
         "key", "id", "count", "component",
         (F.min("component").over(key) != F.max("component").over(key)).alias("open"),
-    ).where("open")
-    left = possible(_squares(mixed.join(short, "id"), percent)).union(_apart(spokes, found)).distinct()
+    ).where("open"), "open-tiles")
+    # A tile of two is a pair as it is.
+    two = mixed.where("count = 2").groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).select("a", "b")
+    left = possible(_squares(mixed.where("count > 2").join(short.dropDuplicates(["id"]), "id"), percent).union(two))
     more = _verified(left, texts, words, percent)
     component = connected_components(links.union(more))
 
