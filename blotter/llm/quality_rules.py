@@ -39,7 +39,6 @@ FEATURES: dict[str, Callable[[], Column]] = {
 
 CUTS = 100
 MAX_EXAMPLES = 20_000
-MAX_RULES = 8
 MAX_CONDITIONS = 4
 MIN_COVERED = 5
 MIN_PRECISION = 0.9
@@ -172,7 +171,7 @@ def learn_rules(examples: DataFrame) -> list[Rule]:
     values = {n: sorted(set(found[n] or [])) for n in names}
     cuts = {n: [(a + b) / 2 for a, b in pairwise(v)] for n, v in values.items()}
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
+    while True:
         left = examples.where(~_any(rules))
         rule = _prune(left.where("draw = 0"), _grow(left.where("draw > 0"), cuts))
         if not rule:

@@ -328,3 +328,17 @@ def test_slices_cover_long_texts():
     from blotter.llm.arrays import slices
 
     assert list(slices(texts, 20)) == [(0, 2), (2, 3), (3, 5)] or sum(b - a for a, b in slices(texts, 20)) == 5
+
+
+def test_rules_cover_every_kind_of_junk(spark):
+    """Twelve kinds of made-up junk, each with its own share of symbols, between good texts."""
+    draw = random.Random(12)
+    rows = []
+    for i in range(6000):
+        kind = i % 24
+        rows.append((100, 500, kind * 10 + draw.randint(1, 8), 0, 0, 90, 5, kind % 2 == 1, i // 24 % 3))
+    columns = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_distinct_words long, n_capitals long, bad boolean, draw int"
+    examples = spark.createDataFrame(rows, columns).cache()
+    judged = quality_rules.apply_rules(examples, quality_rules.learn_rules(examples))
+    wrong = judged.where("kept = bad").count()
+    assert wrong < 0.01 * len(rows)
