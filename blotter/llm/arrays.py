@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 4_000_000
+HASH_BYTES = 1_000_000  # texts hashed at a time; each worker keeps two tables of this many numbers
 BATCH_ROWS = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -72,7 +73,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of an odd base and of its inverse, modulo 2**64."""
     if not _powers or len(_powers["up"]) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n, HASH_BYTES + 1)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             out = np.ones(size, np.uint64)
             filled = 1

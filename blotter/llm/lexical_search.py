@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import slices, word_hashes
+from blotter.llm.arrays import HASH_BYTES, slices, word_hashes
 from blotter.llm.components import stored
 
 ITEM_BYTES = 4_000_000
@@ -44,7 +44,7 @@ _NO_TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x8
 def _terms_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(term hashes, offsets) of one group of texts after another; a null has no terms."""
     filled = texts.fill_null("")
-    for a, b in slices(filled):
+    for a, b in slices(filled, HASH_BYTES):
         yield word_hashes(filled.slice(a, b - a), _NO_TERM)
 
 

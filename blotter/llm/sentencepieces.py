@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -282,8 +283,10 @@ def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     table = WordTable(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, lambda part: encode_texts(part, table), SLICE_BYTES)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield in_slices(texts, lambda part: encode_texts(part, table), SLICE_BYTES)
+        table.clear()  # an idle worker keeps no words
 
     # Spark would otherwise run the encoding again inside every function that takes its result.
     return encode.asNondeterministic()(text)
