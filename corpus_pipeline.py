@@ -23,9 +23,9 @@ from blotter.sources.tables import table_path
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the basic or the learned quality rules."""
     rules = quality_rules.fitted_rules(docs, spark.read.parquet(table_path(folder, "labels")))
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
     judged = quality_rules.apply_rules(quality_rules.text_statistics(rows), rules)
-    return judged.where("kept").select("row.*")
+    return judged.where("kept").select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
