@@ -25,7 +25,7 @@ from blotter.functions.text import decimal_or_null
 # The smallest cells split each axis of the sphere into 2 ** CELL_BITS parts (about 1.6 km each).
 CELL_BITS = 13
 # Each step of the descent splits a cell's edge into 2 ** STEP_BITS parts.
-STEP_BITS = 3
+STEP_BITS = 4
 _AXES = ("_cell_x", "_cell_y", "_cell_z")
 
 
