@@ -3,23 +3,28 @@
 URLs that a rule decides are the examples: one smoothed variable-order
 Markov model learns the accepted ones, one the rejected ones.  A URL without
 a rule is judged by the difference of its two log-likelihoods per character,
-against a threshold calibrated on the examples.
+against a threshold calibrated on examples that the models did not learn from.
+
+The models are a Spark table with the exact count of every context, whatever
+its size.  URLs are scored in blocks: the counts of the contexts that occur in
+a block are joined to it, so no task and not the driver holds a whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import mix, text_bytes
+from blotter.llm.components import stored
 
-ORDER = 5  # longest context, in characters
-TABLE_BITS = 17
+ORDER = 5  # longest context, in bytes
+BLOCK_TEXTS = 20_000
+HELD_OUT = 5  # one in so many examples calibrates the threshold
 BINS = 400
 SPAN = 4.0  # differences beyond this many nats a character share the outer bins
 
@@ -51,8 +56,8 @@ def matched_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
 
 
 def _contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character position and context length 0..ORDER: table slots of the context alone and of
-    the context with the character; and the text that each position belongs to."""
+    """For each byte and context length 0..ORDER, hashes of the context alone and of the context with the byte;
+    and the text that each byte belongs to."""
     data, offsets = text_bytes(texts)
     lengths = np.diff(offsets)
     text_of = np.repeat(np.arange(len(texts)), lengths)
@@ -64,90 +69,114 @@ def _contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if order:
             back = np.zeros(len(data), np.uint64)
             back[order:] = data[:-order] if order < len(data) else 0
-            # Before the first character stands a start mark.
+            # Before the first byte stands a start mark.
             held = held * np.uint64(1_000_003) + np.where(place >= order, back + np.uint64(2), np.uint64(1))
         salted = held * np.uint64(64) + np.uint64(order)
-        alone[order] = mix(salted) >> np.uint64(64 - TABLE_BITS)
-        joined[order] = mix(salted * np.uint64(257) + data + np.uint64(1)) >> np.uint64(64 - TABLE_BITS)
+        alone[order] = mix(salted).view(np.int64)
+        joined[order] = mix(salted * np.uint64(257) + data + np.uint64(1)).view(np.int64)
     return alone, joined, text_of
 
 
-@dataclass
-class MarkovRatio:
-    """Hashed counts of contexts and of contexts with their next character, for accepted (0) and rejected (1) texts."""
+def context_counts(examples: DataFrame) -> DataFrame:
+    """(context, accepted, rejected): how often each context occurs in the rows (text, n, rejected), each counted n times."""
 
-    alone: np.ndarray  # (2, table size)
-    joined: np.ndarray
-    threshold: float = 0.0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alone, joined, text_of = _contexts(batch.column("text"))
+            found, at = np.unique(np.concatenate([alone.ravel(), joined.ravel()]), return_inverse=True)
+            n = np.tile(batch.column("n").to_numpy()[text_of].astype(float), 2 * (ORDER + 1))
+            rejected = np.tile(batch.column("rejected").to_numpy(zero_copy_only=False)[text_of], 2 * (ORDER + 1))
+            sums = [np.bincount(at, n * kind, len(found)).astype(np.int64) for kind in (~rejected, rejected)]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], names=["context", "accepted", "rejected"])
 
-    def log_ratio(self, texts: pa.Array) -> np.ndarray:
-        """Log-likelihood per character as an accepted text minus that as a rejected one; 0 for empty texts."""
-        alone, joined, text_of = _contexts(texts)
-        logs = []
-        for model in (0, 1):
-            chance = np.full(alone.shape[1], 1 / 256)
-            for order in range(ORDER + 1):
-                seen = self.alone[model][alone[order]]
-                # Each context's estimate leans on the next shorter one while it has little evidence.
-                chance = (np.minimum(self.joined[model][joined[order]], seen) + 2 * chance) / (seen + 2)
-            logs.append(np.bincount(text_of, np.log(chance), len(texts)))
-        return (logs[0] - logs[1]) / np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
+    counts = examples.select("text", "n", "rejected").mapInArrow(count, "context long, accepted long, rejected long")
+    return counts.groupBy("context").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
-def learn_ratio(examples: DataFrame) -> MarkovRatio:
-    """Learn both models from rows (text, rejected) and calibrate the threshold on the same rows.
+def log_ratios(texts: pa.Array, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood per byte of each text as an accepted one minus that as a rejected one; 0 for empty texts.
 
-    All rows are counted, in tables of a fixed size.  The threshold is the
-    cut with the lowest mean error rate of the two groups; where either group
-    is missing it accepts everything.
+    ``contexts`` is sorted, and ``counts`` has a row for accepted and one for rejected; contexts missing from it never occurred.
     """
-    size = 1 << TABLE_BITS
-    spark = examples.sparkSession
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, size), np.int64)
+    alone, joined, text_of = _contexts(texts)
+
+    def seen(hashes: np.ndarray, model: int) -> np.ndarray:
+        if not len(contexts):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(contexts, hashes), len(contexts) - 1)
+        return np.where(contexts[at] == hashes, counts[model][at], 0)
+
+    logs = []
+    for model in (0, 1):
+        chance = np.full(alone.shape[1], 1 / 256)
+        for order in range(ORDER + 1):
+            # Each context's estimate leans on the next shorter one while it has little evidence.
+            chance = (seen(joined[order], model) + 2 * chance) / (seen(alone[order], model) + 2)
+        logs.append(np.bincount(text_of, np.log(chance), len(texts)))
+    return (logs[0] - logs[1]) / np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
+
+
+def scored_texts(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """(text, ratio) of the distinct ``texts`` under the models of ``counts``."""
+    blocks = 1 + texts.count() // BLOCK_TEXTS
+    dealt = texts.select(F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int").alias("block"), "text")
+
+    def occurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rejected = batch.column("rejected").to_numpy(zero_copy_only=False).astype(int)
-            alone, joined, text_of = _contexts(batch.column("text"))
-            for model in (0, 1):
-                own = rejected[text_of] == model
-                totals[model, 0] += np.bincount(alone[:, own].ravel(), minlength=size)
-                totals[model, 1] += np.bincount(joined[:, own].ravel(), minlength=size)
-        slots = np.flatnonzero(totals.any((0, 1)))
-        names = ["slot", "a0", "j0", "a1", "j1"]
-        yield pa.RecordBatch.from_arrays([pa.array(slots), *map(pa.array, totals.reshape(4, size)[:, slots])], names=names)
-
-    counts = examples.mapInArrow(count, "slot long, a0 long, j0 long, a1 long, j1 long")
-    summed = counts.groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("a0", "j0", "a1", "j1"))).toPandas()
-    table = np.zeros((4, size))
-    table[:, summed["slot"].to_numpy(np.int64)] = summed[["a0", "j0", "a1", "j1"]].to_numpy(float).T
-    model = MarkovRatio(alone=table[[0, 2]], joined=table[[1, 3]])
-
-    shared = spark.sparkContext.broadcast(model)
-    place = F.floor((log_ratio(F.col("text"), shared) + SPAN) * (BINS / (2 * SPAN)))
-    spread = examples.groupBy("rejected", F.greatest(F.lit(0), F.least(F.lit(BINS - 1), place)).alias("bin")).count()
+            block = batch.column("block").to_numpy()
+            for b in np.unique(block).tolist():
+                alone, joined, _ = _contexts(batch.column("text").filter(pa.array(block == b)))
+                found = np.unique(np.concatenate([alone.ravel(), joined.ravel()]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), b, np.int32)), pa.array(found)], names=["block", "context"])
+
+    wanted = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(occurring, "block int, context long")
+    known = counts.join(wanted, "context").select("block", F.lit("").alias("text"), "context", "accepted", "rejected")
+    zero = F.lit(0).cast("long")
+    rows = known.union(dealt.select("block", "text", zero, F.lit(-1).cast("long"), zero))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A block's counts come before its texts, which are marked by a count of -1.
+        held: list[np.ndarray] = []
+        model = current = None
+        for batch in batches:
+            block, *numbers = (batch.column(c).to_numpy() for c in ("block", "context", "accepted", "rejected"))
+            texts = numbers[1] < 0
+            cuts = np.flatnonzero((block[1:] != block[:-1]) | (texts[1:] != texts[:-1])) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+                if b == a:
+                    continue
+                if block[a] != current:
+                    held, model, current = [], None, block[a]
+                if not texts[a]:
+                    held.append(np.stack([x[a:b] for x in numbers]))
+                else:
+                    if model is None:
+                        together = np.concatenate(held, axis=1) if held else np.zeros((3, 0), np.int64)
+                        _, first = np.unique(together[0], return_index=True)
+                        model = together[:, first]
+                    own = batch.column("text").slice(a, b - a)
+                    yield pa.RecordBatch.from_arrays([own, pa.array(log_ratios(own, model[0], model[1:]))], names=["text", "ratio"])
+
+    ordered = rows.repartition("block").sortWithinPartitions("block", F.desc("accepted"))
+    return ordered.mapInArrow(score, "text string, ratio double")
+
+
+def calibrated(examples: DataFrame) -> float:
+    """The ratio below which a text is rejected: the cut with the lowest mean error rate over rows (ratio, rejected, n).
+
+    Where either kind is missing, everything is accepted.
+    """
+    place = F.floor((F.col("ratio") + SPAN) * (BINS / (2 * SPAN)))
+    spread = examples.groupBy("rejected", F.greatest(F.lit(0), F.least(F.lit(BINS - 1), place)).alias("bin")).agg(F.sum("n").alias("n"))
     found = np.zeros((2, BINS))
     for row in spread.collect():
-        found[int(row.rejected), int(row.bin)] = row["count"]
+        found[int(row.rejected), int(row.bin)] = row.n
     if found.sum(1).min() == 0:
-        model.threshold = -np.inf
-        return model
+        return -np.inf
     share = found / found.sum(1, keepdims=True)
-    # Below the cut a text is rejected.
     wrong = np.concatenate([[0], np.cumsum(share[0])]) + 1 - np.concatenate([[0], np.cumsum(share[1])])
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-    model.threshold = float(best[len(best) // 2] * (2 * SPAN / BINS) - SPAN)
-    return model
-
-
-def log_ratio(text: Column, model) -> Column:
-    """Column of the log-likelihood ratio per character under a broadcast MarkovRatio."""
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.value.log_ratio(pa.compute.fill_null(texts, "")))
-
-    return score(text)
+    return float(best[len(best) // 2] * (2 * SPAN / BINS) - SPAN)
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str = "url") -> DataFrame:
@@ -162,15 +191,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str
     rule, decided = matched_rule(rules)
     parsed = with_host_and_path(pages, url_col).withColumns({"rule": rule, "verdict": decided})
     text = F.concat("host", "path")
-    examples = parsed.where(F.col("verdict").isNotNull()).select(
-        text.alias("text"), (F.col("verdict") == "block").alias("rejected")
+    # Pages with the same host and path are scored once.
+    texts = stored(
+        parsed.groupBy(text.alias("text")).agg(F.count("*").alias("n"), (F.min("verdict") == "block").alias("rejected")), "url-texts"
     )
-    model = learn_ratio(examples)
-    shared = pages.sparkSession.sparkContext.broadcast(model)
-    # The models score only URLs without a rule; the others pass an empty text.
-    judged = parsed.withColumn("ratio", log_ratio(F.when(F.col("rule").isNull(), text), shared))
-    by_model = F.when(F.col("ratio") >= F.lit(model.threshold), "allow").otherwise("block")
-    return judged.withColumns({
-        "verdict": F.coalesce("verdict", by_model),
-        "ratio": F.when(F.col("rule").isNull(), F.col("ratio")),
-    })
+    held_out = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(HELD_OUT)) == 0
+    counts = context_counts(texts.where(F.col("rejected").isNotNull() & ~held_out))
+    scored = stored(scored_texts(texts.where(F.col("rejected").isNull() | held_out), counts), "url-ratios")
+    threshold = calibrated(texts.where("rejected is not null").join(scored, "text"))
+
+    ratios = scored.select(F.col("text").alias("__text"), F.col("ratio").alias("__ratio"))
+    columns = [c for c in parsed.columns if c != "ratio"]
+    judged = parsed.join(ratios, F.col("rule").isNull() & (text == F.col("__text")), "left").select(*columns, F.col("__ratio").alias("ratio"))
+    by_model = F.when(F.col("ratio") >= F.lit(threshold), "allow").otherwise("block")
+    return judged.withColumn("verdict", F.coalesce("verdict", by_model))

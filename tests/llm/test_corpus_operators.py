@@ -192,6 +192,24 @@ def test_url_rules_and_host(spark):
     assert {r.verdict for r in found} <= {"allow", "block"}
 
 
+@pytest.mark.parametrize("learned", [1_000, 30_000])
+def test_url_models_tell_new_urls_apart_however_many_they_learned(spark, learned, monkeypatch):
+    """Made-up hosts of two kinds: words of plain syllables, and bait words with digits; most names are new each time."""
+    monkeypatch.setattr(url_filter, "BLOCK_TEXTS", 1_000)
+    draw = random.Random(learned)
+
+    def url(bad, zone):
+        name = "".join(draw.choices(["win", "bet", "x7", "777", "pill", "-"] if bad else ["the", "ran", "lo", "mi", "ster", "-"], k=5))
+        return f"http://{name}{draw.randint(0, 999)}.{zone}/{draw.randint(0, 10**6)}"
+
+    rows = [(i, url(i % 2, "good" if i % 2 == 0 else "bad")) for i in range(learned)]
+    rows += [(-1 - i, url(i % 2, "new")) for i in range(1_000)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), [("allow", "good", "/"), ("block", "bad", "/")])
+    new = found.where("page_id < 0").collect()
+    right = sum((r.verdict == "block") == ((-1 - r.page_id) % 2 == 1) for r in new)
+    assert len(new) == 1_000 and right > 970
+
+
 def test_text_statistics_equal_brute_force(spark):
     draw = random.Random(9)
     texts = [None, "", "\n \n", " ".join(["again"] * 30)]
