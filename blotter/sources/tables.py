@@ -19,6 +19,12 @@ CENSUS_TABLE_SCHEMA = (
 )
 DISTRICT_FEATURE_SCHEMA = "feature_pos int, dist_num string, dist_label string, geometry string"
 
+POST_SCHEMA = "post_id bigint, kind string, latitude double, longitude double, opened_on date, closed_on date"
+INDICATOR_SCHEMA = (
+    "community_number int, community_name string, housing_crowded double, below_poverty double, unemployed double, "
+    "no_diploma double, under_18_or_over_64 double, per_capita_income int, hardship_index int"
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -49,6 +55,16 @@ def district_features(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DISTRICT_FEATURE_SCHEMA).parquet(table_path(folder, "district_features"))
 
 
+def police_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Places that officers set out from, with the days on which they opened and closed."""
+    return spark.read.schema(POST_SCHEMA).parquet(table_path(folder, "police_posts"))
+
+
+def community_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Social indicators per community area."""
+    return spark.read.schema(INDICATOR_SCHEMA).parquet(table_path(folder, "community_indicators"))
+
+
 def message_stream(spark: SparkSession, folder: str, name: str = "incident_messages") -> DataFrame:
     """A message table replayed as a stream (a file source over its Parquet file)."""
     path = table_path(folder, name)

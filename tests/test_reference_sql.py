@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import batch, ingest, live, places, steps, timeline, updates
+from blotter.plans import batch, ingest, live, places, steps, studies, timeline, updates
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -39,6 +39,8 @@ CHECKED = [
     ("update_count_reports", updates.update_count_reports, updates.UPDATE_COUNT_REPORTS_SQL),
     ("stream_relay_losses", live.stream_relay_losses, live.STREAM_RELAY_LOSSES_SQL),
     ("stream_incident_bursts", live.stream_incident_bursts, live.STREAM_INCIDENT_BURSTS_SQL),
+    ("post_workload", studies.post_workload, studies.POST_WORKLOAD_SQL),
+    ("offence_indicator_correlation", studies.offence_indicator_correlation, studies.OFFENCE_INDICATOR_CORRELATION_SQL),
     ("stream_relay", live.stream_relay, live.STREAM_RELAY_SQL),
     ("stream_ingest_history", live.stream_ingest_history, live.STREAM_INGEST_HISTORY_SQL),
     ("stream_point_feed", live.stream_point_feed, live.STREAM_POINT_FEED_SQL),
