@@ -25,6 +25,7 @@ PIECE = 1_000_000  # characters hashed at a time
 EXAMPLES = 400  # labelled texts for each language
 LANDMARKS = 300
 RIDGE = 1e-2
+BATCH_BYTES = 1_000_000  # texts scored in one product
 LETTER = r"\p{L}"
 
 
@@ -84,11 +85,18 @@ class LanguageModel:
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), len(self.languages)))
-        for i, text in enumerate(texts):
-            found = ngrams(text)
-            out[i] = self.weights[_places(self.keys, found)].sum(0) / np.sqrt(max(len(found), 1))
-        return out
+        """The batch's presence matrix (texts by n-grams, given by the places of its ones) times the weights, by text length."""
+        found = [ngrams(text) for text in texts]
+        sizes = np.array([len(f) for f in found])
+        every = np.concatenate(found)
+        places = np.minimum(np.searchsorted(self.keys, every), len(self.keys) - 1)
+        known = self.keys[places] == every
+        ends = np.cumsum(sizes)
+        product = np.zeros((len(texts), len(self.languages)))
+        for column, weights in enumerate(self.weights.T):
+            sums = np.concatenate([[0.0], np.cumsum(weights[places] * known, dtype=np.float64)])
+            product[:, column] = sums[ends] - sums[ends - sizes]
+        return product / np.sqrt(np.maximum(sizes, 1))[:, None]
 
 
 def fit(landmarks: Landmarks, kernel: np.ndarray, similar: np.ndarray, languages: list[str]) -> LanguageModel:
@@ -145,11 +153,10 @@ def learn_languages(
     if not sets:
         return None
     landmarks = Landmarks.of(sets)
-    shared = docs.sparkSession.sparkContext.broadcast(landmarks)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [shared.value.similarity(ngrams(text.as_py())) for text in batch.column("text")]
+            rows = [landmarks.similarity(ngrams(text.as_py())) for text in batch.column("text")]
             columns = [batch.column("lang"), pa.array(rows, pa.list_(pa.float64())), batch.column("draw")]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "similar", "draw"])
 
@@ -172,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     @F.arrow_udf("struct<lang:string,score:double>")
     def classify(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for a, b in slices(texts):
+        for a, b in slices(texts, BATCH_BYTES):
             if b > a:
                 found = model.scores([t or "" for t in texts.slice(a, b - a).to_pylist()])
                 names += [model.languages[i] for i in found.argmax(1)]

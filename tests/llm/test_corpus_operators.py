@@ -360,3 +360,39 @@ def test_rules_cover_every_kind_of_junk(spark):
     judged = quality_rules.apply_rules(examples, quality_rules.learn_rules(examples))
     wrong = judged.where("kept = bad").count()
     assert wrong < 0.01 * len(rows)
+
+
+def test_language_batches_equal_scoring_one_text_at_a_time():
+    draw = np.random.default_rng(3)
+    keys = np.unique(np.concatenate([language.ngrams(t) for t in ("the cat sat", "le chat noir")]))
+    model = language.LanguageModel(["en", "fr"], keys, draw.normal(size=(len(keys), 2)).astype(np.float32))
+    texts = ["the cat", "", "le chat et the dog", "日本", "noir " * 50]
+    expected = [model.weights[np.isin(keys, language.ngrams(t))].sum(0, dtype=float) / max(len(language.ngrams(t)), 1) ** 0.5 for t in texts]
+    assert np.allclose(model.scores(texts), expected, atol=1e-6)
+
+
+def test_operators_run_where_only_the_driver_has_the_package():
+    """Executor processes that cannot import the package still run the language and URL models."""
+    import subprocess
+    import sys
+    import tempfile
+
+    program = """
+import sys, tempfile
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession, functions as F
+from blotter.llm import language, url_filter
+work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", work).getOrCreate())
+docs = spark.createDataFrame([(i, *x) for i, x in enumerate([("the cat sat on it", "en"), ("le chat est noir", "fr")] * 20)], "doc_id long, text string, lang string")
+found = language.identify_languages(docs, language.learn_languages(docs, F.lit(True)))
+assert found.where("lang_pred <> lang").count() == 0
+pages = spark.createDataFrame([(i, f"http://a{i}.{'com' if i % 2 else 'net'}/") for i in range(40)] + [(99, "http://b.org/")], "page_id long, url string")
+assert url_filter.judge_urls(pages, [("allow", "com", "/"), ("block", "net", "/")]).count() == 41
+print("done")
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", program, root], env=env, cwd=tempfile.mkdtemp(prefix="run-", dir="/tmp"), capture_output=True, text=True, timeout=300)
+    assert ran.stdout.strip().endswith("done"), ran.stderr[-3000:]
