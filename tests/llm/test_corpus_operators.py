@@ -210,6 +210,24 @@ def test_url_models_tell_new_urls_apart_however_many_they_learned(spark, learned
     assert len(new) == 1_000 and right > 970
 
 
+def test_pivots_rule_out_most_candidates_of_other_clusters():
+    """Made-up vectors of equal length in 40 tight clusters: bounds leave little but the query's own cluster."""
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(40, 16))
+    vectors = np.repeat(centres / np.linalg.norm(centres, axis=1)[:, None], 100, axis=0) + draw.normal(size=(4000, 16)) * 0.01
+    vectors = np.floor(vectors * 1024).astype(np.int64)
+    ids, pivots = np.arange(4000), vectors[::63].astype(float)
+    near = topk_search._distances(vectors.astype(float), pivots)
+    asked = slice(0, 4000, 100)
+    rows, found, scores, evaluated = topk_search.best_in_block(
+        vectors[asked], ids[asked], near[asked], vectors, ids, near, 10, np.full(40, topk_search.UNREACHED)
+    )
+    every = vectors[asked] @ vectors.T
+    every[np.arange(40), ids[asked]] = -(2**62)
+    assert (scores.reshape(40, 10) == -np.sort(-every, axis=1)[:, :10]).all()
+    assert evaluated < 0.2 * 40 * 4000
+
+
 def test_text_statistics_equal_brute_force(spark):
     draw = random.Random(9)
     texts = [None, "", "\n \n", " ".join(["again"] * 30)]
