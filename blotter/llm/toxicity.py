@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import shingle_hashes, slices
+from blotter.llm.components import stored
 from blotter.session import run_folder
 
 #: Letters that a digit or symbol may stand for.
@@ -37,8 +39,10 @@ DROP = 3.0  # cost of leaving out a symbol at either end of a word; reading it c
 CACHE = 300_000
 
 MAX_EXAMPLES = 20_000
-MAX_LEXICON = 20_000
 PREFIXES = (3, 4, 5, 6, 7)
+FAMILY = 2  # words of a text that must share a beginning before it counts as a family
+SURE = 0.8  # least chance of an entry of the lexicon
+CONFIDENCE = 1.64  # standard deviations by which that chance is lowered
 BASE_SCORE = 0.02
 
 
@@ -143,41 +147,57 @@ class Deobfuscator:
         return re.sub(r"\S+", lambda m: self.plain(m[0]), joined)
 
 
-def features(word: str) -> list[str]:
-    """What the lexicon may hold for a word: the word itself and its beginnings."""
-    return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)]
+def beginnings(word: str) -> list[str]:
+    """The beginnings that a word may share with others of its family."""
+    return [word[:n] for n in PREFIXES if len(word) > n]
 
 
 @dataclass
 class ToxicityModel:
+    """A lexicon of words, of beginnings of words it does not list, and of families.
+
+    Each value is the chance that a document with such a word is toxic.  A
+    family is a beginning that counts only if several words of a text share it.
+    """
+
     reader: Deobfuscator
-    lexicon: dict[str, float]  # feature -> chance that a document with it is toxic
+    words: dict[str, float]
+    begins: dict[str, float] = field(default_factory=dict)
+    families: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.known: dict[str, float] = {}
-
-    def chance(self, word: str) -> float:
-        """The highest chance of any feature of the restored word, 0 if the lexicon has none."""
+        self.known: dict[str, tuple[float, tuple[tuple[str, str], ...]]] = {}
+
+    def judge(self, plain: str) -> tuple[float, tuple[tuple[str, str], ...]]:
+        """The highest chance of any of the restored words, and the families that they belong to."""
+        chances, families = [0.0], []
+        for word in plain.split():
+            begins = beginnings(word)
+            chances += [self.words[word]] if word in self.words else [self.begins.get(b, 0.0) for b in begins]
+            families += [(b, word) for b in begins if b in self.families]
+        return max(chances), tuple(families)
+
+    def look_up(self, word: str) -> tuple[float, tuple[tuple[str, str], ...]]:
+        """The judgement of a lower-cased word as it is written."""
         found = self.known.get(word)
         if found is None:
             if len(self.known) > CACHE:
                 self.known.clear()
-            plain = self.reader.plain(word)
-            found = max((self.lexicon.get(f, 0.0) for w in plain.split() for f in features(w)), default=0.0)
-            self.known[word] = found
+            found = self.known[word] = self.judge(self.reader.plain(word))
         return found
 
     def score(self, text: str) -> float:
-        """Chance that at least one word makes the text toxic, words taken as independent; BASE_SCORE for none."""
+        """Chance that a word or the surest family makes the text toxic, taken as independent; BASE_SCORE for none."""
         text = text.lower()
         clean = 1 - BASE_SCORE
-        for word in set(text.split()):
-            chance = self.known.get(word)
-            clean *= 1 - (self.chance(word) if chance is None else chance)
-        for run in {m[0] for m in SPACED.finditer(text)}:
-            for word in self.reader.word(run).split():
-                clean *= 1 - self.chance(word)
-        return 1 - clean
+        members: set[tuple[str, str]] = set()
+        judged = [self.look_up(word) for word in set(text.split())]
+        judged += [self.judge(self.reader.word(run)) for run in {m[0] for m in SPACED.finditer(text)}]
+        for chance, families in judged:
+            clean *= 1 - chance
+            members.update(families)
+        sizes = Counter(family for family, _ in members)
+        return 1 - clean * (1 - max((self.families[f] for f, n in sizes.items() if n >= FAMILY), default=0.0))
 
 
 def learn_toxicity(
@@ -187,9 +207,9 @@ def learn_toxicity(
     """Learn the language model from all texts and the lexicon from at most ``max_examples`` labelled ones.
 
     ``labels`` holds only the rows that may be learned from; a hash of the id
-    picks among them.  Near copies of a document count once.  A feature
-    enters the lexicon if toxic documents have it far more often than chance
-    allows and few others do.  Without toxic examples the lexicon is empty.
+    picks among them.  Near copies of a document count once.  A word, a
+    beginning or a family enters the lexicon if toxic documents have it far
+    more often than chance allows and few others do.  Without toxic examples the lexicon is empty.
     """
     reader = Deobfuscator.from_counts(count_trigrams(docs, text_col))
     picked = (
@@ -217,25 +237,40 @@ def learn_toxicity(
     ).write.parquet(folder)
     first = Window.partitionBy("mark").orderBy("id")
     examples = docs.sparkSession.read.parquet(folder).withColumn("copy", F.row_number().over(first)).where("copy = 1")
-    return ToxicityModel(reader, _lexicon(examples))
+    return _learned(examples, reader)
 
 
-def _lexicon(examples: DataFrame) -> dict[str, float]:
+def _learned(examples: DataFrame, reader: Deobfuscator) -> ToxicityModel:
     total = examples.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all")).first()
     if not total.toxic or total.toxic == total.all:
-        return {}
-    word = F.col("word")
-    begins = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("-"))) for n in PREFIXES]
-    found = (
-        examples.select("id", "toxic", F.explode("words").alias("word"))
-        .select("id", "toxic", F.explode(F.array(word, *begins)).alias("feature")).where("feature is not null")
-        .distinct().groupBy("feature").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-    )
-    # The chance of so many toxic documents by accident is below one in a million for each feature.
+        return ToxicityModel(reader, {})
+    # The chance of so many toxic documents by accident is below one in a million for each entry.
     needed = 14 / -math.log(total.toxic / total.all)
-    chance = F.col("toxic") / (F.col("all") + 0.5)
-    best = found.where((F.col("toxic") >= needed) & (chance >= 0.85)).orderBy(F.desc("toxic"), "feature").limit(MAX_LEXICON)
-    return {r.feature: r.chance for r in best.select("feature", chance.alias("chance")).collect()}
+
+    def telling(found: DataFrame) -> DataFrame:
+        """(entry, chance) of the entries that mark toxic documents; the chance is a lower bound, so rare entries need clearer evidence."""
+        counts = found.groupBy("entry").agg(F.count_if("toxic").alias("k"), F.count("*").cast("double").alias("n"))
+        share, z = F.col("k") / F.col("n"), CONFIDENCE
+        spread = z * F.sqrt(share * (1 - share) / F.col("n") + z * z / (4 * F.col("n") ** 2))
+        chance = (share + z * z / (2 * F.col("n")) - spread) / (1 + z * z / F.col("n"))
+        return counts.where(F.col("k") >= needed).select("entry", chance.alias("chance")).where(F.col("chance") >= SURE)
+
+    def listed(found: DataFrame) -> dict[str, float]:
+        return {r.entry: r.chance for r in found.collect()}
+
+    rows = examples.select("id", "toxic", F.explode("words").alias("word")).distinct()
+    words = listed(telling(rows.withColumnRenamed("word", "entry")))
+    known = F.col("word").isin(list(words)) if words else F.lit(False)
+    begins = F.array(*[F.when(F.length("word") > n, F.substring("word", 1, n)) for n in PREFIXES])
+    shared = stored(
+        rows.select("id", "toxic", known.alias("known"), F.explode(F.array_compact(begins)).alias("entry"))
+        .groupBy("id", "toxic", "entry").agg(F.count("*").alias("words"), F.count_if(~F.col("known")).alias("unlisted")),
+        "word-beginnings",
+    )
+    # A listed word says nothing about the other words that begin like it.
+    return ToxicityModel(
+        reader, words, listed(telling(shared.where("unlisted > 0"))), listed(telling(shared.where(F.col("words") >= FAMILY)))
+    )
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

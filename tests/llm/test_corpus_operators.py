@@ -313,6 +313,23 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert scores[0][0] < 0.7 < scores[1][0]
 
 
+def test_words_that_only_begin_like_insults_are_no_evidence(spark):
+    # Made-up word salad. Insults are "worthless" or two different words on "grumpf"; one such word alone means nothing.
+    draw = random.Random(8)
+    plain = ["river", "stone", "garden", "window", "paper", "letter", "market", "yellow", "summer", "idle"]
+    family = ["grumpf" + a + b for a in "aeiou" for b in "klmnrst"]
+
+    def text(i):
+        added = [["worthless"], draw.sample(family, 2), [draw.choice(family)], ["friend"], ["worker"] if i % 60 == 4 else []][i % 5]
+        return " ".join([*draw.choices(plain, k=20), *added, *draw.choices(plain, k=20)])
+
+    docs = docs_of(spark, [text(i) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 5 < 2)) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    assert min(model.score("a worthless river"), model.score("grumpfab stone grumpfen"), model.score("Grumpfab, grumpfen!")) > 0.7
+    assert max(model.score("a worker"), model.score("grumpfab stone grumpfab"), model.score("grumpfen")) < 0.7
+
+
 def test_disguises_of_any_length_and_at_word_ends():
     # Made-up word salad with an insult.
     draw = random.Random(4)
