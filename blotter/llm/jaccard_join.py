@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import HASH_BYTES, shingle_hashes, slices
@@ -219,13 +219,18 @@ def _same(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def _squares(tiles: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components within each tile that pass the bounds of their sizes and short bitmaps, once for each tile.
 
-    ``tiles`` has key, id, n, bits, component and count.  A tile is cut into
-    squares of about SQUARE members against as many, each handled on its own.
+    ``tiles`` has key, id, n, bits and component, and of each tile its largest
+    component (main), that one's members (mains) and the number of others.  A
+    large tile is cut into groups of about SQUARE members.  Groups of others
+    meet all groups, but those of the largest component (numbered below 0)
+    never meet each other, so a few others cost little in a tile of any size.
     """
-    cuts = F.ceil(F.col("count") / SQUARE).cast("int")
-    own = F.pmod(F.xxhash64("id"), cuts).cast("int")
-    other = F.explode(F.sequence(F.lit(0), cuts - 1))
-    dealt = tiles.withColumn("own", own).withColumn("other", other).select(
+    whole, main = F.col("mains") + F.col("others") <= SQUARE, F.col("component") == F.col("main")
+    groups, main_groups = (F.ceil(F.col(c) / SQUARE).cast("int") for c in ("others", "mains"))
+    drawn = F.xxhash64("id")
+    own = F.when(whole, 0).when(main, -1 - F.pmod(drawn, main_groups)).otherwise(F.pmod(drawn, groups)).cast("int")
+    met = F.when(whole, F.array(F.lit(0))).otherwise(F.sequence(F.when(main, 0).otherwise(-main_groups), groups - 1))
+    dealt = tiles.withColumn("own", own).withColumn("other", F.explode(met)).select(
         "key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"), "own", "id", "n", "bits", "component"
     )
 
@@ -256,18 +261,19 @@ def _squares(tiles: DataFrame, percent: int) -> DataFrame:
 
 def _pairs_in_square(batches: list[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
-    ids, sizes, components = (table[c].to_numpy() for c in ("id", "n", "component"))
+    ids, sizes, components, own = (table[c].to_numpy() for c in ("id", "n", "component", "own"))
+    within = table["row"][0] == table["col"][0]  # members of one group are compared only here
     if len(ids) < 2 or (components == components[0]).all():
         return
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
     order = np.argsort(sizes, kind="stable")
-    ids, sizes, components, bits = ids[order], sizes[order], components[order], bits[order]
+    ids, sizes, components, own, bits = ids[order], sizes[order], components[order], own[order], bits[order]
     # A partner has at most this many shingles.
     last = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i in range(len(ids) - 1):
         near = slice(i + 1, last[i])
         passed = _similar(most_overlap(sizes[i], sizes[near], bits[i], bits[near]), sizes[i], sizes[near], percent)
-        found = ids[near][passed & (components[near] != components[i])]
+        found = ids[near][passed & (components[near] != components[i]) & (within | (own[near] != own[i]))]
         if len(found):
             a, b = np.minimum(found, ids[i]), np.maximum(found, ids[i])
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -288,11 +294,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = described.where("n > 0").groupBy("digest", "n").agg(
         F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("typical").alias("typical")
     )
-    key = Window.partitionBy("key")
-    met = classes.select("id", "typical", F.explode("keys").alias("key")).select(
-        "key", "id", F.count("*").over(key).alias("count"), F.max(F.struct("typical", -F.col("id"))).over(key).alias("centre")
-    )
-    tiles = stored(met.where("count > 1").select("key", "id", "count", (-F.col("centre.col2")).alias("centre")), "tiles")
+    # Tiles are counted before their members are looked up, so a shingle of very many classes is no single task's work.
+    keyed = classes.select("id", "typical", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("count"), F.max(F.struct("typical", -F.col("id"))).alias("centre"))
+    shared = stored(shared.where("count > 1").select("key", "count", (-F.col("centre.col2")).alias("centre")), "shared-shingles")
+    tiles = stored(keyed.select("key", "id").join(shared, "key"), "tiles")
 
     shapes = described.select("id", "n", "bits")
     short = described.select("id", "n", F.col("short_bits").alias("bits"))
@@ -306,14 +312,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     spokes = stored(possible(tiles.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))), "spokes")
     links = stored(_verified(spokes.groupBy("a").agg(F.min("b").alias("b")), texts, words, percent), "links")
     found = stored(connected_components(links), "components")
-    joined = tiles.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = stored(joined.select(
-        "key", "id", "count", "component",
-        (F.min("component").over(key) != F.max("component").over(key)).alias("open"),
-    ).where("open"), "open-tiles")
+    joined = stored(tiles.join(found, F.col("id") == F.col("node"), "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component")
+    ), "joined-tiles")
+    parts = joined.groupBy("key", "component").count()
+    largest = parts.groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("all"))
+    still_open = stored(largest.where("most.count < all").select(
+        "key", F.col("most.component").alias("main"), F.col("most.count").alias("mains"), (F.col("all") - F.col("most.count")).alias("others")
+    ), "open-tiles")
+    mixed = stored(joined.join(still_open, "key"), "open-members")
     # A tile of two is a pair as it is.
-    two = mixed.where("count = 2").groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).select("a", "b")
-    left = possible(_squares(mixed.where("count > 2").join(short.dropDuplicates(["id"]), "id"), percent).union(two))
+    pair = F.col("mains") + F.col("others") == 2
+    two = mixed.where(pair).groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).select("a", "b")
+    left = possible(_squares(mixed.where(~pair).join(short.dropDuplicates(["id"]), "id"), percent).union(two))
     more = _verified(left, texts, words, percent)
     component = connected_components(links.union(more))
 

@@ -91,6 +91,19 @@ def test_near_duplicates_find_every_link(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, words, percent)
 
 
+def test_members_of_a_cut_tile_meet_once(spark, monkeypatch):
+    # A tile whose largest component has 20 members, with 9 others in two components.
+    monkeypatch.setattr(jaccard_join, "SQUARE", 4)
+    component = {i: 0 if i < 20 else 20 + i % 2 for i in range(29)}
+    bits = bytes(jaccard_join.SHORT_BITS // 8)
+    tile = spark.createDataFrame(
+        [(5, i, 10, bytearray(bits), c, 0, 20, 9) for i, c in component.items()],
+        "key long, id long, n long, bits binary, component long, main long, mains long, others long",
+    )
+    met = Counter((r.a, r.b) for r in jaccard_join._squares(tile, 80).collect())
+    assert met == Counter((a, b) for a, b in itertools.combinations(component, 2) if component[a] != component[b])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
