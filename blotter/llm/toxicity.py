@@ -247,30 +247,43 @@ def _learned(examples: DataFrame, reader: Deobfuscator) -> ToxicityModel:
     # The chance of so many toxic documents by accident is below one in a million for each entry.
     needed = 14 / -math.log(total.toxic / total.all)
 
-    def telling(found: DataFrame) -> DataFrame:
-        """(entry, chance) of the entries that mark toxic documents; the chance is a lower bound, so rare entries need clearer evidence."""
-        counts = found.groupBy("entry").agg(F.count_if("toxic").alias("k"), F.count("*").cast("double").alias("n"))
+    def telling(counts: DataFrame) -> dict[str, float]:
+        """Chances of the entries that mark toxic documents: k of the n documents that hold each entry are toxic.
+
+        A chance is a lower bound, so rare entries need clearer evidence.
+        """
         share, z = F.col("k") / F.col("n"), CONFIDENCE
         spread = z * F.sqrt(share * (1 - share) / F.col("n") + z * z / (4 * F.col("n") ** 2))
         chance = (share + z * z / (2 * F.col("n")) - spread) / (1 + z * z / F.col("n"))
-        return counts.where(F.col("k") >= needed).select("entry", chance.alias("chance")).where(F.col("chance") >= SURE)
-
-    def listed(found: DataFrame) -> dict[str, float]:
+        found = counts.where(F.col("k") >= needed).select("entry", chance.alias("chance")).where(F.col("chance") >= SURE)
         return {r.entry: r.chance for r in found.collect()}
 
-    rows = examples.select("id", "toxic", F.explode("words").alias("word")).distinct()
-    words = listed(telling(rows.withColumnRenamed("word", "entry")))
-    known = F.col("word").isin(list(words)) if words else F.lit(False)
-    begins = F.array(*[F.when(F.length("word") > n, F.substring("word", 1, n)) for n in PREFIXES])
+    words = telling(
+        examples.select("toxic", F.explode("words").alias("entry")).groupBy("entry")
+        .agg(F.count_if("toxic").alias("k"), F.count("*").alias("n"))
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents by beginning: with a word that is not listed, and with a family."""
+        for batch in batches:
+            tally: Counter[tuple[str, bool, bool]] = Counter()
+            for toxic, held in zip(batch.column("toxic").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                # A listed word says nothing about the other words that begin like it.
+                tally.update((b, False, toxic) for b in {b for w in held if w not in words for b in beginnings(w)})
+                sizes = Counter(b for w in held for b in beginnings(w))
+                tally.update((b, True, toxic) for b, n in sizes.items() if n >= FAMILY)
+            entries, family, toxic = zip(*tally, strict=True) if tally else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(entries, pa.string()), pa.array(family, pa.bool_()), pa.array(toxic, pa.bool_()), pa.array(tally.values(), pa.int64())],
+                names=["entry", "family", "toxic", "n"],
+            )
+
     shared = stored(
-        rows.select("id", "toxic", known.alias("known"), F.explode(F.array_compact(begins)).alias("entry"))
-        .groupBy("id", "toxic", "entry").agg(F.count("*").alias("words"), F.count_if(~F.col("known")).alias("unlisted")),
+        examples.select("toxic", "words").mapInArrow(count, "entry string, family boolean, toxic boolean, n long")
+        .groupBy("entry", "family").agg(F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("k"), F.sum("n").alias("n")),
         "word-beginnings",
     )
-    # A listed word says nothing about the other words that begin like it.
-    return ToxicityModel(
-        reader, words, listed(telling(shared.where("unlisted > 0"))), listed(telling(shared.where(F.col("words") >= FAMILY)))
-    )
+    return ToxicityModel(reader, words, telling(shared.where("not family")), telling(shared.where("family")))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -230,7 +230,7 @@ def page_records(pages: DataFrame, id_col: str, url_col: str, html_col: str, lea
 
     Among equal payloads the page with the smallest id keeps its payload; the
     others refer to it.  A null html is an empty payload, a null URL an empty
-    one.  Only digests are grouped; payloads stay where they are read.
+    one.  Digests are grouped without their payloads.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(
