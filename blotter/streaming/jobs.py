@@ -19,6 +19,7 @@ from blotter.operators.districts import (
     feature_collection_text,
 )
 from blotter.operators.messages import decode_messages, quarantine_messages
+from blotter.session import stored
 from blotter.sources import versioned
 from blotter.sources.topics import LIVE_TOPIC
 from blotter.streaming import transforms
@@ -85,13 +86,16 @@ def start_snapshots(
 
     ``to_snapshot`` maps each micro-batch's full result to the stored rows;
     ``extra`` receives the stored rows as well (for derived outputs).
+
+    A micro-batch commits its counts only if every partition of it is read.
+    A join in ``to_snapshot`` may pass over some, so it gets a stored copy.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = to_snapshot(batch) if to_snapshot else batch
-        stored = versioned.publish_and_read(rows, root)
+        rows = to_snapshot(stored(batch, "micro-batch")) if to_snapshot else batch
+        snapshot = versioned.publish_and_read(rows, root)
         if extra is not None:
-            extra(stored, batch_id)
+            extra(snapshot, batch_id)
 
     writer = table.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()

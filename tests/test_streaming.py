@@ -196,6 +196,25 @@ def test_intensity_classes(spark, count, klass):
     assert got == klass
 
 
+@pytest.fixture()
+def large_counts(spark):
+    """Counts are joined as those of a large topic are: sorted on both sides, not broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+FEATURES = "feature_pos int, dist_num string, dist_label string, geometry string"
+
+
+def test_running_count_of_a_large_topic(spark, scratch, large_counts):
+    topic = Topic(spark, f"{scratch}/topic")
+    topic.add([located(str(i), district=str(i % 40)) for i in range(200)])
+    features = spark.createDataFrame([(0, "11", "11TH", "{}")], FEATURES)
+    run(jobs.start_district_running_count(topic.stream(), features, f"{scratch}/snap", f"{scratch}/cp", trigger=NOW))
+    assert [r.crimes for r in versioned.read_current(spark, f"{scratch}/snap").collect()] == [5]
+
+
 def test_live_map_layers_together(spark, scratch):
     topic = Topic(spark, f"{scratch}/topic")
     features = spark.createDataFrame(
