@@ -10,6 +10,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import boundaries, neighbours, reports, timeline
 from blotter.plans import ingest
@@ -103,6 +104,26 @@ def test_near_repeats_equal_brute_force(spark):
     assert max(n for n, _ in expected.values()) > 30
 
 
+def test_near_repeats_at_busy_places_are_the_same(spark, monkeypatch):
+    made = spark.createDataFrame(made_up_incidents(), CLEAN)
+    by_pairs = sorted(neighbours.near_repeats(made).collect())
+    monkeypatch.setattr(neighbours, "BUSY", 2)
+    assert sorted(neighbours.near_repeats(made).collect()) == by_pairs
+
+
+def test_near_pairs_are_counted_where_they_are_found(spark):
+    places = spark.range(2_000).selectExpr("41.8 + id % 50 / 1e5 latitude", "-87.6 + id / 5e6 longitude", "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = neighbours.near_totals(places, places, 300.0, [], F.count("*").alias("near"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange for each side of the join, none for the millions of pairs.
+    assert plan.count("Exchange") == 2
+    assert found.agg(F.sum("near")).first()[0] == 2_000 ** 2
+
+
 def test_hot_spots_equal_brute_force(spark):
     rows = made_up_incidents()
     found = neighbours.hot_spots(spark.createDataFrame(rows + ODD, CLEAN)).collect()
