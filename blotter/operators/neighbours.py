@@ -165,26 +165,66 @@ def hot_spots(clean: DataFrame, within_m: float = 100.0, crowd: int = 3) -> Data
     of near crowded ones form one hot spot, named by the least of their ids.
     ``crimes_count`` counts the incidents near any of them, so one at the edge
     may count for two; the position is the mean of the crowded ones.
+
+    Space is cut into blocks so small that all incidents in one are near one
+    another.  A block with ``crowd`` of them is crowded throughout, so only
+    the few incidents of other blocks are compared with those around them,
+    and links are looked for between blocks.
     """
     spots = on_map(clean).groupBy("year", "latitude", "longitude").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     # The number is fixed by the stored table, so every later step sees the same one.
     spots = stored(spots.withColumn("spot", F.monotonically_increasing_id()), "spots")
-    keyed = spots.select("spot", "n", "latitude", "longitude", F.coalesce(F.col("year").cast("bigint"), F.lit(2**40)).alias("span"))
-    pairs = stored(
-        near_pairs(keyed, keyed, within_m, ["span"]).select(F.col("a.spot").alias("a"), F.col("b.spot").alias("b"), F.col("b.n").alias("n")),
-        "spot-pairs",
+    edge = _chord(within_m) / math.sqrt(3) * (1 - 1e-9)
+    span = F.coalesce(F.col("year").cast("bigint"), F.lit(2**40)).alias("span")
+    block = Window.partitionBy("span", *[F.floor((x + 1) / edge) for x in _axes().values()])
+    spots = stored(
+        spots.select("*", span).withColumns({"block": F.min("spot").over(block), "size": F.sum("n").over(block)}), "blocks"
+    )
+    place = ["spot", "span", "latitude", "longitude"]
+    thin = spots.where(F.col("size") < crowd).select(*place, "n")
+    near = near_totals(thin, spots.select(*place, "n"), within_m, ["span"], F.sum("b.n").alias("near"))
+    near = stored(near, "thin-blocks")
+    crowded = stored(
+        spots.join(near.where(F.col("near") >= crowd).select("spot"), "spot", "left_semi").unionByName(spots.where(F.col("size") >= crowd)),
+        "crowded",
     )
-    crowded = pairs.groupBy("a").agg(F.sum("n").alias("near")).where(F.col("near") >= crowd).select(F.col("a").alias("spot"))
-    links = pairs.where("a < b").join(crowded.toDF("a"), "a", "left_semi").join(crowded.toDF("b"), "b", "left_semi")
-    parts = connected_components(links.select("a", "b")).withColumnRenamed("node", "spot")
-    member = stored(crowded.join(parts, "spot", "left").select("spot", F.coalesce("component", "spot").alias("component")), "hot-spots")
+    member = crowded.join(_linked_blocks(crowded.select(*place, "block"), within_m), "block")
+    member = stored(member, "hot-spots")
 
     def mean(c: str) -> Column:
         return (F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c)
 
-    named = member.join(spots, "spot").groupBy("component").agg(
-        F.first("year").alias("year"), F.min("id").alias("hot_spot"), mean("latitude"), mean("longitude")
+    named = member.groupBy("component").agg(
+        F.first("year").alias("year"), F.min("id").alias("hot_spot"), F.sum("n").alias("inside"), mean("latitude"), mean("longitude")
+    )
+    # An incident that is not crowded has fewer than ``crowd`` near it, so these pairs are few.
+    lone = near.where(F.col("near") < crowd).drop("near")
+    beside = near_pairs(lone, member.select(*place, "component"), within_m, ["span"]).select("a.spot", "a.n", "b.component").distinct()
+    beside = beside.groupBy("component").agg(F.sum("n").alias("beside"))
+    count = (F.col("inside") + F.coalesce("beside", F.lit(0))).alias("crimes_count")
+    return named.join(beside, "component", "left").select("year", "hot_spot", count, "latitude", "longitude")
+
+
+def _linked_blocks(crowded: DataFrame, within_m: float) -> DataFrame:
+    """(block, component) for the blocks of ``crowded`` spots, linked where any two of their spots are near.
+
+    One spot of each block links most of them.  All spots are compared only
+    in blocks that may still touch one of another component.
+    """
+    one = F.min(F.struct("spot", "span", "latitude", "longitude")).alias("one")
+    blocks = stored(crowded.groupBy("block").agg(one).select("block", "one.*"), "block-spots")
+    a, b = F.col("a.block").alias("a"), F.col("b.block").alias("b")
+    first = connected_components(near_pairs(blocks, blocks, within_m, ["span"], F.col("a.block") < F.col("b.block")).select(a, b))
+    parts = blocks.join(first.withColumnRenamed("node", "block"), "block", "left").withColumn("component", F.coalesce("component", "block"))
+    parts = stored(parts, "block-parts")
+    other = F.col("a.component") != F.col("b.component")
+    # Two blocks with near spots have any of their spots at most three times as far apart.
+    open_ = near_totals(parts, parts, 3.001 * within_m, ["span"], F.count("*").alias("others"), where=other).select("block", "component")
+    rest = stored(crowded.join(open_, "block"), "open-blocks")
+    rest = rest.select("component", "span", "latitude", "longitude")
+    met = near_totals(
+        rest, rest, within_m, ["span"], F.collect_set("b.component").alias("met"), where=other,
     )
-    around = pairs.join(member, F.col("a") == F.col("spot")).select("component", "b", "n").distinct()
-    counts = around.groupBy("component").agg(F.sum("n").alias("crimes_count"))
-    return named.join(counts, "component").select("year", "hot_spot", "crimes_count", "latitude", "longitude")
+    joined = connected_components(met.select(F.col("component").alias("a"), F.explode("met").alias("b")))
+    whole = parts.select("block", "component").join(joined.toDF("component", "whole"), "component", "left")
+    return whole.select("block", F.coalesce("whole", "component").alias("component"))
