@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m
 from blotter.functions.time import event_time_ntz
-from blotter.operators.neighbours import near_pairs, on_map
+from blotter.operators.neighbours import near_totals, on_map
 from blotter.session import stored
 
 #: First search distance in metres, and how much further each next search looks.
-FIRST_M = 1_000.0
+FIRST_M = 300.0
 WIDER = 5
 
 
@@ -31,12 +31,13 @@ def nearest_open_posts(visits: DataFrame, posts: DataFrame) -> DataFrame:
     found, within = None, FIRST_M
     while True:
         last = within >= math.pi * EARTH_RADIUS_M
-        pairs = near_pairs(left, posts, min(within, 1.01 * math.pi * EARTH_RADIUS_M), [])
         day, opened, closed = F.col("a.day"), F.col("b.opened_on"), F.col("b.closed_on")
         is_open = F.coalesce(opened <= day, F.lit(True)) & F.coalesce(day < closed, F.lit(True))
         apart = haversine_m(lat1=F.col("a.latitude"), lon1=F.col("a.longitude"), lat2=F.col("b.latitude"), lon2=F.col("b.longitude"))
         best = F.min(F.struct(apart.alias("distance_m"), F.col("b.post_id").alias("post_id"))).alias("best")
-        near = stored(pairs.where(is_open).groupBy("a").agg(best).select("a.*", "best.post_id", "best.distance_m"), "nearest-posts")
+        # Posts are few, so they are listed in many small cells and a place meets hardly any that are too far.
+        near = near_totals(left, posts, min(within, 1.01 * math.pi * EARTH_RADIUS_M), [], best, where=is_open, cell_edge=1)
+        near = stored(near.select("latitude", "longitude", "day", "best.post_id", "best.distance_m"), "nearest-posts")
         found = near if found is None else found.union(near)
         if last:
             return found

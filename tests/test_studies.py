@@ -89,3 +89,21 @@ def test_studies_of_no_incidents(spark):
     assert workload.post_workload(none, tables.police_posts(spark, folder)).where("crimes_count > 0").collect() == []
     found = indicators.offence_indicator_correlation(none, tables.community_census(spark, folder), tables.community_indicators(spark, folder))
     assert found.collect() == []
+
+
+def test_a_place_meets_few_posts_of_a_crowded_centre(spark, monkeypatch):
+    search, met = workload.near_totals, []
+
+    def counted(*args, **how):
+        pairs = search(*args[:4], F.count("*").alias("met"), **how)
+        met.append(pairs.agg(F.coalesce(F.sum("met"), F.lit(0))).first()[0])
+        return search(*args, **how)
+
+    monkeypatch.setattr(workload, "near_totals", counted)
+    posts = spark.range(900).selectExpr(
+        "id post_id", "41.8 + (id % 30 - 15) / 2000 latitude", "-87.6 + (id div 30 - 15) / 2000 longitude",
+        "cast(null as date) opened_on", "cast(null as date) closed_on",
+    )
+    visits = spark.sql("select 41.8d latitude, -87.6d longitude, date'2020-01-01' day")
+    assert [r.post_id for r in workload.nearest_open_posts(visits, posts).collect()] == [465]
+    assert 0 < sum(met) < 150
