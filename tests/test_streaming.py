@@ -215,6 +215,17 @@ def test_running_count_of_a_large_topic(spark, scratch, large_counts):
     assert [r.crimes for r in versioned.read_current(spark, f"{scratch}/snap").collect()] == [5]
 
 
+def test_district_features_of_a_large_topic(spark, scratch, large_counts):
+    from blotter.plans import live
+
+    topic = Topic(spark, f"{scratch}/tables/incident_messages.parquet")
+    topic.add([located(str(i), district=str(i % 40)) for i in range(400)])
+    spark.createDataFrame([(0, "11", "11TH", "{}")], FEATURES).write.parquet(f"{scratch}/tables/district_features.parquet")
+    (layer,) = live.stream_district_features(spark, f"{scratch}/tables").collect()
+    assert (layer.crimes, layer.intensity_class) == (10, 2)
+    assert json.loads(layer.feature)["properties"]["crimes"] == 10
+
+
 def test_live_map_layers_together(spark, scratch):
     topic = Topic(spark, f"{scratch}/topic")
     features = spark.createDataFrame(
