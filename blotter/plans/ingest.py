@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.operators import cleaning, messages, timeline
 from blotter.plans.reference_sql import clean_sql, decoded_messages_sql, event_time_sql, quarantine_sql
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from blotter.session import run_folder
+from blotter.session import run_folder, stored
 from blotter.sources import files, tables, topics, versioned
 
 
@@ -86,8 +86,18 @@ def ingest_and_clean(spark: SparkSession, folder: str, out_root: str | None = No
 
 
 def merge_winners(winners: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Winning copies after adding ``new_raw``: for each id the greatest of its stored winner and the new copies."""
-    return cleaning.winning_copies(winners.select(*RAW_COLUMNS).unionByName(new_raw.select(*RAW_COLUMNS)))
+    """Winning copies after adding ``new_raw``: for each id the greatest of its stored winner and the new copies.
+
+    Only stored winners whose id has new copies are compared with them; the
+    others, most of a long history, stay where they are.
+    """
+    winners = winners.select(*RAW_COLUMNS)
+    new = stored(cleaning.winning_copies(new_raw.select(*RAW_COLUMNS)), "new-winners")
+    # Ids alone are matched first, so that whole rows need only the few ids found in both.
+    both = stored(winners.select("id").join(new.select(F.col("id").alias("touched")), F.col("id").eqNullSafe(F.col("touched"))).select("touched"), "touched-ids")
+    touched = F.col("id").eqNullSafe(F.col("touched"))
+    changed = cleaning.winning_copies(winners.join(both, touched, "left_semi").unionByName(new))
+    return winners.join(both, touched, "left_anti").unionByName(changed)
 
 
 def upsert_clean_incidents(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -102,9 +112,9 @@ def upsert_clean_incidents(spark: SparkSession, folder: str, out_root: str | Non
     winners_root, clean_root = f"{root}/winners", f"{root}/clean"
     if versioned.current_path(spark, winners_root) is None:
         versioned.publish(cleaning.winning_copies(tables.incident_reports(spark, folder)), winners_root)
-    stored = versioned.read_current(spark, winners_root, schema=RAW_SCHEMA)
+    before = versioned.read_current(spark, winners_root, schema=RAW_SCHEMA)
     new_raw = messages.decode_messages(tables.incident_messages(spark, folder))
-    merged = versioned.publish_and_read(merge_winners(stored, new_raw), winners_root, schema=RAW_SCHEMA)
+    merged = versioned.publish_and_read(merge_winners(before, new_raw), winners_root, schema=RAW_SCHEMA)
     clean = versioned.publish_and_read(
         cleaning.typed_incidents(merged), clean_root, partition_by=["year"], schema=CLEAN_SCHEMA
     )

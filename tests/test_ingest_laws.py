@@ -53,3 +53,13 @@ def test_ingesting_twice_before_cleaning_is_harmless(spark):
 def test_stored_upsert_matches_ingest_and_clean(spark):
     folder = data_dir("sf0.001")
     assert rows(ingest.upsert_clean_incidents(spark, folder)) == rows(ingest.ingest_and_clean(spark, folder))
+
+
+def test_merge_leaves_untouched_winners_in_place(spark):
+    history = raw_rows(spark, [{"id": str(i), "block": "a"} for i in range(50)] + [{"id": None, "block": "a"}])
+    new = raw_rows(spark, [{"id": "7", "block": "b"}, {"id": "99", "block": "b"}, {"id": None, "block": "b"}])
+    merged = ingest.merge_winners(history, new)
+    # Whole rows of the history are not exchanged to find the few that change.
+    assert "LeftAnti, BuildRight" in merged._jdf.queryExecution().executedPlan().toString()
+    rows = [(r.id, r.block) for r in merged.collect()]
+    assert len(rows) == 52 and {i for i, block in rows if block == "b"} == {"7", "99", None}
