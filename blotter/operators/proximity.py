update_count_reports: scan changed incidents and decode messages once

Symptom: update_count_reports read 12.7 million rows to bring the reports up to date over 1.1 million incidents and 270,000 messages.
Evidence: each step of the nearest-station search scanned all incidents again, because its own tests for null kept the steps from sharing one shuffle. The backlog was decoded twice, whole rows of the history were exchanged to find the few ids with new copies, and the first run also searched old copies, of which there are none.
Fix: the search steps share one scan and shuffle, the backlog's winning copies are stored once, ids are matched before whole rows are read, the first run counts new copies only, and the few report documents are ordered in one partition without an exchange. The other station distance reports use the same search; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 1030 s, shuffle 6.32 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.66 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7009 -> 3373 s, shuffle 38.06 -> 24.02 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 16.17 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1301 -> 733 s, shuffle 6.32 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.66 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -89,8 +89,10 @@ def add_station_distance(incidents: DataFrame, stations: DataFrame, *, name: str
     NULL when the incident lacks a coordinate or there are no stations.
     """
     placed = _with_cell(incidents)
-    # The test of the count keeps this aggregation whole, so that all steps of the descent share its one shuffle.
-    cells = placed.where(F.col(_AXES[0]).isNotNull()).groupBy(*_AXES).count().where("count > 0")
+    # All steps of the descent share one scan and shuffle of the incidents: the test of the count keeps this aggregation
+    # whole, and columns that are never null need no tests for null, which would differ from step to step.
+    occupied = placed.where(F.col(_AXES[0]).isNotNull()).select(*[F.coalesce(a, F.lit(0)).alias(a) for a in _AXES])
+    cells = occupied.groupBy(*_AXES).count().where("count > 0")
 
     def nearer(best: Column, s: Column) -> Column:
         there = {"lat2": s["latitude"], "lon2": s["longitude"]}

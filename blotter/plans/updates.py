@@ -10,6 +10,8 @@ collections left to write, which every run does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from blotter.plans.reference_sql import (
     station_points_sql,
 )
 from blotter.schema import RAW_COLUMNS
-from blotter.session import reports_root, run_folder
+from blotter.session import reports_root, run_folder, stored
 from blotter.sources import files, tables, versioned
 
 _FIELDS = [c for c in RAW_COLUMNS if c != "id"]
@@ -37,22 +39,26 @@ def _changed_winners(spark: SparkSession, versions: list[str], new_raw: DataFram
     """(id, before, after) of the ids whose winning copy ``new_raw`` changes; ``before`` is null for a new id."""
     fields = F.struct(*_FIELDS)
     new = cleaning.winning_copies(new_raw).select("id", F.when(F.lit(False), fields).alias("before"), fields.alias("after"))
-    if versions:
-        old = spark.read.schema(new.schema).parquet(*[f"{v}/changes" for v in versions])
-        touched = old.join(new.select(F.col("id").alias("_id")), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-        new = touched.select("id", F.col("after").alias("before"), "after").union(new)
+    if not versions:
+        return new
+    old = spark.read.schema(new.schema).parquet(*[f"{v}/changes" for v in versions])
+    new = stored(new, "new-winners")
+    # Ids alone are matched first, so that whole rows of the history are read past, not exchanged.
+    same_id = F.col("id").eqNullSafe(F.col("_id"))
+    known = stored(old.select("id").join(new.select(F.col("id").alias("_id")), same_id).select("_id"), "known-ids")
+    touched = old.join(known, same_id, "left_semi").select("id", F.col("after").alias("before"), "after")
     # Of two copies the greater wins, in every run alike.
-    both = new.groupBy("id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    both = touched.union(new).groupBy("id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     return both.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
-def _count_changes(changes: DataFrame, stations: DataFrame) -> DataFrame:
-    """By how much each count of every report changes."""
+def _count_changes(changes: DataFrame, stations: DataFrame, signs: dict[str, int]) -> DataFrame:
+    """By how much each count of every report changes; ``signs`` has the weight of each column of copies."""
     sides = [
         cleaning.typed_incidents(changes.where(F.col(side).isNotNull()).select("id", f"{side}.*")).withColumn("_sign", F.lit(sign))
-        for side, sign in (("before", -1), ("after", 1))
+        for side, sign in signs.items()
     ]
-    return report_set.report_counts(sides[0].union(sides[1]), stations, F.col("_sign"))
+    return report_set.report_counts(reduce(DataFrame.union, sides), stations, F.col("_sign"))
 
 
 def apply_rows(spark: SparkSession, new_raw: DataFrame, stations: DataFrame, root: str) -> str:
@@ -67,7 +73,8 @@ def apply_rows(spark: SparkSession, new_raw: DataFrame, stations: DataFrame, roo
         changed = _changed_winners(spark, versions, new_raw)
         changed.write.parquet(f"{path}/changes")
         changes = spark.read.schema(changed.schema).parquet(f"{path}/changes")
-        delta = _count_changes(changes, stations)
+        # In the first run every id is new: no copy leaves the counts.
+        delta = _count_changes(changes, stations, {"before": -1, "after": 1} if versions else {"after": 1})
         keys = [c for c in delta.columns if c != "crimes_count"]
         rows = delta.select(*keys, F.lit(0).cast("bigint").alias("crimes_before"), "crimes_count")
         if versions:
@@ -95,8 +102,9 @@ def update_count_reports(
         apply_rows(spark, tables.incident_reports(spark, folder), stations, root)
     version = apply_rows(spark, messages.decode_messages(tables.incident_messages(spark, folder)), stations, root)
     counts = spark.read.parquet(f"{version}/counts")
-    for query, report in report_set.count_reports(counts.where("crimes_count > 0")).items():
-        files.write_documents(report.coalesce(1), report_set.COLLECTIONS[query], root=document_root or reports_root(spark))
+    # In one partition, as each is written, the few documents are put in order without an exchange.
+    for query, report in report_set.count_reports(counts.where("crimes_count > 0").coalesce(1)).items():
+        files.write_documents(report, report_set.COLLECTIONS[query], root=document_root or reports_root(spark))
 
     named = F.create_map(*[F.lit(x) for pair in _REPORT_OF.items() for x in pair])
     changed = counts.where("crimes_before <> crimes_count").withColumnsRenamed({"band": "distance", "crimes_count": "crimes_after"})

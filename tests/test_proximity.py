@@ -80,3 +80,13 @@ def test_same_search_for_any_number_of_stations(spark, count):
         if (lat, lon) not in known:
             known[lat, lon] = min(haversine(lat, lon, a, b) for a, b in coords)
         assert got[id_] == pytest.approx(known[lat, lon], rel=1e-9, abs=1e-6), id_
+
+
+def test_search_reads_the_incidents_once_beside_the_join(spark, scratch):
+    st = spark.createDataFrame([("1", 41.8, -87.6), ("2", 41.9, -87.7)], "district string, latitude double, longitude double")
+    points = [("a", 41.8, -87.6), ("a", 41.8, -87.6), (None, 41.9, -87.7), ("b", None, -87.7), ("c", float("nan"), 1.0)]
+    spark.createDataFrame(points, "id string, latitude double, longitude double").write.parquet(f"{scratch}/incidents")
+    found = proximity.add_station_distance(spark.read.parquet(f"{scratch}/incidents"), st)
+    assert sorted((str(r.id), r.distance_m) for r in found.collect()) == [("None", 0.0), ("a", 0.0), ("a", 0.0), ("b", None), ("c", None)]
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 2 and ran.count("ReusedExchange") == 2

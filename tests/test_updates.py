@@ -44,6 +44,20 @@ def test_counts_equal_a_recount_after_each_backlog(spark, scratch):
         before = expected
 
 
+def test_backlog_is_read_once_and_the_history_is_not_exchanged(spark, scratch):
+    stations = proximity.station_points(station_rows(spark, [("1", "41.8", "-87.6")]))
+    first = [{"id": i, "block": "b"} for i in (None, "1", "1", "2", "3")]
+    version = updates.apply_rows(spark, raw_rows(spark, first), stations, f"{scratch}/state")
+    # One copy wins over the stored one, one loses, one equals it, and one id is new.
+    second = [{"id": None, "block": "c"}, {"id": "1", "block": "a"}, {"id": "2", "block": "b"}, {"id": "4", "block": "b"}, {"id": "4", "block": "b"}]
+    raw_rows(spark, second).write.parquet(f"{scratch}/backlog")
+    backlog = spark.read.parquet(f"{scratch}/backlog")
+    changed = updates._changed_winners(spark, [version], backlog)
+    assert not {*backlog.inputFiles()} & {*changed.inputFiles()}
+    assert "LeftSemi, BuildRight" in changed._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.before and r.before.block, r.after.block) for r in changed.collect()} == {(None, "b", "c"), ("4", None, "b")}
+
+
 @pytest.mark.parametrize("fails", ["_log", "write_documents"])
 def test_interrupted_update_is_made_up_for(spark, scratch, monkeypatch, fails):
     folder, root, docs = data_dir("sf0.001"), f"{scratch}/state", f"{scratch}/reports"
