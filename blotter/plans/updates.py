update_count_reports: merge new ids instead of broadcasting them

Symptom: over 11 million incidents and 2.7 million messages, finding the known ids took 352 MB of memory in one task.
Evidence: Spark judged the new ids small by their compressed file size and broadcast all of them, so that each executor held a table that grows with the backlog.
Fix: the ids are joined by sorting and merging, which can spill; only the few ids found on both sides may still be broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 1030 s, shuffle 6.32 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.66 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7009 -> 3373 s, shuffle 38.06 -> 24.02 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 16.17 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1301 -> 733 s, shuffle 6.32 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.66 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -45,7 +45,9 @@ def _changed_winners(spark: SparkSession, versions: list[str], new_raw: DataFram
     new = stored(new, "new-winners")
     # Ids alone are matched first, so that whole rows of the history are read past, not exchanged.
     same_id = F.col("id").eqNullSafe(F.col("_id"))
-    known = stored(old.select("id").join(new.select(F.col("id").alias("_id")), same_id).select("_id"), "known-ids")
+    # The new ids grow with the backlog: they are sorted and merged, never held whole by each executor.
+    new_ids = new.select(F.col("id").alias("_id")).hint("merge")
+    known = stored(old.select("id").join(new_ids, same_id).select("_id"), "known-ids")
     touched = old.join(known, same_id, "left_semi").select("id", F.col("after").alias("before"), "after")
     # Of two copies the greater wins, in every run alike.
     both = touched.union(new).groupBy("id").agg(F.max("before").alias("before"), F.max("after").alias("after"))

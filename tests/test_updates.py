@@ -44,7 +44,7 @@ def test_counts_equal_a_recount_after_each_backlog(spark, scratch):
         before = expected
 
 
-def test_backlog_is_read_once_and_the_history_is_not_exchanged(spark, scratch):
+def test_backlog_is_read_once_and_the_history_is_not_exchanged(spark, scratch, monkeypatch):
     stations = proximity.station_points(station_rows(spark, [("1", "41.8", "-87.6")]))
     first = [{"id": i, "block": "b"} for i in (None, "1", "1", "2", "3")]
     version = updates.apply_rows(spark, raw_rows(spark, first), stations, f"{scratch}/state")
@@ -52,7 +52,15 @@ def test_backlog_is_read_once_and_the_history_is_not_exchanged(spark, scratch):
     second = [{"id": None, "block": "c"}, {"id": "1", "block": "a"}, {"id": "2", "block": "b"}, {"id": "4", "block": "b"}, {"id": "4", "block": "b"}]
     raw_rows(spark, second).write.parquet(f"{scratch}/backlog")
     backlog = spark.read.parquet(f"{scratch}/backlog")
+    plans, store = {}, updates.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(updates, "stored", watched)
     changed = updates._changed_winners(spark, [version], backlog)
+    assert "SortMergeJoin" in plans["known-ids"] and "Broadcast" not in plans["known-ids"]
     assert not {*backlog.inputFiles()} & {*changed.inputFiles()}
     assert "LeftSemi, BuildRight" in changed._jdf.queryExecution().executedPlan().toString()
     assert {(r.id, r.before and r.before.block, r.after.block) for r in changed.collect()} == {(None, "b", "c"), ("4", None, "b")}
